@@ -23,7 +23,7 @@ def file_shapes(capture_files: DataFrame, records: DataFrame, n_cols: int = 15)
     paths = capture_files.select("capture_path").where(
         (F.size(F.split("capture_path", "/", -1)) == 2) & F.col("capture_path").endswith(".csv")
     )
-    lines = records.groupBy("capture_path", "line_no").agg().groupBy("capture_path").agg(
+    lines = records.select("capture_path", "line_no").distinct().groupBy("capture_path").agg(
         F.count("*").alias("n_rows")
     )
     return paths.join(lines, "capture_path", "left").select(
@@ -246,17 +246,20 @@ def tail_rows(df: DataFrame, n: int = 5, order: str = "row_id") -> DataFrame:
 
 
 def take_rows(df: DataFrame, row_ids, key: str = "row_id") -> DataFrame:
-    """Rows by id in request order, one per request entry; a missing id is an error."""
+    """Rows by id in request order, one per request entry; a missing id is an error.
+
+    The requested rows are at most one per distinct id, so the lookup table and
+    the matched rows are both bounded by the length of the request.
+    """
     spark = df.sparkSession
     ids = [int(r) for r in row_ids]
     req = spark.createDataFrame(list(enumerate(ids)), f"request_pos int, {key} bigint")
-    # The request table has one row per requested id.
-    out = req.join(F.broadcast(req.select(key).distinct()).join(df, key), key, "left")
-    found = {r[key] for r in df.join(F.broadcast(req.select(key).distinct()), key).select(key).collect()}
+    hits = df.join(F.broadcast(req.select(key).distinct()), key)
+    found = {r[key] for r in hits.select(key).collect()}
     missing = sorted(set(ids) - found)
     if missing:
         raise KeyError(f"no rows with {key} {missing}")
-    return out.orderBy("request_pos")
+    return req.join(hits, key).orderBy("request_pos")
 
 
 def assemble_features(df: DataFrame, names: list[str], label: str = "Malware") -> DataFrame:

@@ -152,7 +152,7 @@ def repeated_holdout(df: DataFrame, seeds=range(20), test_size: float = 0.2) ->
     """One independent holdout per seed; rows carry ``seed`` and ``split``."""
     seeds = [int(s) for s in seeds]
     n = df.count()
-    exploded = df.withColumn("seed", F.explode(F.array(*[F.lit(s) for s in seeds])).cast("int"))
+    exploded = df.withColumn("seed", F.explode(F.array(*[F.lit(s).cast("int") for s in seeds])))
     quotas = {(s,): n_test_rows(n, test_size) for s in seeds}
     return mark_lowest(exploded, ["seed"], quotas, "seed", n_hint=n)
 

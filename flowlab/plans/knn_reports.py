@@ -75,3 +75,76 @@ def knn_k_tuning_report(spark: SparkSession, root: str, ks=range(1, 52, 2)) -> D
     train = scaled.where(F.col("split") == "train")
     valid = scaled.where(F.col("split") == "valid")
     return k_sweep(valid, train, ALL_FEATURES, "Malware", ks)
+
+
+def _sampled_train(spark: SparkSession, root: str, n: int = 60, seed: int = 0):
+    from ..operators.split import sample_rows
+
+    s = KnnSetup(spark, root)
+    unscaled_train = s.split.where(F.col("split") == "train")
+    sample = sample_rows(unscaled_train, n, seed)
+    rows = unscaled_train.join(sample, "row_id")
+    return s, rows
+
+
+def neighbors_by_scaling(spark: SparkSession, root: str, n_train: int = 60, n_queries: int = 4, k: int = 5,
+                         cols=("AddressANum", "AddressBNum")) -> DataFrame:
+    """Nearest sampled training rows of the first test rows, with raw and with min-max scaled features."""
+    cols = list(cols)
+    s, sample = _sampled_train(spark, root, n_train)
+    test = s.split.where(F.col("split") == "test").orderBy("row_id").limit(int(n_queries))
+    ranges = fit_minmax(sample, s.features)
+    out = None
+    for name, cand, q in (
+        ("raw", sample, test),
+        ("minmax", apply_minmax(sample, ranges), apply_minmax(test, ranges)),
+    ):
+        nb = knn_join(q, cand, cols, k)
+        xy = cand.select(F.col("row_id").alias("neighbor_id"), F.col(cols[0]).cast("double").alias("x"),
+                         F.col(cols[1]).cast("double").alias("y"))
+        part = nb.join(xy, "neighbor_id").select(
+            F.lit(name).alias("scaling"), "query_id", "rank", "neighbor_id", "distance", "x", "y"
+        )
+        out = part if out is None else out.unionByName(part)
+    return out
+
+
+def decision_grid(spark: SparkSession, root: str, step: float = 0.01, pad: float = 0.5, k: int = 1,
+                  n_train: int = 60, cols=("AddressANum", "PortA"), max_cells: int = 50_000_000) -> DataFrame:
+    """k-NN label of every cell of a regular grid over two min-max scaled features of the sample."""
+    import math
+
+    cols = list(cols)
+    _, sample = _sampled_train(spark, root, n_train)
+    ranges = fit_minmax(sample, cols)
+    scaled = apply_minmax(sample.select("row_id", "Malware", *cols), ranges)
+    lim = scaled.agg(*[f(c).alias(f"{f.__name__}_{c}") for c in cols for f in (F.min, F.max)]).collect()[0]
+    x_min, x_max = lim[f"min_{cols[0]}"] - pad, lim[f"max_{cols[0]}"] + pad
+    y_min, y_max = lim[f"min_{cols[1]}"] - pad, lim[f"max_{cols[1]}"] + pad
+    nx, ny = int(math.ceil((x_max - x_min) / step)), int(math.ceil((y_max - y_min) / step))
+    if nx * ny > max_cells:
+        raise ValueError(f"grid of {nx} x {ny} cells exceeds max_cells={max_cells}")
+    cells = spark.range(nx * ny).select(
+        F.col("id"), (F.col("id") / ny).cast("int").alias("i"), (F.col("id") % ny).cast("int").alias("j"),
+    )
+    cells = cells.withColumns({
+        cols[0]: F.lit(x_min) + F.col("i") * F.lit(step),
+        cols[1]: F.lit(y_min) + F.col("j") * F.lit(step),
+    })
+    nb = knn_join(cells, scaled, cols, k, query_id="id", label="Malware")
+    from ..operators.knn import vote
+
+    pred = vote(nb).select(F.col("row_id").alias("id"), "prediction")
+    return cells.join(pred, "id").select(
+        "i", "j", F.col(cols[0]).alias("x"), F.col(cols[1]).alias("y"), F.col("prediction").cast("int")
+    )
+
+
+def stratified_split_report(spark: SparkSession, root: str) -> DataFrame:
+    flows = clean_flows(spark, root)
+    return stratified_split(flows.select("row_id", "Malware"), "Malware", 0.2, 42).select("row_id", "split")
+
+
+def three_way_split_report(spark: SparkSession, root: str) -> DataFrame:
+    flows = clean_flows(spark, root, protocol="TCP")
+    return three_way_split(flows.select("row_id", "Malware"), "Malware").select("row_id", "split")
