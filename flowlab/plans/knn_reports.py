@@ -148,3 +148,10 @@ def stratified_split_report(spark: SparkSession, root: str) -> DataFrame:
 def three_way_split_report(spark: SparkSession, root: str) -> DataFrame:
     flows = clean_flows(spark, root, protocol="TCP")
     return three_way_split(flows.select("row_id", "Malware"), "Malware").select("row_id", "split")
+
+
+def approx_knn_join_report(spark: SparkSession, root: str, k: int = 5) -> DataFrame:
+    from ..operators.knn import approx_knn_join
+
+    s = KnnSetup(spark, root)
+    return approx_knn_join(s.test, s.train, s.features, k)
