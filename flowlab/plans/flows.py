@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ..operators.ingest import IngestResult, flow_ingest
 from ..schema import FLOW_COLUMNS
 from ..session import work_dir
-from ..sources.tables import load_table
+from ..sources.tables import load_table, table_path
 
 
 def run_flow_ingest(spark: SparkSession, root: str, out_dir: str | None = None) -> dict[str, str]:
@@ -32,16 +32,34 @@ def read_flow_table(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path).select(*FLOW_COLUMNS)
 
 
+_WRITTEN: dict[tuple, str] = {}
+
+
+def _input_stamp(spark: SparkSession, root: str) -> tuple:
+    """Identity of the landed lines: path, size and modification time of the table."""
+    jvm = spark._jvm
+    path = jvm.org.apache.hadoop.fs.Path(table_path(root, "flow_records"))
+    fs = path.getFileSystem(spark._jsc.hadoopConfiguration())
+    st = fs.getContentSummary(path)
+    return (spark.sparkContext.applicationId, root, st.getLength(), st.getFileCount(),
+            fs.getFileStatus(path).getModificationTime())
+
+
 def clean_flows(spark: SparkSession, root: str, protocol: str | None = None) -> DataFrame:
-    """The clean flow table of `root`, written once to the shared folder and read back.
+    """The clean flow table of `root`, written to the shared folder and read back.
 
     Writing cuts the lineage, so later jobs that scan the table several times
     (splits, tree levels, sweeps) neither recompute the ingestion nor lose it
-    with an executor.  With `protocol`, only rows of that protocol are
-    returned; row ids stay those of the whole table.
+    with an executor.  Within one application the table is written once per
+    input (same path, size and modification time) and shared by all jobs, as a
+    data team would keep one clean table for every model and profile.  With
+    `protocol`, only rows of that protocol are returned; row ids stay those of
+    the whole table.
     """
-    paths = run_flow_ingest(spark, root)
-    flows = read_flow_table(spark, paths["flows"])
+    stamp = _input_stamp(spark, root)
+    if stamp not in _WRITTEN:
+        _WRITTEN[stamp] = run_flow_ingest(spark, root)["flows"]
+    flows = read_flow_table(spark, _WRITTEN[stamp])
     if protocol is not None:
         flows = flows.where(F.col("protocol") == protocol)
     return flows
