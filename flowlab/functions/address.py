@@ -26,10 +26,20 @@ _GROUP_PATTERN = "^[0-9a-fA-F]{1,4}$"
 
 
 def _v4_hex(c, width: int):
-    """Zero-padded lower-case hex of dotted IPv4 text already known to be valid."""
-    value = F.aggregate(
-        F.split(c, "[.]"), F.lit(0).cast("bigint"), lambda acc, o: acc * 256 + o.cast("bigint")
-    )
+    """Zero-padded lower-case hex of dotted IPv4 text already known to be valid.
+
+    The octets are cut out with `substring_index` and combined arithmetically,
+    which stays inside generated code (no regex split, no lambda).
+    """
+    octets = [
+        F.substring_index(c, ".", 1),
+        F.substring_index(F.substring_index(c, ".", 2), ".", -1),
+        F.substring_index(F.substring_index(c, ".", 3), ".", -1),
+        F.substring_index(c, ".", -1),
+    ]
+    value = F.lit(0).cast("bigint")
+    for o in octets:
+        value = value * 256 + o.cast("bigint")
     return F.lpad(F.lower(F.hex(value)), width, "0")
 
 
@@ -58,9 +68,11 @@ def with_address_encoding(df: DataFrame, col: str, out_prefix: str) -> DataFrame
     t = f"__{out_prefix}_"
     a = F.col(col)
     has_zone = F.instr(a, "%") > 0
+    df = df.withColumn(t + "v4", a.rlike(IPV4_PATTERN))
     df = df.withColumns({
-        t + "v4": a.rlike(IPV4_PATTERN),
-        t + "base": F.when(has_zone, F.substring_index(a, "%", 1)).otherwise(a),
+        # IPv4 text skips the IPv6 steps below: they all see null for it.
+        t + "base": F.when(F.col(t + "v4"), F.lit(None).cast("string"))
+        .when(has_zone, F.substring_index(a, "%", 1)).otherwise(a),
         t + "zone_ok": (~has_zone) | ((F.length(a) > F.instr(a, "%")) & (F.size(F.split(a, "%", -1)) == 2)),
     })
     base = F.col(t + "base")
