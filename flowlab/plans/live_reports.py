@@ -60,6 +60,21 @@ def merge_verdicts(verdicts: DataFrame) -> DataFrame:
     )
 
 
+# Reference SQL (DuckDB dialect) for the merged labels: the latest verdict of
+# each flow (ties to the higher verdict_id) and the flow's verdict count.
+VERDICT_MERGE_SQL = """
+WITH ranked AS (
+  SELECT *,
+         row_number() OVER (PARTITION BY flow_id ORDER BY decided_at DESC, verdict_id DESC) AS pos,
+         count(*) OVER (PARTITION BY flow_id) AS n_verdicts
+  FROM flow_verdicts
+)
+SELECT flow_id, verdict_id, analyst, decided_at, CAST(malware AS INTEGER) AS malware,
+       nullif(lower(trim(app)), '') AS app, CAST(n_verdicts AS BIGINT) AS n_verdicts
+FROM ranked WHERE pos = 1
+"""
+
+
 def verdict_merge_job(spark: SparkSession, root: str, labels_dir: str | None = None) -> DataFrame:
     """Upsert verdicts into the labels table at `labels_dir` (keyed by flow_id) and return it.
 
