@@ -4,32 +4,44 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ..operators.ingest import IngestResult, flow_ingest
 from ..schema import FLOW_COLUMNS
 from ..session import work_dir
 from ..sources.tables import load_table, table_path
 
+PARTITION_COLUMNS = ["protocol", "directory"]
+
 
 def run_flow_ingest(spark: SparkSession, root: str, out_dir: str | None = None) -> dict[str, str]:
     """Ingest ``<root>/flow_records.parquet`` and write the results below `out_dir`.
 
-    Writes the clean flow table partitioned by directory (``flows``), the
+    Writes the clean flow table partitioned by protocol and directory
+    (``flows``), so that TCP-only jobs read only TCP files, the
     dropped and quarantined lines with their reason (``rejects``) and the
     per-export counts of left-out lines (``report``).  Returns their paths.
     """
     out_dir = out_dir or work_dir(spark, "flow-ingest")
     result: IngestResult = flow_ingest(load_table(spark, root, "flow_records"))
     paths = {name: f"{out_dir}/{name}" for name in ("flows", "rejects", "report")}
-    result.flows.write.mode("overwrite").partitionBy("directory").parquet(paths["flows"])
+    result.flows.write.mode("overwrite").partitionBy(*PARTITION_COLUMNS).parquet(paths["flows"])
     result.rejects.write.mode("overwrite").parquet(paths["rejects"])
     result.report.write.mode("overwrite").parquet(paths["report"])
     return paths
 
 
 def read_flow_table(spark: SparkSession, path: str) -> DataFrame:
-    """Read a written flow table back with its columns in their usual order."""
-    return spark.read.parquet(path).select(*FLOW_COLUMNS)
+    """Read a written flow table back with its columns in their usual order.
+
+    The partition columns are read as text, so a directory named '007' keeps
+    its name instead of being inferred as a number.
+    """
+    found = spark.read.parquet(path).schema
+    schema = T.StructType([
+        T.StructField(f.name, T.StringType(), True) if f.name in PARTITION_COLUMNS else f for f in found.fields
+    ])
+    return spark.read.schema(schema).parquet(path).select(*FLOW_COLUMNS)
 
 
 _WRITTEN: dict[tuple, str] = {}
