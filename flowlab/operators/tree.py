@@ -41,6 +41,15 @@ from pyspark.sql import types as T
 from ..session import ship_package
 
 LOCAL_ROWS = 500_000
+# A node with at most this many rows has its running class counts computed by
+# one window per (node, feature); larger nodes first cut each feature's
+# distinct values into SPLIT_BUCKETS ranges, so no window partition grows with
+# the table.
+WINDOW_ROWS = 1 << 22
+SPLIT_BUCKETS = 256
+# Per-node tables of at most this many rows are broadcast; larger ones are
+# joined by shuffle (adaptive execution may still broadcast them).
+BROADCAST_NODES = 200_000
 
 
 # --------------------------------------------------------------------------
@@ -283,6 +292,7 @@ def fit_trees(
     max_depth: int | None = None,
     cuts: list[np.ndarray] | None = None,
     local_rows: int = LOCAL_ROWS,
+    window_rows: int = WINDOW_ROWS,
 ) -> dict:
     """Fit one tree per value of `run` (or a single tree); returns {run: TreeModel}.
 
@@ -330,7 +340,7 @@ def fit_trees(
                 big[(rk, key)] = (depth, counts)
         if not big:
             break
-        splits = _distributed_splits(spark, level_rows, big, m, C, cuts_lit)
+        splits = _distributed_splits(spark, level_rows, big, m, C, cuts_lit, window_rows)
         new_open = {}
         route = []
         for (rk, key), (depth, counts) in big.items():
@@ -357,8 +367,7 @@ def fit_trees(
         job_df = spark.createDataFrame(
             [(rk, key, d) for (rk, key), d in local_jobs.items()], "run int, node bigint, depth0 int"
         )
-        # One row per subtree root: the table has a known size.
-        todo = level_rows.join(F.broadcast(job_df), ["run", "node"])
+        todo = level_rows.join(_node_side(job_df, len(local_jobs)), ["run", "node"])
         md = max_depth
         cut_arrays = cuts_lit
 
@@ -392,15 +401,66 @@ def fit_trees(
     return {rk: _assemble(features, classes, C, top[rk], locals_[rk], 0) for rk in runs}
 
 
-def _distributed_splits(spark, rows: DataFrame, big: dict, m: int, C: int, cuts) -> dict:
+def _node_side(df: DataFrame, n_rows: int) -> DataFrame:
+    """A per-node table of `n_rows` rows, marked for broadcast when that is small."""
+    return F.broadcast(df) if n_rows <= BROADCAST_NODES else df
+
+
+def _running_counts(hist: DataFrame, C: int, n_buckets: int | None) -> DataFrame:
+    """Class counts up to each value (``l<c>``) and the next value (``_next``) per node and feature.
+
+    `hist` has one row per (run, node, feat, x) with counts ``c<c>``.  Without
+    `n_buckets`, one window per (run, node, feat) runs in value order.  With
+    it, the values of each (run, node, feat) are cut into ranges at
+    approximate quantiles of the distinct values; per-range totals give each
+    range its starting counts and the first value of the next range, and the
+    running sums then run inside each range.  Either way the result is exact.
+    """
+    key = ["run", "node", "feat"]
+    upto = Window.unboundedPreceding
+    if n_buckets is None:
+        w = Window.partitionBy(*key).orderBy(F.col("x").asc_nulls_last())
+        return hist.select(
+            *key, "x",
+            *[F.sum(f"c{c}").over(w.rowsBetween(upto, 0)).alias(f"l{c}") for c in range(C)],
+            F.lead("x").over(w).alias("_next"),
+        )
+    probs = [i / n_buckets for i in range(1, n_buckets)]
+    edges = hist.groupBy(*key).agg(F.percentile_approx("x", probs, 10 * n_buckets).alias("_edges"))
+    bucket = F.when(F.col("x").isNull(), F.lit(n_buckets)).otherwise(
+        F.size(F.filter("_edges", lambda e: e < F.col("x")))
+    )
+    hb = hist.join(edges, key).withColumn("_b", bucket).drop("_edges")
+    blocks = hb.groupBy(*key, "_b").agg(*[F.sum(f"c{c}").alias(f"s{c}") for c in range(C)],
+                                        F.min("x").alias("_first"))
+    wb = Window.partitionBy(*key).orderBy("_b")
+    offsets = blocks.select(
+        *key, "_b",
+        *[F.coalesce(F.sum(f"s{c}").over(wb.rowsBetween(upto, -1)), F.lit(0)).alias(f"o{c}") for c in range(C)],
+        F.lead("_first").over(wb).alias("_after"),
+    )
+    w = Window.partitionBy(*key, "_b").orderBy(F.col("x").asc_nulls_last())
+    inner = hb.select(
+        *key, "_b", "x",
+        *[F.sum(f"c{c}").over(w.rowsBetween(upto, 0)).alias(f"r{c}") for c in range(C)],
+        F.lead("x").over(w).alias("_n"),
+    )
+    return inner.join(offsets, [*key, "_b"]).select(
+        *key, "x",
+        *[(F.col(f"o{c}") + F.col(f"r{c}")).alias(f"l{c}") for c in range(C)],
+        F.coalesce(F.col("_n"), F.col("_after")).alias("_next"),
+    )
+
+
+def _distributed_splits(spark, rows: DataFrame, big: dict, m: int, C: int, cuts,
+                        window_rows: int = WINDOW_ROWS) -> dict:
     """Best split of each large open node, from class-count histograms on Spark."""
     node_df = spark.createDataFrame(
         [(rk, key, *[int(v) for v in counts]) for (rk, key), (_, counts) in big.items()],
         T.StructType([T.StructField("run", T.IntegerType()), T.StructField("node", T.LongType())]
                      + [T.StructField(f"t{c}", T.LongType()) for c in range(C)]),
     )
-    # One row per open node of this level: known, bounded size.
-    sub = rows.join(F.broadcast(node_df.select("run", "node")), ["run", "node"])
+    sub = rows.join(_node_side(node_df.select("run", "node"), len(big)), ["run", "node"])
     long = sub.select(
         "run", "node", "y",
         F.explode(F.array(*[F.struct(F.lit(i).alias("feat"), F.col(f"f{i}").alias("x")) for i in range(m)])).alias("_kv"),
@@ -414,13 +474,12 @@ def _distributed_splits(spark, rows: DataFrame, big: dict, m: int, C: int, cuts)
     hist = long.groupBy("run", "node", "feat", "x").agg(
         *[F.count_if(F.col("y") == c).alias(f"c{c}") for c in range(C)]
     )
-    w = Window.partitionBy("run", "node", "feat").orderBy(F.col("x").asc_nulls_last())
-    cum = hist.select(
-        "run", "node", "feat", "x",
-        *[F.sum(f"c{c}").over(w.rowsBetween(Window.unboundedPreceding, 0)).alias(f"l{c}") for c in range(C)],
-        F.lead("x").over(w).alias("_next"),
-    )
-    cum = cum.join(F.broadcast(node_df), ["run", "node"])
+    # With cut values a node has at most one histogram row per cut, so only
+    # exact thresholds on large nodes need the ranged running sums.
+    largest = max(int(counts.sum()) for _, counts in big.values())
+    ranged = cuts is None and largest > window_rows
+    cum = _running_counts(hist, C, SPLIT_BUCKETS if ranged else None)
+    cum = cum.join(_node_side(node_df, len(big)), ["run", "node"])
     nl = sum((F.col(f"l{c}") for c in range(C)), F.lit(0))
     nt = sum((F.col(f"t{c}") for c in range(C)), F.lit(0))
     sl = None
@@ -457,8 +516,7 @@ def _route(spark, rows: DataFrame, route: list, m: int) -> DataFrame:
     split_df = spark.createDataFrame(
         route, "run int, node bigint, _feat int, _thr double, _lk bigint, _rk bigint"
     )
-    # One row per node split at this level: known, bounded size.
-    j = rows.join(F.broadcast(split_df), ["run", "node"], "left")
+    j = rows.join(_node_side(split_df, len(route)), ["run", "node"], "left")
     xval = F.element_at(F.array(*[F.col(f"f{i}") for i in range(m)]), F.col("_feat") + 1)
     new_node = F.when(F.col("_feat").isNull(), F.col("node")).when(xval <= F.col("_thr"), F.col("_lk")).otherwise(
         F.col("_rk")

@@ -1,6 +1,7 @@
 import numpy as np
 import pytest
 
+from flowlab.operators import tree as tree_module
 from flowlab.operators.tree import (
     depth_cut, fit_trees, predict_leaves, pruned_mask, pruned_tree, pruning_sequence, stop_nodes,
 )
@@ -111,6 +112,23 @@ def test_matches_reference_cart(spark, local_rows):
     _same(fit_trees(df, cols, "y", max_depth=3, local_rows=local_rows)[0], ref_cart(X, y, 2, 3))
 
 
+@pytest.mark.parametrize("buckets", [3, 256])
+def test_ranged_running_counts_match_reference_cart(spark, monkeypatch, buckets):
+    # window_rows=0 sends every large node through the ranged running sums.
+    monkeypatch.setattr(tree_module, "SPLIT_BUCKETS", buckets)
+    rnd = np.random.default_rng(7)
+    X = np.column_stack([rnd.integers(0, 9, 200), rnd.normal(size=200).round(2), rnd.integers(0, 2, 200)]).astype(float)
+    y = (rnd.random(200) < 0.2).astype(int) | ((X[:, 0] > 4) & (X[:, 1] < 0.5)).astype(int)
+    df, cols = _frame(spark, X, y)
+    _same(fit_trees(df, cols, "y", local_rows=30, window_rows=0)[0], ref_cart(X, y, 2))
+    labels = np.array(["b", "a", "c"])[(X[:, 0].astype(int) + (X[:, 1] > 0)) % 3]
+    rows = [(i, *map(float, X[i]), str(labels[i]), i % 2) for i in range(200)]
+    mdf = spark.createDataFrame(rows, "row_id bigint, x0 double, x1 double, x2 double, app string, run int")
+    models = fit_trees(mdf, ["x0", "x1", "x2"], "app", run="run", local_rows=20, window_rows=0)
+    for run in (0, 1):
+        sel = np.arange(200) % 2 == run
+        _same(models[run], ref_cart(X[sel], np.searchsorted(["a", "b", "c"], labels[sel]), 3))
+
 def test_multiclass_and_runs_together(spark):
     rnd = np.random.default_rng(2)
     X = rnd.integers(0, 5, size=(120, 2)).astype(float)
