@@ -50,6 +50,9 @@ SPLIT_BUCKETS = 256
 # Per-node tables of at most this many rows are broadcast; larger ones are
 # joined by shuffle (adaptive execution may still broadcast them).
 BROADCAST_NODES = 200_000
+# Local nodes with at most this many (row, feature, class) cells are scored for
+# all features in one vectorised pass; larger ones feature by feature.
+TOGETHER_CELLS = 1 << 21
 
 
 # --------------------------------------------------------------------------
@@ -57,17 +60,18 @@ BROADCAST_NODES = 200_000
 
 
 def _score(left: np.ndarray, total: np.ndarray) -> np.ndarray:
-    """Score of candidate splits: rows of `left` class counts against node totals."""
-    right = total[None, :] - left
+    """Score of candidate splits: rows of `left` class counts against node totals.
+
+    The squared counts are summed in integers, which is exact, so the scores
+    (and with them the ties) equal the class-by-class sums of the distributed
+    path for every node that fits in one task.
+    """
+    left = left.astype(np.int64)
+    right = total[None, :].astype(np.int64) - left
     nl = left.sum(axis=1).astype(np.float64)
     nr = right.sum(axis=1).astype(np.float64)
-    sl = np.zeros(len(left))
-    sr = np.zeros(len(left))
-    for c in range(left.shape[1]):
-        lc = left[:, c].astype(np.float64)
-        rc = right[:, c].astype(np.float64)
-        sl = sl + lc * lc
-        sr = sr + rc * rc
+    sl = np.einsum("ij,ij->i", left, left).astype(np.float64)
+    sr = np.einsum("ij,ij->i", right, right).astype(np.float64)
     return sl / nl + sr / nr
 
 
@@ -85,9 +89,31 @@ def grow_local(X: np.ndarray, y: np.ndarray, n_classes: int, max_depth: int | No
     """Grow a subtree on in-memory rows; returns nodes in preorder with local ids."""
     nodes: list[dict] = []
 
-    def best_split(idx):
+    m = X.shape[1]
+
+    def best_split_together(idx, total):
+        """All features of a small node at once; candidates in (feature, threshold) order."""
+        n = len(idx)
+        xn = X[idx]
+        order = np.argsort(xn, axis=0, kind="stable")
+        xs_s = np.take_along_axis(xn, order, axis=0)
+        ys = y[idx][order]
+        onehot = np.zeros((n, m, n_classes), dtype=np.int32)
+        onehot[np.arange(n)[:, None], np.arange(m)[None, :], ys] = 1
+        cum = np.cumsum(onehot, axis=0)
+        fi, ri = np.nonzero((xs_s[:-1] < xs_s[1:]).T)
+        if len(fi) == 0:
+            return None
+        scores = _score(cum[ri, fi], total)
+        # The first maximum is the earliest feature, then the lowest threshold.
+        j = int(np.argmax(scores))
+        thr = _midpoint(xs_s[ri[j], fi[j]], xs_s[ri[j] + 1, fi[j]])
+        return scores[j], int(fi[j]), float(thr)
+
+    def best_split(idx, total):
+        if cuts is None and len(idx) * m * n_classes <= TOGETHER_CELLS:
+            return best_split_together(idx, total)
         yy = y[idx]
-        total = np.bincount(yy, minlength=n_classes).astype(np.int64)
         best = None
         for f in range(X.shape[1]):
             xs = X[idx, f]
@@ -98,7 +124,7 @@ def grow_local(X: np.ndarray, y: np.ndarray, n_classes: int, max_depth: int | No
                 bounds = np.nonzero(xs_s[:-1] < xs_s[1:])[0]
                 if len(bounds) == 0:
                     continue
-                onehot = np.zeros((len(idx), n_classes), dtype=np.int64)
+                onehot = np.zeros((len(idx), n_classes), dtype=np.int32)
                 onehot[np.arange(len(idx)), ys] = 1
                 cum = np.cumsum(onehot, axis=0)
                 left = cum[bounds]
@@ -121,13 +147,13 @@ def grow_local(X: np.ndarray, y: np.ndarray, n_classes: int, max_depth: int | No
             j = int(np.argmax(scores))
             if best is None or scores[j] > best[0]:
                 best = (scores[j], f, float(thr[j]))
-        return total, best
+        return best
 
     # Iterative preorder growth.
     stack = [(np.arange(len(y)), -1, depth0, None)]
     while stack:
         idx, parent, depth, side = stack.pop()
-        total, best = best_split(idx)
+        total = np.bincount(y[idx], minlength=n_classes).astype(np.int64)
         node = {
             "local_id": len(nodes), "parent": parent, "depth": depth, "counts": total, "n": int(len(idx)),
             "feature": -1, "threshold": None, "left": -1, "right": -1,
@@ -136,7 +162,10 @@ def grow_local(X: np.ndarray, y: np.ndarray, n_classes: int, max_depth: int | No
         if parent >= 0:
             nodes[parent]["left" if side == "L" else "right"] = node["local_id"]
         pure = np.count_nonzero(total) <= 1
-        if pure or best is None or (max_depth is not None and depth >= max_depth):
+        if pure or (max_depth is not None and depth >= max_depth):
+            continue
+        best = best_split(idx, total)
+        if best is None:
             continue
         _, f, thr = best
         node["feature"], node["threshold"] = f, thr
