@@ -14,7 +14,7 @@ NGRAM_SIZES = (4, 5, 6)
 # Labelled texts that the classifier is fitted on at most, chosen by a hash of their id.
 SAMPLE = 20_000
 # n-grams that the classifier may use at most, the most telling ones first.
-FEATURES = 20_000
+FEATURES = 4_000
 # n-grams are told apart by this many hash values.
 SLOTS = 1 << 22
 
