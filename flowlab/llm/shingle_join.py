@@ -7,6 +7,7 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from ..session import ship_package
 from .components import connected_components
@@ -22,6 +23,11 @@ FREQUENT_IN_CHUNK = 4
 BLOCK_SETS = 2_000
 BLOCK_NGRAMS = 4_000_000
 
+# Two similar sets share at least one in so many of their n-grams among the first ones that are exchanged.
+SHARED_SHARE = 20
+# Documents that are looked up by a broadcast table at most; beyond that, the texts are shuffled.
+BROADCAST_ROWS = 500_000
+
 _LAST = np.uint64(1 << 63)
 
 
@@ -57,9 +63,9 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     ``component_id``, the smallest id that links reach.  No link is lost:
 
     1. Documents with equal sets become one set.
-    2. All sets are ordered alike, frequent n-grams last.  Two similar sets share an
-       n-gram among their first ones, so only those are exchanged, and of them only
-       the ones that occur in two sets or more matter.
+    2. All sets are ordered alike, frequent n-grams last.  Two similar sets share some
+       n-grams among their first ones, so only those are exchanged, and only sets that
+       have enough of them in common with others go on.
     3. Each set meets the sets it shares most of them with; a prefix tree finds the
        links in such a block.  That joins most groups of copies.
     4. Where an n-gram still occurs in different groups, all its sets meet, so that
@@ -79,15 +85,19 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     sets = classes.where("n > 0").groupBy("set_key").agg(F.min("id").alias("id"), F.first("n").alias("n"))
 
     shared = _shared_ngrams(docs, size, percent, frequent, classes.count())
-    members = shared.select("set_key").distinct().join(sets, "set_key")
-    wanted = docs.join(members, "id")
-    bodies = stored(map_chunks(wanted, _SetBodies(size), "set_key long, n long, grams binary"), "ngram-bodies")
+    members = stored(shared.groupBy("set_key").count().join(sets, "set_key").where(F.col("count") >= _needed(percent))
+                     .select("id", "set_key", "n"), "ngram-members")
+    bodies = stored(map_chunks(docs.join(_lookup(members), "id"), _SetBodies(size), "set_key long, n long, grams binary"), "ngram-bodies")
+    shared = shared.join(members.select("set_key"), "set_key", "left_semi")
+    leaders = (shared.groupBy("gram").agg(F.min("set_key").alias("leader"), F.max("set_key").alias("other"))
+               .where("leader <> other").select("gram", "leader"))
+    shared = stored(shared.join(leaders, "gram"), "ngram-shared")
 
     meets = (shared.groupBy("set_key", "leader").count()
              .groupBy("set_key").agg(F.max_by("leader", F.struct("count", "leader")).alias("block")))
     first = _linked(bodies, _spread(meets, bodies), percent)
     groups = stored(connected_components(first, "set_key", "label"), "first-groups")
-    later = _linked(bodies, _remaining(shared, groups, bodies), percent)
+    later = _linked(bodies, _remaining(shared, groups, bodies, percent), percent)
     groups = connected_components(first.unionByName(later), "set_key", "label")
 
     component = (classes.where("n > 0")
@@ -133,11 +143,11 @@ class _SetBodies:
 
 
 def _shared_ngrams(docs: DataFrame, size: int, percent: int, frequent: np.ndarray, n_docs: int) -> DataFrame:
-    """(gram, set_key, leader) for first n-grams that may occur in another set; leader: a set that has it too."""
+    """(gram, set_key) for the first n-grams that may be among those of another set too."""
     parts = max(16, n_docs // 8_000)
     table = docs.sparkSession.sparkContext.broadcast(frequent)
     packed = map_chunks(docs, _FirstNgrams(size, percent, table, parts), "part int, frequent boolean, grams binary, keys binary")
-    return stored(packed.groupBy("part", "frequent").applyInArrow(_share, "gram long, set_key long, leader long"), "ngram-shared")
+    return stored(packed.groupBy("part", "frequent").applyInArrow(_share, "gram long, set_key long"), "ngram-common")
 
 
 class _FirstNgrams:
@@ -158,7 +168,7 @@ class _FirstNgrams:
                 at[at == len(known)] = 0
                 own = np.sort(np.where(known[at] == own, own | _LAST, own))
             needed = -(-self.percent * len(own) // 100)
-            own = own[:len(own) - needed + 1]
+            own = own[:len(own) - needed - (-len(own) // SHARED_SHARE)]
             grams.append(own)
             keys.append(np.full(len(own), key, dtype=np.int64))
         out: dict[str, list] = {"part": [], "frequent": [], "grams": [], "keys": []}
@@ -188,9 +198,8 @@ def _share(table: pa.Table) -> pa.Table:
     grams, keys = grams[new], keys[new]
     starts = np.flatnonzero(np.append(True, grams[1:] != grams[:-1]))
     counts = np.diff(np.append(starts, len(grams)))
-    leaders = np.repeat(keys[starts], counts)
     kept = np.repeat(counts > 1, counts) | table["frequent"][0].as_py()
-    return pa.table({"gram": grams[kept], "set_key": keys[kept], "leader": leaders[kept]})
+    return pa.table({"gram": grams[kept], "set_key": keys[kept]})
 
 
 def _pieces(n: F.Column, sets: F.Column) -> F.Column:
@@ -208,18 +217,27 @@ def _spread(meets: DataFrame, bodies: DataFrame) -> DataFrame:
     return pieces.unionByName(named).distinct().withColumn("label", F.col("set_key"))
 
 
-def _remaining(shared: DataFrame, groups: DataFrame, bodies: DataFrame) -> DataFrame:
-    """Bring together the sets of different groups that still share one of their first n-grams.
+def _needed(percent: int) -> F.Column:
+    """How many of its first n-grams a set shares with any set that it may be linked with."""
+    return F.ceil(F.col("n") * percent / (100 * SHARED_SHARE))
+
 
-    In a split block, the pieces of its largest group meet only the pieces of the
-    others, and those meet each other.
+def _remaining(shared: DataFrame, groups: DataFrame, bodies: DataFrame, percent: int) -> DataFrame:
+    """Bring together the sets of different groups that still share enough of their first n-grams.
+
+    Linked sets of different groups share `_needed` n-grams or more, so the commonest
+    of a set's n-grams can be left out, one fewer than that.  In a split block, the
+    pieces of its largest group meet only the pieces of the others, and those meet
+    each other.
     """
     held = (shared.select("gram", "set_key").join(groups.withColumnRenamed("id", "set_key"), "set_key", "left")
-            .select("gram", "set_key", F.coalesce("component", "set_key").alias("label")))
-    mixed = (held.groupBy("gram").agg(F.min("label").alias("block"), F.max("label").alias("other"))
-             .where("block <> other").select("gram", "block"))
-    rows = stored(held.join(mixed, "gram").select("block", "set_key", "label").distinct()
-                  .join(bodies.select("set_key", "n"), "set_key"), "mixed-groups")
+            .join(bodies.select("set_key", "n"), "set_key")
+            .select("gram", "set_key", "n", F.coalesce("component", "set_key").alias("label")))
+    rarest = Window.partitionBy("set_key").orderBy("sets", "gram")
+    least = F.count("*").over(Window.partitionBy("set_key")) - _needed(percent) + 1
+    held = (_in_several_groups(held).withColumns({"place": F.row_number().over(rarest), "kept": least})
+            .where("place <= kept").select("gram", "set_key", "n", "label"))
+    rows = stored(_in_several_groups(held).select("block", "set_key", "label", "n").distinct(), "mixed-groups")
     per_group = rows.groupBy("block", "label").agg(F.sum("n").alias("n"), F.count("*").alias("sets"))
     sizes = per_group.groupBy("block").agg(
         F.max_by("label", F.struct("sets", "label")).alias("main"),
@@ -240,6 +258,18 @@ def _remaining(shared: DataFrame, groups: DataFrame, bodies: DataFrame) -> DataF
             .select("block", F.explode(cells).alias("cell"), "set_key", "label"))
 
 
+def _lookup(table: DataFrame) -> DataFrame:
+    """A stored table of ids for a join with texts or sets, which then stay where they are if it is small."""
+    return F.broadcast(table) if table.count() <= BROADCAST_ROWS else table
+
+
+def _in_several_groups(held: DataFrame) -> DataFrame:
+    """The rows whose n-gram occurs in different groups, with the smallest of them and the number of sets."""
+    mixed = (held.groupBy("gram").agg(F.min("label").alias("block"), F.max("label").alias("other"), F.count("*").alias("sets"))
+             .where("block <> other").drop("other"))
+    return held.join(mixed, "gram")
+
+
 def _linked(bodies: DataFrame, cells: DataFrame, percent: int) -> DataFrame:
     """Links (set_key, label) that join the similar sets of every cell."""
     ship_package(bodies.sparkSession)
@@ -252,7 +282,7 @@ def _linked(bodies: DataFrame, cells: DataFrame, percent: int) -> DataFrame:
         new = after != before
         return pa.table({"set_key": np.concatenate([keys[new], before[new]]), "label": np.concatenate([after[new]] * 2)})
 
-    rows = cells.join(bodies.select("set_key", "grams"), "set_key")
+    rows = bodies.select("set_key", "grams").join(_lookup(stored(cells, "ngram-cells")), "set_key")
     return stored(rows.groupBy("block", "cell").applyInArrow(link, "set_key long, label long").distinct(), "ngram-links")
 
 
