@@ -20,9 +20,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 _OCTET = r"(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9][0-9]|[0-9])"
-IPV4_PATTERN = "^" + _OCTET + r"(?:[.]" + _OCTET + r"){3}$"
-_TAIL_PATTERN = "^(.*:)(" + _OCTET + r"(?:[.]" + _OCTET + r"){3})$"
-_GROUP_PATTERN = "^[0-9a-fA-F]{1,4}$"
+IPV4_PATTERN = "^" + _OCTET + r"(?:[.]" + _OCTET + r"){3}\z"
+_TAIL_PATTERN = "^(.*:)(" + _OCTET + r"(?:[.]" + _OCTET + r"){3})\z"
+_GROUP_PATTERN = r"^[0-9a-fA-F]{1,4}\z"
 
 
 def _v4_hex(c, width: int):

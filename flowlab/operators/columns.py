@@ -29,7 +29,10 @@ def normalize_column_names(df: DataFrame, ascii_names: bool = False) -> DataFram
 
 
 def drop_columns(df: DataFrame, cols: list[str]) -> DataFrame:
-    """Remove the named columns; names the table lacks are ignored."""
+    """Remove the named columns; a name that the table lacks is an error."""
+    unknown = [c for c in cols if c not in df.columns]
+    if unknown:
+        raise ValueError(f"no such columns: {unknown}")
     return df.drop(*cols)
 
 

@@ -108,9 +108,8 @@ def stratified_quotas(class_counts: dict, n_test: int) -> dict:
     n = sum(class_counts.values())
     quotas, remainders = {}, []
     for label, n_c in class_counts.items():
-        share = n_test * n_c / n
-        quotas[label] = int(math.floor(share))
-        remainders.append((-(share - math.floor(share)), label))
+        quotas[label], remainder = divmod(n_test * n_c, n)
+        remainders.append((-remainder, label))
     missing = n_test - sum(quotas.values())
     for _, label in sorted(remainders, key=lambda t: (t[0], t[1]))[:missing]:
         quotas[label] += 1

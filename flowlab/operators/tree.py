@@ -681,8 +681,10 @@ def pruning_sequence(model: TreeModel) -> list[tuple[float, int]]:
 
 
 def pruned_mask(model: TreeModel, steps: list[tuple[float, int]], alpha: float) -> np.ndarray:
-    """Boolean mask of nodes collapsed into leaves at `alpha` (steps while g <= alpha)."""
+    """Boolean mask of nodes collapsed into leaves at `alpha` (steps while g <= alpha); alpha 0 prunes nothing."""
     cut = np.zeros(model.n_nodes, dtype=bool)
+    if alpha <= 0:
+        return cut
     for g, t in steps:
         if g > alpha:
             break

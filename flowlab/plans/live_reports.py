@@ -19,6 +19,7 @@ from ..operators.metrics import accuracy as accuracy_table
 from ..operators.scale import apply_minmax, fit_minmax
 from ..operators.tree import TreeModel, fit_trees, predict_leaves, with_class_labels
 from ..schema import FIELDS, LIVE_FEATURES
+from ..session import path_exists
 from ..sources.tables import load_table
 from .flows import clean_flows
 
@@ -83,11 +84,8 @@ def verdict_merge_job(spark: SparkSession, root: str, labels_dir: str | None = N
     """
     verdicts = load_table(spark, root, "flow_verdicts")
     if labels_dir is not None:
-        import os
-
         log = f"{labels_dir}/verdicts"
-        local = log[len("file:"):] if log.startswith("file:") else log
-        if "://" not in log and os.path.exists(local):
+        if path_exists(spark, log):
             verdicts = spark.read.parquet(log).unionByName(verdicts)
         merged_log = verdicts.dropDuplicates(["verdict_id"])
         staged = f"{labels_dir}/staged"

@@ -205,7 +205,7 @@ def probe_instances_report(spark: SparkSession, root: str, row_ids=(40, 86, 297,
     s = TreeSetup(spark, root)
     model = s.model()
     probes = take_rows(s.split, row_ids)
-    pred = s.predict(model, probes.select("row_id", s.label, "App", *s.features))
+    pred = s.predict(model, probes.select("row_id", s.label, "App", *s.features).dropDuplicates(["row_id"]))
     joined = probes.select("request_pos", "row_id", "split").join(pred, "row_id")
     return joined.select(
         "request_pos", "row_id", F.col(s.label).cast("int").alias("Malware"),

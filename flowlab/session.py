@@ -68,6 +68,33 @@ def work_dir(spark: SparkSession, name: str) -> str:
     return path
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether `path` exists, on whatever file system it names."""
+    hpath = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark._jsc.hadoopConfiguration()).exists(hpath)
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small text file as a whole or not at all, on whatever file system `path` names.
+
+    It is written under another name and then renamed; a file that is there already is replaced.
+    """
+    jvm = spark._jvm
+    target = jvm.org.apache.hadoop.fs.Path(path)
+    fs = target.getFileSystem(spark._jsc.hadoopConfiguration())
+    draft = jvm.org.apache.hadoop.fs.Path(f"{path}.{uuid.uuid4().hex[:12]}.tmp")
+    out = fs.create(draft)
+    out.write(bytearray(text.encode("utf-8")))
+    out.close()
+    if not fs.rename(draft, target):
+        fs.delete(target, False)
+        fs.rename(draft, target)
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    return spark.read.text(path, wholetext=True).first()[0]
+
+
 _SHIPPED: set[str] = set()
 
 

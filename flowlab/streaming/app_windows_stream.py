@@ -37,6 +37,8 @@ def start_app_windows_stream(
     def handle(batch: DataFrame, batch_id: int) -> None:
         state.apply(batch, batch_id)
         kept = state.kept_in_batch(batch_id)
+        if kept is None:
+            return
         # One row per export; adaptive execution broadcasts it when it is small.
         timed = kept.join(starts, "capture_path")
         event = F.timestamp_micros(F.unix_micros("started_at") + (F.col("RelStart") * 1e6).cast("bigint"))

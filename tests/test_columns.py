@@ -1,3 +1,5 @@
+import pytest
+
 from flowlab.operators.columns import binarize_label, drop_columns, normalize_column_names, select_features
 
 
@@ -9,7 +11,9 @@ def test_normalize_column_names(spark):
 
 def test_drop_and_select(spark):
     df = spark.createDataFrame([(0, 1, 2, 3)], ["row_id", "a", "b", "c"])
-    assert drop_columns(df, ["b", "zz"]).columns == ["row_id", "a", "c"]
+    assert drop_columns(df, ["b"]).columns == ["row_id", "a", "c"]
+    with pytest.raises(ValueError, match="zz"):
+        drop_columns(df, ["b", "zz"])
     # Table order wins over request order, and unknown names are ignored.
     assert select_features(df, ["c", "a", "nope"]).columns == ["row_id", "a", "c"]
 

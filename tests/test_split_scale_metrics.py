@@ -44,6 +44,7 @@ def test_stratified_quotas_and_sizes(spark):
     assert sorted(test.Malware) == [0, 1]
     assert stratified_quotas({0: 7, 1: 3}, 2) == {0: 1, 1: 1}
     assert stratified_quotas({0: 5, 1: 5}, 3) == {0: 2, 1: 1}
+    assert stratified_quotas({0: 37, 1: 8, 2: 13}, 12) == {0: 8, 1: 1, 2: 3}
 
 
 def test_stratified_needs_two_rows_per_class(spark):

@@ -109,3 +109,29 @@ def test_app_windows_stream_counts_kept_lines_once(spark, data_dir, scratch):
     want = timed.groupBy("App", F.window(event, "5 minutes").start.alias("w")).agg(
         F.count("*").alias("n"), F.sum("Bytes").alias("b"))
     assert got == {(r["App"], r["w"]): (r["n"], r["b"]) for r in want.collect()}
+
+
+def test_line_state_survives_a_stop_before_any_write(spark, data_dir, scratch, monkeypatch):
+    """A batch stopped at its last step leaves the table as it was, and then gives the same result."""
+    from flowlab.streaming import ingest_stream
+
+    lines = spark.read.parquet(f"{data_dir}/odd/flow_records.parquet")
+    state = ingest_stream.LineState(spark, f"{scratch}/state", block_size=64)
+    half = F.pmod(F.xxhash64("capture_path", "line_no"), F.lit(2)) == 0
+    state.apply(lines.where(half), 0)
+    before = sorted(map(str, state.read_lines().collect()))
+
+    def stop(*_):
+        raise RuntimeError("stopped")
+
+    with monkeypatch.context() as broken:
+        broken.setattr(ingest_stream, "write_text", stop)
+        try:
+            state.apply(lines.where(~half), 1)
+        except RuntimeError:
+            pass
+    assert sorted(map(str, state.read_lines().collect())) == before
+    for _ in range(2):
+        state.apply(lines.where(~half), 1)
+        kept = state.read_lines().where("status = 'kept'").select("capture_path", "line_no")
+        assert sorted(kept.collect()) == sorted(flow_ingest(lines).flows.select("capture_path", "line_no").collect())
