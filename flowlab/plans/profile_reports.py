@@ -114,3 +114,12 @@ def tcp_train_rows(spark: SparkSession, root: str) -> DataFrame:
 
 def sample_rows_report(spark: SparkSession, root: str, n: int = 60, seed: int = 0) -> DataFrame:
     return sample_rows(tcp_train_rows(spark, root), n, seed)
+
+
+def port_service_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Flows, bytes and malware share of every server port (endpoint A starts a conversation, so B serves)."""
+    return clean_flows(spark, root).groupBy("PortB").agg(
+        F.first(F.col("PortB").between(0, 1023)).alias("well_known"),
+        F.count("*").alias("n_flows"), F.sum("Bytes").alias("total_bytes"),
+        F.sum(F.col("Malware").cast("bigint")).alias("n_malware"), F.avg(F.col("Malware").cast("double")).alias("malware_share"),
+    )

@@ -174,8 +174,8 @@ def _repeated_models(s: TreeSetup, seeds, **kw):
     return reps, models
 
 
-def root_stability_report(spark: SparkSession, root: str, seeds=range(20)) -> DataFrame:
-    s = TreeSetup(spark, root)
+def root_stability_report(spark: SparkSession, root: str, seeds=range(20), kind: str = "malware") -> DataFrame:
+    s = TreeSetup(spark, root, kind)
     _, models = _repeated_models(s, seeds, max_depth=1)
     rows = [(int(seed), *models[seed].root_split()) for seed in sorted(models)]
     return spark.createDataFrame(rows, "seed int, root_feature string, threshold double")
@@ -229,9 +229,9 @@ def _accuracy_under(model: TreeModel, stop: np.ndarray, counts: dict) -> float:
     return correct / total if total else 0.0
 
 
-def depth_sweep_report(spark: SparkSession, root: str, depths=(*range(1, 13), None)) -> DataFrame:
+def depth_sweep_report(spark: SparkSession, root: str, depths=(*range(1, 13), None), kind: str = "malware") -> DataFrame:
     """Test accuracy and leaves for each depth limit, from one unlimited tree."""
-    s = TreeSetup(spark, root)
+    s = TreeSetup(spark, root, kind)
     model = s.model()
     counts = _leaf_label_counts(s, model, s.test)
     rows = []
@@ -255,10 +255,10 @@ def ccp_alphas() -> list[float]:
     return [k * 0.001 for k in range(0, 200, 2)]
 
 
-def ccp_sweep_report(spark: SparkSession, root: str, alphas=None) -> DataFrame:
+def ccp_sweep_report(spark: SparkSession, root: str, alphas=None, kind: str = "malware") -> DataFrame:
     """Train and test accuracy of the pruned tree for each alpha, from one fit and one pruning sequence."""
     alphas = ccp_alphas() if alphas is None else list(alphas)
-    s = TreeSetup(spark, root)
+    s = TreeSetup(spark, root, kind)
     model = s.model()
     steps = pruning_sequence(model)
     train_counts = _leaf_label_counts(s, model, s.train)
@@ -329,6 +329,21 @@ def tree_nodes_report(spark: SparkSession, root: str, max_depth: int = 3) -> Dat
     return spark.createDataFrame(out, schema)
 
 
+def app_root_stability_report(spark: SparkSession, root: str) -> DataFrame:
+    """The root split of the application tree under each of twenty holdouts."""
+    return root_stability_report(spark, root, kind="app")
+
+
+def app_depth_sweep_report(spark: SparkSession, root: str) -> DataFrame:
+    """Test accuracy and leaves of the application tree for each depth limit."""
+    return depth_sweep_report(spark, root, kind="app")
+
+
+def app_ccp_sweep_report(spark: SparkSession, root: str) -> DataFrame:
+    """Train and test accuracy of the application tree for each pruning strength."""
+    return ccp_sweep_report(spark, root, kind="app")
+
+
 # -- Whole studies --------------------------------------------------------------
 
 STUDY_SCHEMA = "study string, param string, metric string, value double, text string"
@@ -358,7 +373,7 @@ def tree_study_suite(spark: SparkSession, root: str, kind: str = "malware", seed
     rows.append(("tree", "", "n_leaves", float(model.n_leaves), None))
     rows.append(("tree", "", "depth", float(model.max_depth), None))
     probes = take_rows(s.split, row_ids)
-    pred = s.predict(model, probes.select("row_id", *( [s.label] if s.label != "App" else []), "App", *s.features))
+    pred = s.predict(model, probes.select("row_id", *( [s.label] if s.label != "App" else []), "App", *s.features).dropDuplicates(["row_id"]))
     for r in probes.select("request_pos", "row_id", "split").join(pred, "row_id").orderBy("request_pos").collect():
         param = f"pos={r['request_pos']},row_id={r['row_id']}"
         rows.append(("probe", param, "in_train", float(r["split"] == "train"), None))
