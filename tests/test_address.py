@@ -71,3 +71,7 @@ def test_encode_addresses_table(spark):
     assert set(out) == {"1.2.3.4", "::1", "bad"}
     assert out["bad"]["version"] is None and out["bad"]["value"] is None
     assert out["::1"]["value"] == 1.0 and out["1.2.3.4"]["version"] == 4
+
+
+def test_a_line_break_is_no_part_of_an_address(spark):
+    _check(spark, ["1.2.3.4\n", "::1\n", "::ffff:1.2.3.4\n", "1.2.3.4"])
