@@ -9,10 +9,13 @@ from __future__ import annotations
 
 import math
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ..session import ship_package
 from .quantiles import exact_quantiles
 
 STATS = ["count", "mean", "std", "min", "p25", "p50", "p75", "max"]
@@ -134,42 +137,76 @@ def label_histogram(df: DataFrame, label: str = "Malware", bins: int = 10) -> Da
     return feature_histograms(df, [label], bins).drop("feature")
 
 
+def co_moments(batches, cols: list[str], shift: np.ndarray):
+    """Per partition and pair (i, j): row count, sums of a, b, aa, bb and ab, and the ranges of a and b.
+
+    Only rows with a value in both columns count.  `shift` is taken off the
+    values first, which keeps the sums of squares free of cancellation.
+    """
+    d = len(cols)
+    n, a, aa, ab = (np.zeros((d, d)) for _ in range(4))
+    low, high = np.full((d, d), np.inf), np.full((d, d), -np.inf)
+    for pdf in batches:
+        if len(pdf) == 0:
+            continue
+        raw = pdf[cols].to_numpy(dtype=np.float64)
+        has = ~np.isnan(raw)
+        x = np.where(has, raw - shift, 0.0)
+        there = has.astype(np.float64)
+        n += there.T @ there
+        a += x.T @ there
+        aa += (x * x).T @ there
+        ab += x.T @ x
+        if has.all():
+            low = np.minimum(low, raw.min(axis=0)[:, None])
+            high = np.maximum(high, raw.max(axis=0)[:, None])
+            continue
+        for j in range(d):
+            both = has & has[:, [j]]
+            low[:, j] = np.minimum(low[:, j], np.where(both, raw, np.inf).min(axis=0))
+            high[:, j] = np.maximum(high[:, j], np.where(both, raw, -np.inf).max(axis=0))
+    i, j = np.triu_indices(d)
+    yield pd.DataFrame({
+        "i": i, "j": j, "n": n[i, j], "a": a[i, j], "b": a[j, i], "aa": aa[i, j], "bb": aa[j, i], "ab": ab[i, j],
+        "low_a": low[i, j], "high_a": high[i, j], "low_b": low[j, i], "high_b": high[j, i],
+    })
+
+
 def correlation_matrix(df: DataFrame, cols: list[str]) -> DataFrame:
     """Pearson correlation of every ordered pair over pairwise non-null rows.
 
     Null when fewer than two rows or a constant column; the diagonal is 1
     whenever defined and each unordered pair is computed once, so the result
-    is exactly symmetric.  Uses the numerically stable sample covariance and
-    standard deviation aggregates, all in one pass.
+    is exactly symmetric.  Every partition sends one small matrix of sums.
     """
     spark = df.sparkSession
-    aggs = []
-    pairs = [(i, j) for i in range(len(cols)) for j in range(i, len(cols))]
-    for i, j in pairs:
-        a, b = F.col(cols[i]).cast("double"), F.col(cols[j]).cast("double")
-        both = a.isNotNull() & b.isNotNull()
-        am, bm = F.when(both, a), F.when(both, b)
-        aggs += [
-            F.count_if(both).alias(f"n_{i}_{j}"),
-            F.covar_samp(am, bm).alias(f"c_{i}_{j}"),
-            F.stddev_samp(am).alias(f"sa_{i}_{j}"),
-            F.stddev_samp(bm).alias(f"sb_{i}_{j}"),
-        ]
-    row = df.agg(*aggs).collect()[0]
+    ship_package(spark)
+    # Positions as names, since features may have any name.
+    values = df.select(*[F.col(c).cast("double").alias(f"f{i}") for i, c in enumerate(cols)])
+    names = values.columns
+    means = values.agg(*[F.avg(F.when(~F.isnan(c), F.col(c))).alias(c) for c in names]).first()
+    shift = np.array([m or 0.0 for m in means])
+    sums = ["n", "a", "b", "aa", "bb", "ab"]
+    schema = "i int, j int, " + ", ".join(f"{c} double" for c in [*sums, "low_a", "high_a", "low_b", "high_b"])
+    pairs = values.mapInPandas(lambda batches: co_moments(batches, names, shift), schema).groupBy("i", "j").agg(
+        *[F.sum(c).alias(c) for c in sums],
+        *[F.min(c).alias(c) for c in ("low_a", "low_b")], *[F.max(c).alias(c) for c in ("high_a", "high_b")],
+    )
+    found = {(r["i"], r["j"]): r for r in pairs.collect()}
     out = []
-    for i, j in pairs:
-        n, c, sa, sb = (row[f"{p}_{i}_{j}"] for p in ("n", "c", "sa", "sb"))
-        if n is None or n < 2 or not sa or not sb or any(
-            v is None or (isinstance(v, float) and math.isnan(v)) for v in (c, sa, sb)
-        ):
-            r = None
+    for i, j in zip(*np.triu_indices(len(cols))):
+        r = found.get((i, j))
+        n = r["n"] if r else 0
+        if n < 2 or r["low_a"] == r["high_a"] or r["low_b"] == r["high_b"]:
+            corr = None
         elif i == j:
-            r = 1.0
+            corr = 1.0
         else:
-            r = c / (sa * sb)
-        out.append((cols[i], cols[j], r))
+            spread = math.sqrt(r["aa"] - r["a"] ** 2 / n) * math.sqrt(r["bb"] - r["b"] ** 2 / n)
+            corr = (r["ab"] - r["a"] * r["b"] / n) / spread
+        out.append((cols[i], cols[j], corr))
         if i != j:
-            out.append((cols[j], cols[i], r))
+            out.append((cols[j], cols[i], corr))
     return spark.createDataFrame(out, "feature_a string, feature_b string, corr double")
 
 

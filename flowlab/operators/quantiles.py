@@ -2,54 +2,42 @@
 
 Spark's exact ``percentile`` keeps every distinct value of a group in one
 aggregation buffer, which does not scale to continuous features over billions
-of rows.  Here each wanted rank is first bracketed with ``percentile_approx``
-(a mergeable sketch), the bracket is verified with exact counts, and only the
-rows inside the bracket are ranked with a window.  Brackets that are still
-large are narrowed again with a sketch over their own rows, so the final
-windows stay small at any input size.
+of rows.  Here rows are first counted per distinct value, so a very common
+value is one row however often it occurs.  The counts are partitioned into
+value ranges; the sizes of the ranges tell which of them hold the wanted
+ranks, and running totals inside those ranges give the values.
 """
 
 from __future__ import annotations
 
 import math
+from collections import defaultdict
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-ACCURACY = 10000
-MAX_EXACT_ROWS = 1_000_000
+from ..session import shared_dir
 
 
-def _long(df: DataFrame, cols: list[str], by: list[str]) -> DataFrame:
-    """(by..., feature, x) with x non-null, features in `cols` order."""
-    stacked = df.select(
-        *by,
-        F.explode(F.array(*[F.struct(F.lit(c).alias("feature"), F.col(c).cast("double").alias("x")) for c in cols]))
-        .alias("_kv"),
-    )
-    return stacked.select(*by, "_kv.feature", "_kv.x").where(F.col("x").isNotNull())
-
-
-def exact_quantiles(
-    df: DataFrame, cols: list[str], qs: list[float], by: list[str] | None = None,
-    accuracy: int = ACCURACY, max_exact_rows: int = MAX_EXACT_ROWS,
-) -> dict:
+def exact_quantiles(df: DataFrame, cols: list[str], qs: list[float], by: list[str] | None = None) -> dict:
     """Linearly interpolated quantiles: position q(n - 1) of the sorted non-null values.
 
-    Returns {(by values..., feature, q): value}; value is None for an empty
-    column.  Only bracket statistics and the selected values reach the driver.
+    Returns {(by values..., feature, q): value}; a column without values has no entry.
     """
 
-    def specs(n):
-        out = {}
-        for q in qs:
-            pos = float(q) * (n - 1)
-            r0 = int(math.floor(pos))
-            out[float(q)] = (r0, min(r0 + 1, n - 1), pos)
-        return out
+    def around(n: int) -> set[int]:
+        return {r for q in qs for r in (math.floor(q * (n - 1)), math.ceil(q * (n - 1)))}
 
-    return _select(df, cols, by or [], specs, accuracy, max_exact_rows)
+    sizes, values = _select(df, cols, by or [], around)
+    result = {}
+    for key, n in sizes.items():
+        for q in qs:
+            position = q * (n - 1)
+            low, high = values[(*key, math.floor(position))], values[(*key, math.ceil(position))]
+            share = position - math.floor(position)
+            result[(*key, float(q))] = low + (high - low) * share if share else low
+    return result
 
 
 def values_at_ranks(df: DataFrame, cols: list[str], ranks: list[int], by: list[str] | None = None) -> dict:
@@ -58,114 +46,53 @@ def values_at_ranks(df: DataFrame, cols: list[str], ranks: list[int], by: list[s
     Returns {(by values..., feature, rank): value}; ranks beyond a column's
     size are clipped to its last value.
     """
+    sizes, values = _select(df, cols, by or [], lambda n: {min(r, n - 1) for r in ranks})
+    return {(*key, r): values[(*key, min(r, n - 1))] for key, n in sizes.items() for r in ranks}
 
-    def specs(n):
-        return {float(r): (min(r, n - 1), min(r, n - 1), float(min(r, n - 1))) for r in ranks}
 
-    raw = _select(df, cols, by or [], specs, ACCURACY, MAX_EXACT_ROWS)
-    return {(*k[:-1], int(k[-1])): v for k, v in raw.items()}
+def value_counts(df: DataFrame, cols: list[str], by: list[str]) -> DataFrame:
+    """(by..., feature, x, n): how many rows hold each distinct non-null value."""
+    pairs = [F.struct(F.lit(c).alias("feature"), F.col(c).cast("double").alias("x")) for c in cols]
+    long = df.select(*by, F.explode(F.array(*pairs)).alias("_kv")).select(*by, "_kv.feature", "_kv.x")
+    return long.where(F.col("x").isNotNull()).groupBy(*by, "feature", "x").agg(F.count("*").alias("n"))
 
 
-def _select(df, cols, by, specs, accuracy, max_exact_rows) -> dict:
+def _select(df: DataFrame, cols: list[str], by: list[str], wanted_ranks) -> tuple[dict, dict]:
+    """Sizes {(by..., feature): n} and values {(by..., feature, rank): x} at wanted_ranks(n)."""
     spark = df.sparkSession
-    long = _long(df, cols, by)
-    counts = {
-        (*[r[b] for b in by], r["feature"]): r["n"]
-        for r in long.groupBy(*by, "feature").agg(F.count("*").alias("n")).collect()
-    }
-    # Targets: the two ranks around each position, with an open bracket.
-    targets = {}
-    for key, n in counts.items():
-        for q, (r0, r1, pos) in specs(n).items():
-            targets[(*key, float(q))] = {
-                "n": n, "pos": pos, "r0": r0, "r1": r1, "lo": None, "hi": None, "below": 0, "size": n,
-            }
-    key_fields = [f for f in df.schema.fields if f.name in by] + [
-        T.StructField("feature", T.StringType()), T.StructField("q", T.DoubleType()),
-    ]
-    schema = T.StructType(key_fields + [
-        T.StructField("lo", T.DoubleType()), T.StructField("hi", T.DoubleType()),
-    ])
-
-    def in_bracket(selected: dict) -> DataFrame:
-        rows = [(*k, t["lo"], t["hi"]) for k, t in selected.items()]
-        tdf = spark.createDataFrame(rows, schema)
-        # One row per (group, feature, q): a table of known, small size.
-        joined = long.join(F.broadcast(tdf), [*by, "feature"])
-        return joined.where(
-            (F.col("lo").isNull() | (F.col("x") >= F.col("lo"))) & (F.col("hi").isNull() | (F.col("x") <= F.col("hi")))
-        )
-
-    for _ in range(8):
-        big = {k: t for k, t in targets.items() if t["size"] > max_exact_rows}
-        if not big:
-            break
-        eps = 3.0 / accuracy
-        sub = in_bracket(big)
-        probes = {}
-        for k, t in big.items():
-            p_lo = max(0.0, (t["r0"] - t["below"]) / t["size"] - eps)
-            p_hi = min(1.0, (t["r1"] - t["below"] + 1) / t["size"] + eps)
-            probes[k] = (p_lo, p_hi)
-        # Percentages differ per target, so each target gets its own sketch.
-        exprs = []
-        for i, (k, (p_lo, p_hi)) in enumerate(probes.items()):
-            cond = F.lit(True)
-            for name, value in zip([*by, "feature", "q"], k):
-                cond = cond & (F.col(name) == F.lit(value))
-            exprs.append(F.percentile_approx(F.when(cond, F.col("x")), F.array(F.lit(p_lo), F.lit(p_hi)), accuracy)
-                         .alias(f"b{i}"))
-        row = sub.agg(*exprs).collect()[0]
-        proposal = {k: (row[f"b{i}"][0], row[f"b{i}"][1]) for i, k in enumerate(probes)}
-        # Verify each proposed bracket with exact counts.
-        checks = []
-        for i, (k, (lo, hi)) in enumerate(proposal.items()):
-            cond = F.lit(True)
-            for name, value in zip([*by, "feature", "q"], k):
-                cond = cond & (F.col(name) == F.lit(value))
-            checks += [
-                F.count_if(cond & (F.col("x") < F.lit(lo))).alias(f"lt{i}"),
-                F.count_if(cond & (F.col("x") <= F.lit(hi))).alias(f"le{i}"),
-            ]
-        crow = sub.agg(*checks).collect()[0]
-        progressed = False
-        for i, (k, (lo, hi)) in enumerate(proposal.items()):
-            t = targets[k]
-            lt, le = crow[f"lt{i}"], crow[f"le{i}"]
-            take_lo = lo is not None and t["below"] + lt <= t["r0"]
-            take_hi = hi is not None and t["below"] + le >= t["r1"] + 1
-            size = (le if take_hi else t["size"]) - (lt if take_lo else 0)
-            if take_lo:
-                t["lo"], t["below"] = lo, t["below"] + lt
-            if take_hi:
-                t["hi"] = hi
-            progressed = progressed or size < t["size"]
-            t["size"] = size
-        if not progressed:
-            break
-
-    live = {k: t for k, t in targets.items() if t["n"] > 0}
-    result = {k: None for k in targets}
-    if not live:
-        return result
-    sub = in_bracket(live)
-    below_schema = T.StructType(key_fields + [T.StructField("_below", T.LongType())])
-    below_df = spark.createDataFrame([(*k, int(t["below"])) for k, t in live.items()], below_schema)
-    rn = F.row_number().over(Window.partitionBy(*by, "feature", "q").orderBy("x"))
-    ranked = sub.join(F.broadcast(below_df), [*by, "feature", "q"]).withColumn("_rank", F.col("_below") + rn - 1)
-    wanted_schema = T.StructType(key_fields + [T.StructField("_rank", T.LongType())])
-    wanted = spark.createDataFrame(
-        [(*k, int(r)) for k, t in live.items() for r in sorted({t["r0"], t["r1"]})], wanted_schema
+    group = [*by, "feature"]
+    ranges = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    shared_dir(spark)
+    # The range of a row is stored with it, so that a recomputed task can't assign another one.
+    counts = (
+        value_counts(df, cols, by).repartitionByRange(ranges, *group, "x")
+        .withColumn("_range", F.spark_partition_id()).checkpoint()
     )
-    picked = ranked.join(F.broadcast(wanted), [*by, "feature", "q", "_rank"]).select(
-        *by, "feature", "q", "_rank", "x"
+    # One row per group and range that holds values of it: about groups + ranges rows.
+    held = defaultdict(list)
+    for r in counts.groupBy(*group, "_range").agg(F.sum("n").alias("n")).orderBy("_range").collect():
+        held[tuple(r[g] for g in group)].append((r["_range"], r["n"]))
+    sizes = {key: sum(n for _, n in parts) for key, parts in held.items()}
+    wanted = []
+    for key, parts in held.items():
+        ranks = wanted_ranks(sizes[key])
+        before = 0
+        for part, n in parts:
+            wanted += [(*key, part, before, int(r)) for r in sorted(ranks) if before <= r < before + n]
+            before += n
+    if not wanted:
+        return sizes, {}
+    schema = T.StructType([
+        *[f for f in df.schema.fields if f.name in by], T.StructField("feature", T.StringType()),
+        T.StructField("_range", T.IntegerType()), T.StructField("_before", T.LongType()),
+        T.StructField("_rank", T.LongType()),
+    ])
+    # As many rows as there are wanted ranks, each naming the one range to search.
+    wanted = F.broadcast(spark.createDataFrame(wanted, schema))
+    searched = counts.join(wanted.select(*group, "_range").distinct(), [*group, "_range"], "left_semi")
+    upto = F.sum("n").over(Window.partitionBy(*group, "_range").orderBy("x"))
+    found = searched.withColumn("_upto", upto).join(wanted, [*group, "_range"]).where(
+        (F.col("_rank") < F.col("_before") + F.col("_upto"))
+        & (F.col("_rank") >= F.col("_before") + F.col("_upto") - F.col("n"))
     )
-    values = {}
-    for r in picked.collect():
-        values[(*[r[b] for b in by], r["feature"], r["q"], r["_rank"])] = r["x"]
-    for k, t in live.items():
-        v0 = values[(*k, t["r0"])]
-        v1 = values[(*k, t["r1"])]
-        frac = t["pos"] - t["r0"]
-        result[k] = v0 + (v1 - v0) * frac if frac else v0
-    return result
+    return sizes, {(*[r[g] for g in group], r["_rank"]): r["x"] for r in found.select(*group, "_rank", "x").collect()}

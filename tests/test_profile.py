@@ -12,13 +12,13 @@ def test_quartiles_of_fixture(spark):
     assert r["count"] == 4 and r["std"] == pytest.approx(np.std([1, 2, 3, 4], ddof=1))
 
 
-def test_exact_quantiles_with_narrowed_brackets(spark):
+def test_exact_quantiles_with_a_dominant_value(spark):
     rnd = np.random.default_rng(0)
     a = rnd.lognormal(size=5000)
-    b = rnd.integers(0, 7, size=5000).astype(float)
+    b = np.where(rnd.random(5000) < 0.8, 443.0, rnd.integers(0, 7, size=5000))
     df = spark.createDataFrame([(float(x), float(y)) for x, y in zip(a, b)], "a double, b double")
     qs = [0.01, 0.25, 0.5, 0.75, 0.99]
-    got = exact_quantiles(df, ["a", "b"], qs, accuracy=100, max_exact_rows=200)
+    got = exact_quantiles(df, ["a", "b"], qs)
     for c, v in (("a", a), ("b", b)):
         s = np.sort(v)
         for q in qs:
@@ -48,6 +48,27 @@ def test_histogram_edges(spark):
     assert got == list(np.histogram(v, bins=15)[0])
 
 
+def test_correlation_skips_nulls_pairwise(spark):
+    rnd = np.random.default_rng(4)
+    x = rnd.normal(size=(400, 3)) + [1e9, 0.0, -5.0]
+    x[:, 1] += x[:, 2]
+    x[rnd.random(x.shape) < 0.2] = np.nan
+    x = np.column_stack([x, np.where(np.isnan(x[:, 0]), 1.0, 0.1)])  # constant wherever column a has a value
+    cols = ["a", "b", "c", "k"]
+    rows = [tuple(None if np.isnan(v) else float(v) for v in r) for r in x]
+    df = spark.createDataFrame(rows, ", ".join(f"{c} double" for c in cols)).repartition(5)
+    got = {(r[0], r[1]): r[2] for r in profile.correlation_matrix(df, cols).collect()}
+    for i, a in enumerate(cols):
+        for j, b in enumerate(cols):
+            both = ~np.isnan(x[:, i]) & ~np.isnan(x[:, j])
+            if {a, b} == {"a", "k"}:
+                assert got[(a, b)] is None
+            else:
+                assert got[(a, b)] == pytest.approx(np.corrcoef(x[both, i], x[both, j])[0, 1], abs=1e-9)
+    empty = profile.correlation_matrix(df.limit(0), ["a", "b"]).collect()
+    assert len(empty) == 4 and all(r["corr"] is None for r in empty)
+
+
 def test_collinear_fixture(spark):
     rows = list(zip([1, 2, 3, 4, 5], [1, 2, 3, 5, 4], [2, 1, 3, 5, 4], [7, 7, 7, 7, 7]))
     df = spark.createDataFrame([tuple(map(float, r)) for r in rows], "a double, b double, c double, k double")
