@@ -1,7 +1,7 @@
 import numpy as np
 import pytest
 
-from flowlab.operators.knn import approx_knn_join, k_sweep, knn_join, knn_predict, knn_predict_proba
+from flowlab.operators.knn import PivotCells, approx_knn_join, k_sweep, knn_join, knn_predict, knn_predict_proba
 
 
 def _train(spark):
@@ -50,6 +50,19 @@ def test_blocks_match_brute_force_with_ties(spark):
         assert got == want
 
 
+def test_scored_pairs_grow_slower_than_all_pairs(spark):
+    rnd = np.random.default_rng(8)
+    share = []
+    for n in (500, 8000):
+        values = [(i, *map(float, r)) for i, r in enumerate(rnd.random(size=(n, 2)))]
+        train = spark.createDataFrame(values, "row_id bigint, a double, b double")
+        cells = PivotCells(train, ["a", "b"], n, "row_id", None)
+        queries = cells.rows.where("_id < 100").selectExpr("_id", "_f", "5 / sqrt(%d) AS _reach" % n)
+        probes = cells.nearest_cells(queries, 5).unionByName(cells.cells_in_reach(queries, 5))
+        share.append(sum(int(cells.sizes[r["_cell"]]) for r in probes.collect()) / (100 * n))
+    assert share[1] < share[0] / 2
+
+
 def test_k_sweep_equals_separate_searches(spark):
     rnd = np.random.default_rng(5)
     C = rnd.normal(size=(300, 2))
@@ -73,7 +86,7 @@ def test_approx_join_returns_true_distances(spark):
     train = spark.createDataFrame([(i, *map(float, r)) for i, r in enumerate(C)], "row_id bigint, a double, b double, c double, d double")
     queries = spark.createDataFrame([(10_000 + i, *map(float, r)) for i, r in enumerate(Q)], "row_id bigint, a double, b double, c double, d double")
     exact = _brute(Q, np.arange(200) + 10_000, C, np.arange(2000), 5)
-    got = approx_knn_join(queries, train, ["a", "b", "c", "d"], 5, n_lists=20, n_probe=4).collect()
+    got = approx_knn_join(queries, train, ["a", "b", "c", "d"], 5).collect()
     per = {}
     for r in got:
         per.setdefault(r["query_id"], []).append(r)
