@@ -18,6 +18,7 @@ broadcast when adaptive execution measures it small and sort-merged otherwise.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Window
@@ -165,12 +166,19 @@ class IngestResult:
     report: DataFrame
 
 
-def flow_ingest(records: DataFrame, block_size: int = DEFAULT_BLOCK_SIZE) -> IngestResult:
-    """Clean, label and number landed capture lines (see the module docstring)."""
+def flow_ingest(
+    records: DataFrame, block_size: int = DEFAULT_BLOCK_SIZE, keep: Callable[[DataFrame], DataFrame] = lambda df: df,
+) -> IngestResult:
+    """Clean, label and number landed capture lines (see the module docstring).
+
+    `keep` may store the distinct lines with their parsed addresses, from which
+    all outputs are derived, and return them read back; otherwise each output
+    parses the lines again.
+    """
     base = records.select("capture_path", "line_no", *FIELDS)
     rooted = base.where(is_rooted_export(F.col("capture_path")))
     lines = distinct_lines(rooted, block_size)
-    lines = encode_flow_addresses(lines).withColumn("_field_reason", field_reason())
+    lines = keep(encode_flow_addresses(lines).withColumn("_field_reason", field_reason()))
 
     # Per block: count of lines without a field problem, the lowest line and
     # whether that lowest line is free of field problems.
