@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..operators import contacts
 from ..operators.ingest import clean_fields, encode_flow_addresses, field_reason
 from ..operators.knn import knn_join
 from ..operators.metrics import binary_counts, with_overall, with_rates
@@ -204,3 +205,13 @@ def knn_classify_live_flows(spark: SparkSession, root: str, k: int = 5) -> DataF
         F.when(F.col("_ones") * 2 > F.col("_n"), 1).otherwise(0).cast("int").alias("prediction"),
         (F.col("_ones") / F.col("_n")).alias("p_malware"),
     )
+
+
+def watchlist_hits(spark: SparkSession, root: str) -> DataFrame:
+    """Live flows to servers that only malware contacted in the captures, with the applications that did."""
+    return contacts.watchlist_hits(clean_flows(spark, root), load_table(spark, root, "live_flows"))
+
+
+def beacon_report(spark: SparkSession, root: str) -> DataFrame:
+    """How regularly each client contacts each server; malware often calls home at fixed intervals."""
+    return contacts.contact_rhythm(load_table(spark, root, "live_flows"))
