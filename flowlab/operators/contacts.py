@@ -6,6 +6,20 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.address import with_address_encoding
+from ..session import shared_dir
+
+
+def with_address_hex(df: DataFrame, **columns: str) -> DataFrame:
+    """Add a column `name` with the hex value of address column `columns[name]`.
+
+    The rows are checkpointed: a filter or join on the new column would
+    otherwise be pushed into the parser, which would then run many times a row.
+    """
+    shared_dir(df.sparkSession)
+    kept = [*df.columns, *columns]
+    for name, address in columns.items():
+        df = with_address_encoding(df, address, "_enc").withColumnRenamed("_encHex", name).drop("_encVersion", "_encNum")
+    return df.select(*kept).checkpoint()
 
 
 def malware_servers(flows: DataFrame) -> DataFrame:
@@ -14,7 +28,7 @@ def malware_servers(flows: DataFrame) -> DataFrame:
     Flows are counted per address text first, so that each text is parsed once.
     """
     texts = flows.groupBy("AddressB", "App", "Malware").agg(F.count("*").alias("n"))
-    servers = with_address_encoding(texts, "AddressB", "enc").groupBy(F.col("encHex").alias("server_hex")).agg(
+    servers = with_address_hex(texts, server_hex="AddressB").groupBy("server_hex").agg(
         F.sum("n").alias("n_capture_flows"), F.min("Malware").alias("_least"),
         F.array_sort(F.collect_set("App")).alias("apps"),
     )
@@ -24,8 +38,7 @@ def malware_servers(flows: DataFrame) -> DataFrame:
 def watchlist_hits(flows: DataFrame, live: DataFrame) -> DataFrame:
     """Live flows whose server is one of `malware_servers`, one row per flow_id."""
     one = live.select("flow_id", "sensor", "observed_at", "AddressA", "AddressB").dropDuplicates(["flow_id"])
-    one = with_address_encoding(one, "AddressB", "enc").withColumnRenamed("encHex", "server_hex")
-    return one.join(malware_servers(flows), "server_hex").select(
+    return with_address_hex(one, server_hex="AddressB").join(malware_servers(flows), "server_hex").select(
         "flow_id", "sensor", "observed_at", "AddressA", "AddressB", "n_capture_flows", "apps"
     )
 
@@ -39,10 +52,9 @@ def contact_rhythm(live: DataFrame, least_flows: int = 3) -> DataFrame:
     pair is never sorted in one task.  The sums are whole microseconds and exact.
     """
     one = live.select("flow_id", "observed_at", "AddressA", "AddressB").dropDuplicates(["flow_id"])
-    one = with_address_encoding(with_address_encoding(one, "AddressA", "a"), "AddressB", "b")
     pair = ["client_hex", "server_hex"]
-    at = one.where(F.col("aHex").isNotNull() & F.col("bHex").isNotNull()).select(
-        F.col("aHex").alias("client_hex"), F.col("bHex").alias("server_hex"), "observed_at",
+    at = with_address_hex(one, client_hex="AddressA", server_hex="AddressB").dropna(subset=pair).select(
+        *pair, "observed_at",
         F.unix_micros("observed_at").alias("_at"), F.date_trunc("minute", "observed_at").alias("_minute"),
     )
 
