@@ -20,7 +20,7 @@ from ..operators.metrics import accuracy as accuracy_table
 from ..operators.scale import apply_minmax, fit_minmax
 from ..operators.tree import TreeModel, fit_trees, predict_leaves, with_class_labels
 from ..schema import FIELDS, LIVE_FEATURES
-from ..session import path_exists
+from ..session import path_exists, shared_dir
 from ..sources.tables import load_table
 from .flows import clean_flows
 
@@ -39,7 +39,13 @@ def screen_live_flows(live: DataFrame) -> DataFrame:
 
 
 def clean_live_flows(live: DataFrame) -> DataFrame:
-    return screen_live_flows(live).where(F.col("reason").isNull()).drop("reason")
+    """The flows that pass the screening.
+
+    They are checkpointed first: the filter would otherwise be pushed into the
+    address parser, which would then run many times a row.
+    """
+    shared_dir(live.sparkSession)
+    return screen_live_flows(live).checkpoint().where(F.col("reason").isNull()).drop("reason")
 
 
 def merge_verdicts(verdicts: DataFrame) -> DataFrame:
