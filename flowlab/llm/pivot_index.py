@@ -13,7 +13,7 @@ from .tables import map_chunks, read_table, stored
 
 # A vector is described by its nearest pivots, so many of them.
 NEAREST = 12
-# Pivots that two vectors must share to be compared.
+# Pivots that two vectors must share to be compared, or all where there are fewer.
 SHARED = 3
 # More vectors get more pivots, between these numbers, which keeps the inverted lists short.
 FEWEST_PIVOTS, MOST_PIVOTS = 128, 8192
@@ -21,20 +21,39 @@ FEWEST_PIVOTS, MOST_PIVOTS = 128, 8192
 BLOCK = 2_000
 
 
-def choose_pivots(vectors: DataFrame, count: int) -> np.ndarray:
-    """Up to `count` unit vectors that stand apart, from a sample of at most eight times as many rows."""
+def choose_pivots(vectors: DataFrame, count: int) -> tuple[np.ndarray, np.ndarray]:
+    """A centre, and up to `count` unit vectors that stand apart as seen from it.
+
+    They come from a sample of at most eight times as many rows, and from random
+    directions where the sample has too few.  Random directions order near vectors
+    alike however densely the table lies.  The centre is the sample's mean, moved to
+    at most half a unit from zero: that spreads vectors that all point one way, and
+    still no unit vector is so near to it that similar ones look different.
+    """
     sample = vectors.orderBy(F.xxhash64("id"), "id").limit(8 * count).select("vector").toPandas()["vector"]
-    size = max(map(len, sample), default=0)
-    chosen = np.zeros((0, size))
-    for vector in sample:
-        one = np.zeros(size)
-        one[:len(vector)] = vector
-        one /= np.linalg.norm(one)
-        if not len(chosen) or (chosen @ one).max() < 0.7:
-            chosen = np.vstack([chosen, one])
-            if len(chosen) == count:
+    units = _units(sample, max(map(len, sample), default=0))
+    centre = units.sum(axis=0) / max(1, len(units))
+    centre *= min(1.0, 0.5 / max(np.linalg.norm(centre), 1e-9))
+    chosen, filled = np.zeros((count, units.shape[1])), 0
+    random = np.random.default_rng(0).normal(size=(8 * count if len(units) else 0, units.shape[1]))
+    for candidates in (units - centre, random):
+        for one in candidates:
+            if filled == count:
                 break
-    return chosen
+            one = one / np.linalg.norm(one)
+            if not filled or (chosen[:filled] @ one).max() < 0.7:
+                chosen[filled] = one
+                filled += 1
+    return centre, chosen[:filled]
+
+
+def _units(vectors, size: int) -> np.ndarray:
+    """The vectors at length 1, filled up with zeros or cut to `size` components."""
+    matrix = np.zeros((len(vectors), size))
+    for row, vector in zip(matrix, vectors):
+        row[:len(vector)] = vector[:size]
+    norms = np.linalg.norm(matrix, axis=1, keepdims=True)
+    return matrix / np.where(norms > 0, norms, 1)
 
 
 class _Describe:
@@ -44,11 +63,9 @@ class _Describe:
         self.pivots = pivots
 
     def __call__(self, rows: dict[str, list]) -> dict[str, list]:
-        pivots = self.pivots.value
-        matrix = np.zeros((len(rows["vector"]), pivots.shape[1]))
-        for row, vector in zip(matrix, rows["vector"]):
-            row[:len(vector)] = vector[:len(row)]
-        nearest = np.argsort(-(matrix @ pivots.T), axis=1, kind="stable")[:, :NEAREST]
+        centre, pivots = self.pivots.value
+        seen = _units(rows["vector"], len(centre)) - centre
+        nearest = np.argsort(-(seen @ pivots.T), axis=1, kind="stable")[:, :NEAREST]
         return rows | {"pivots": nearest.tolist()}
 
 
@@ -125,7 +142,7 @@ def _verified(table: pa.Table, similarity: float) -> pa.Table:
         i, j = a[start:start + 100_000], b[start:start + 100_000]
         both = (listed[i][:, :, None] == listed[j][:, None, :]).any(axis=2)
         first = np.where(both, listed[i], np.iinfo(np.int32).max).min(axis=1)
-        mine = (both.sum(axis=1) >= SHARED) & (first == pivot)
+        mine = (both.sum(axis=1) >= min(SHARED, listed.shape[1])) & (first == pivot)
         i, j = i[mine], j[mine]
         np.add.at(links, i, copies[j])
         np.add.at(links, j, copies[i])

@@ -80,6 +80,20 @@ def test_vector_links_against_all_pairs(spark):
     assert near_duplicate_vectors(table.limit(0)).count() == 0
 
 
+def test_vector_links_where_all_vectors_point_one_way(spark):
+    rng = np.random.default_rng(7)
+    shared = np.full(24, 1.0)
+    centres = shared + rng.normal(size=(100, 24)) * 0.4
+    cone = [centres[i % 100] + rng.normal(size=24) * 0.05 for i in range(400)]
+    copies = [shared + rng.normal(size=24) * 0.08 for _ in range(300)]
+    for vectors in (cone, copies, copies[:2], [np.array([1.0]), np.array([2.0])]):
+        table = spark.createDataFrame([(i, v.tolist(), 0) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>, label int")
+        unit = np.array(vectors) / np.linalg.norm(vectors, axis=1, keepdims=True)
+        links = (unit @ unit.T >= 0.98).sum() - len(vectors)
+        found = near_duplicate_vectors(table).agg(F.sum("n_links")).first()[0]
+        assert links > 0 and 0.99 * links <= found <= links
+
+
 def test_components_of_a_long_chain_and_a_star(spark):
     links = [(i, i + 1) for i in range(100, 160)] + [(500, i) for i in range(501, 560)] + [(7, 7), (None, 3)]
     found = connected_components(spark.createDataFrame(links, "a long, b long"), "a", "b")
