@@ -44,8 +44,6 @@ TEMPLATES = [
 
 _CUE = re.compile(r"licen[cs]e|copyright|©|all rights reserved|permission|redistribut|public domain|creative commons", re.I)
 _WORD = re.compile(r"[^\W_]+(?:[.-][^\W_]+)*")
-# Templates that are compared word by word: those with the largest size reductions.
-COMPARED = 4
 
 
 @lru_cache(maxsize=1)
@@ -95,25 +93,19 @@ def differences(wording: str, block: str) -> tuple[int, str]:
 def scan_block(block: str) -> list[dict]:
     """The licenses whose wording a block has word for word, each with its size reduction in percent.
 
-    The block is compressed once alone and once with each wording as a raw dictionary;
-    the wordings that save most are then compared word by word.  A wording that is
-    part of a longer one found at the same place isn't reported.
+    The block is compressed once alone and once with each wording as a raw dictionary,
+    which ranks the wordings; all of them are compared word by word.  A wording that
+    is part of a longer one found at the same place isn't reported.
     """
     raw = block.encode("utf-8", "surrogatepass")
     alone = len(_plain().compress(raw))
     ranked = sorted(((alone - len(c.compress(raw)), -i) for i, c in enumerate(_compressors())), reverse=True)
     out: dict[str, dict] = {}
-    wanted = COMPARED
     for saved, index in ranked:
-        if saved <= 0 or not wanted:
-            break
         license_id, wording = TEMPLATES[-index]
         changed, notice = differences(wording, block)
-        if changed == 0:
-            if len(notice) > len(out.get(license_id, {}).get("notice", "")):
-                out[license_id] = {"license": license_id, "saved_percent": 100.0 * saved / alone, "notice": notice}
-        else:
-            wanted -= 1
+        if changed == 0 and len(notice) > len(out.get(license_id, {}).get("notice", "")):
+            out[license_id] = {"license": license_id, "saved_percent": 100.0 * saved / alone, "notice": notice}
     return [r for r in out.values() if not any(r is not o and r["notice"] in o["notice"] for o in out.values())]
 
 

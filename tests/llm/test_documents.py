@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from flowlab.llm import shingle_join
 from flowlab.llm.decontamination import benchmark_passages, remove_passages, words_of
-from flowlab.llm.licenses import license_notices
+from flowlab.llm.licenses import TEMPLATES, license_notices
 from flowlab.llm.packing import best_boundaries, pack_documents
 from flowlab.llm.prefix_tree import linked_labels
 from flowlab.llm.quality import fit_quality, score_quality
@@ -194,3 +194,10 @@ def test_license_notices(spark):
     found = {(r["doc_id"], r["license"]) for r in license_notices(docs).collect()}
     assert found == {(1, "Apache-2.0"), (2, "CC-BY-NC-4.0"), (7, "MIT")}
     assert license_notices(docs.limit(0)).count() == 0
+
+
+def test_every_notice_of_a_long_line_is_found(spark):
+    # Made-up text: the long wordings, each with a word changed, beside a short notice.
+    near = " ".join(wording.replace(" the ", " any ").replace(" and ", " or ") for _, wording in TEMPLATES if len(wording) > 100)
+    docs = spark.createDataFrame([(1, f"{near} All rights reserved. {near}")], DOCS)
+    assert [r["license"] for r in license_notices(docs).collect()] == ["LicenseRef-proprietary"]
