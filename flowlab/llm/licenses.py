@@ -1,9 +1,8 @@
-"""License notices in documents, recognised by how well each known wording compresses them."""
+"""License notices in documents: known wordings word for word, and how well each compresses the lines it stands in."""
 
 from __future__ import annotations
 
 import re
-from difflib import SequenceMatcher
 from functools import lru_cache
 
 import zstandard
@@ -42,8 +41,9 @@ TEMPLATES = [
     ("LicenseRef-proprietary", "All rights reserved."),
 ]
 
-_CUE = re.compile(r"licen[cs]e|copyright|©|all rights reserved|permission|redistribut|public domain|creative commons", re.I)
-_WORD = re.compile(r"[^\W_]+(?:[.-][^\W_]+)*")
+# Every wording has one of these; a line may break inside them.
+_CUE = re.compile(r"licen[cs]e|copyright|©|all[\W_]+rights[\W_]+reserved|permission|redistribut|public[\W_]+domain|creative[\W_]+commons", re.I)
+_WORD = re.compile(r"[^\W_]+(?:\.(?=\d)[^\W_]+)*")
 
 
 @lru_cache(maxsize=1)
@@ -57,69 +57,59 @@ def _plain() -> zstandard.ZstdCompressor:
     return zstandard.ZstdCompressor(level=3)
 
 
-def candidate_blocks(text: str | None) -> list[str]:
-    """Runs of neighbouring lines with a word that license notices use."""
-    blocks: list[list[str]] = []
-    previous = None
-    if text and _CUE.search(text):
-        for number, line in enumerate(text.splitlines()):
-            if _CUE.search(line):
-                if previous is not None and number == previous + 1:
-                    blocks[-1].append(line)
-                else:
-                    blocks.append([line])
-                previous = number
-    return ["\n".join(b) for b in blocks]
+def _words(found: list[re.Match]) -> str:
+    return f" {' '.join(m[0].lower() for m in found)} "
 
 
-def differences(wording: str, block: str) -> tuple[int, str]:
-    """How many words must change to find `wording` in `block`, and the words of the block that it matches.
+_KNOWN = [_words(list(_WORD.finditer(wording))) for _, wording in TEMPLATES]
 
-    Case, punctuation and the words around the notice don't count.
-    """
-    known = [w.lower() for w in _WORD.findall(wording)]
-    found = list(_WORD.finditer(block))
-    words = [m[0].lower() for m in found]
-    runs = [r for r in SequenceMatcher(None, words, known, autojunk=False).get_matching_blocks() if r.size]
-    if not runs:
-        return len(known), ""
-    first, last = runs[0], runs[-1]
-    changed = first.b + len(known) - last.b - last.size
-    for a, b in zip(runs, runs[1:]):
-        changed += max(b.a - a.a - a.size, b.b - a.b - a.size)
-    return changed, block[found[first.a].start():found[last.a + last.size - 1].end()]
-
-
-def scan_block(block: str) -> list[dict]:
-    """The licenses whose wording a block has word for word, each with its size reduction in percent.
-
-    The block is compressed once alone and once with each wording as a raw dictionary,
-    which ranks the wordings; all of them are compared word by word.  A wording that
-    is part of a longer one found at the same place isn't reported.
+
+def notices_in(text: str | None) -> list[dict]:
+    """The notices that a text has word for word, in text order, each with its size reduction in percent.
+
+    Case, punctuation, line breaks and comment signs don't count.  A wording that is
+    part of a longer one found at the same place isn't reported.  For the size
+    reduction, the lines of the notice are compressed once alone and once with the
+    wording as a raw dictionary.
     """
-    raw = block.encode("utf-8", "surrogatepass")
-    alone = len(_plain().compress(raw))
-    ranked = sorted(((alone - len(c.compress(raw)), -i) for i, c in enumerate(_compressors())), reverse=True)
-    out: dict[str, dict] = {}
-    for saved, index in ranked:
-        license_id, wording = TEMPLATES[-index]
-        changed, notice = differences(wording, block)
-        if changed == 0 and len(notice) > len(out.get(license_id, {}).get("notice", "")):
-            out[license_id] = {"license": license_id, "saved_percent": 100.0 * saved / alone, "notice": notice}
-    return [r for r in out.values() if not any(r is not o and r["notice"] in o["notice"] for o in out.values())]
+    if not text or not _CUE.search(text):
+        return []
+    found = list(_WORD.finditer(text))
+    words = _words(found)
+    spans = []
+    for index, known in enumerate(_KNOWN):
+        first, before, at = 0, 0, words.find(known)
+        while at >= 0:
+            first += words.count(" ", before, at)
+            spans.append((found[first].start(), -found[first + known.count(" ") - 2].end(), index))
+            before, at = at, words.find(known, at + 1)
+
+    @lru_cache(maxsize=None)
+    def saved_percent(start: int, end: int, index: int) -> float:
+        lines = text[start:end].encode("utf-8", "surrogatepass")
+        alone = len(_plain().compress(lines))
+        return 100.0 * (alone - len(_compressors()[index].compress(lines))) / alone
+
+    out, covered = [], 0
+    for start, end, index in sorted(spans):
+        if -end > covered:
+            covered = -end
+            line_end = text.find("\n", covered)
+            saved = saved_percent(text.rfind("\n", 0, start) + 1, len(text) if line_end < 0 else line_end, index)
+            out.append({"license": TEMPLATES[index][0], "saved_percent": saved, "notice": text[start:covered]})
+    return out
 
 
 def _scan(rows: dict[str, list]) -> dict[str, list]:
-    found = [(doc_id, hit) for doc_id, text in zip(rows["id"], rows["text"]) for block in candidate_blocks(text)
-             for hit in scan_block(block)]
+    found = [(doc_id, hit) for doc_id, text in zip(rows["id"], rows["text"]) for hit in notices_in(text)]
     return {"id": [i for i, _ in found]} | {c: [h[c] for _, h in found] for c in ("license", "saved_percent", "notice")}
 
 
 def license_notices(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """One row for each license that a block of a document names: `id_col`, ``license``, ``saved_percent``, ``notice``.
+    """One row for each license notice of a document: `id_col`, ``license``, ``saved_percent``, ``notice``.
 
     Documents without a known notice, null and empty texts have no row.  A notice
-    that a document repeats in separate blocks is returned as often.
+    that a document repeats is returned as often.
     """
     rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
     return map_chunks(rows, _scan, "id long, license string, saved_percent double, notice string").withColumnRenamed("id", id_col)

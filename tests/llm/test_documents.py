@@ -2,6 +2,7 @@
 
 import random
 import re
+import textwrap
 
 import numpy as np
 import pytest
@@ -201,3 +202,10 @@ def test_every_notice_of_a_long_line_is_found(spark):
     near = " ".join(wording.replace(" the ", " any ").replace(" and ", " or ") for _, wording in TEMPLATES if len(wording) > 100)
     docs = spark.createDataFrame([(1, f"{near} All rights reserved. {near}")], DOCS)
     assert [r["license"] for r in license_notices(docs).collect()] == ["LicenseRef-proprietary"]
+
+
+@pytest.mark.parametrize("width, sign", [(72, ""), (60, " * "), (20, "# ")])
+def test_wrapped_notices_are_found(spark, width, sign):
+    wrapped = ["Code.\n\n" + textwrap.indent(textwrap.fill("Some words. " + wording, width), sign) + "\n\nMore." for _, wording in TEMPLATES]
+    found = license_notices(spark.createDataFrame(list(enumerate(wrapped)), DOCS)).collect()
+    assert sorted((r["doc_id"], r["license"]) for r in found) == [(i, license_id) for i, (license_id, _) in enumerate(TEMPLATES)]
