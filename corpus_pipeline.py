@@ -31,10 +31,17 @@ def keep_good(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Keep the document with the smallest id of every group of near-duplicates."""
-    groups = near_duplicates(docs)
-    kept = groups.where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi").select(*docs.columns)
+    """Keep the document with the smallest id of every group of near-duplicates.
+
+    Rows with the same id and text count as one document.  Documents without an id
+    are compared for equal texts only.
+    """
+    groups = near_duplicates(docs.where("doc_id is not null"))
+    kept = stored(groups.groupBy("doc_id").agg(F.count("*").alias("rows"), F.max(F.col("doc_id") == F.col("component_id")).alias("first"))
+                  .where("first").select("doc_id", "rows"), "kept-ids")
+    once = docs.join(kept.where("rows = 1"), "doc_id", "left_semi").select(*docs.columns)
+    again = docs.join(kept.where("rows > 1"), "doc_id", "left_semi").select(*docs.columns)
+    return once.unionByName(again.unionByName(docs.where("doc_id is null")).dropDuplicates(["doc_id", "text"]))
 
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

@@ -72,17 +72,19 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
        each pair of different groups which may be linked is compared.
 
     Blocks are split at a fixed size, so a group of any size is spread over tasks.
-    Null or empty texts have no n-grams and link with nothing; repeated ids are
-    returned as they come.  Other columns are ignored.
+    Null or empty texts have no n-grams and link with nothing, nor do documents
+    without an id, whose component is null; repeated ids are returned as they come.
+    Other columns are ignored.
     """
     spark = docs.sparkSession
     docs = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
     scan = stored(map_chunks(docs, _SetScan(size), "id long, n long, set_key long, gram long, seen int"), "ngram-sets")
-    classes = scan.where("id is not null").select("id", "n", "set_key")
+    classes = scan.where("gram is null").select("id", "n", "set_key")
+    linkable = F.col("id").isNotNull() & (F.col("n") > 0)
     frequent = np.sort(np.array(
         scan.where("gram is not null").groupBy("gram").agg(F.sum("seen").alias("seen"))
         .orderBy(F.desc("seen"), "gram").limit(FREQUENT_TABLE).select("gram").toPandas()["gram"], dtype=np.uint64))
-    sets = classes.where("n > 0").groupBy("set_key").agg(F.min("id").alias("id"), F.first("n").alias("n"))
+    sets = classes.where(linkable).groupBy("set_key").agg(F.min("id").alias("id"), F.first("n").alias("n"))
 
     shared = _shared_ngrams(docs, size, percent, frequent, classes.count())
     members = stored(shared.groupBy("set_key").count().join(sets, "set_key").where(F.col("count") >= _needed(percent))
@@ -100,12 +102,12 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     later = _linked(bodies, _remaining(shared, groups, bodies, percent), percent)
     groups = connected_components(first.unionByName(later), "set_key", "label")
 
-    component = (classes.where("n > 0")
+    component = (classes.where(linkable)
                  .join(groups.withColumnRenamed("id", "set_key"), "set_key", "left")
                  .withColumn("component", F.coalesce("component", "set_key")))
     smallest = component.groupBy("component").agg(F.min("id").alias("component_id"))
     return (component.join(smallest, "component").select("id", "n", "component_id")
-            .unionByName(classes.where("n = 0").select("id", "n", F.col("id").alias("component_id")))
+            .unionByName(classes.where(~linkable).select("id", "n", F.col("id").alias("component_id")))
             .withColumnsRenamed({"id": id_col, "n": "n_shingles"}))
 
 

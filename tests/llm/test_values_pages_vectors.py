@@ -9,6 +9,7 @@ from flowlab.llm.components import connected_components
 from flowlab.llm.main_text import extract_main_text
 from flowlab.llm.pivot_index import near_duplicate_vectors
 from flowlab.llm.pseudonyms import permuted, pseudonymize
+from flowlab.llm.shingle_join import near_duplicates
 
 DOCS = "doc_id long, text string"
 
@@ -118,3 +119,15 @@ def test_pipeline_applies_every_stage(spark, tmp_path):
     assert set(out) == {*range(40), 52}
     assert passage not in out[52]["text"] and "212-555-1234" not in out[52]["text"]
     assert out[52]["n_chars"] == len(out[52]["text"]) and out[0]["text"] == prose(2)
+
+
+def test_documents_without_an_id_and_rows_loaded_twice(spark):
+    import corpus_pipeline
+
+    text = " ".join(f"word{i}" for i in range(40))
+    rows = [(1, text), (1, text), (2, text + " more"), (3, "other words"), (None, "no id"), (None, "no id"), (None, None), (4, None), (5, "")]
+    docs = spark.createDataFrame(rows, DOCS)
+    found = near_duplicates(docs).collect()
+    assert len(found) == len(rows) and sum(r["doc_id"] is None and r["component_id"] is None for r in found) == 3
+    kept = [tuple(r) for r in corpus_pipeline.keep_one_of_each(spark, docs, "").collect()]
+    assert sorted(kept, key=str) == sorted([(1, text), (3, "other words"), (None, "no id"), (None, None), (4, None), (5, "")], key=str)
