@@ -19,10 +19,19 @@ from .tables import read_table
 ROUNDS = 8
 
 _NO_DIGIT_BEFORE, _NO_DIGIT_AFTER = r"(?<![\p{L}\p{N}])", r"(?![\p{L}\p{N}])"
+# '+' and 8 to 15 digits in any grouping.  After the first 8, an address or a date that follows isn't taken in.
+_GAP = r"[ .()/\u00A0\u2009\u202F\u2010-\u2013-]{1,3}"
+_OTHER_VALUE = (r"(?:[0-9]{1,3}(?:\.[0-9]{1,3}){3}(?![0-9]|\.[0-9])|[0-9]{4}-[0-9]{2}-[0-9]{2}(?![0-9])"
+                r"|[0-9]{2}[/.][0-9]{2}[/.][0-9]{4}(?![0-9]))")
+_INTERNATIONAL = (rf"(?<![\p{{L}}\p{{N}}+])\+(?:\([1-9]|[1-9])(?:(?:{_GAP})?[0-9]){{7}}(?:(?:{_GAP}(?!{_OTHER_VALUE}))?[0-9]){{0,7}}"
+                  r"(?![\p{L}\p{N}]|\.[0-9])")
+# Country codes of two digits; 1 and 7 have one, all others three.
+_TWO_DIGIT_CODES = "^(?:2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58])"
 # What a value of each kind looks like; `_valid` and `_pseudonym` then judge and replace it.
 PATTERNS = {
     "email": r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]++@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+",
-    "phone": r"(?:(?<![\p{L}\p{N}+])\+[0-9]{1,3}[ .-]?|(?<![\p{L}\p{N}+]))(?:\([0-9]{3}\) ?|[0-9]{3}[ .-])[0-9]{3}[ .-][0-9]{4}" + _NO_DIGIT_AFTER,
+    "phone": r"(?:(?<![\p{L}\p{N}+])\+[0-9]{1,3}[ .-]?|(?<![\p{L}\p{N}+]))(?:\([0-9]{3}\) ?|[0-9]{3}[ .-])[0-9]{3}[ .-][0-9]{4}" + _NO_DIGIT_AFTER
+             + "|" + _INTERNATIONAL,
     "ssn": _NO_DIGIT_BEFORE + r"[0-9]{3}-[0-9]{2}-[0-9]{4}" + _NO_DIGIT_AFTER,
     "ip": r"(?<![\p{L}\p{N}.])[0-9]{1,3}(?:\.[0-9]{1,3}){3}(?![\p{L}\p{N}]|\.[0-9])",
     "date": _NO_DIGIT_BEFORE + r"(?:[0-9]{4}-[0-9]{2}-[0-9]{2}|[0-9]{2}([/.])[0-9]{2}\1[0-9]{4})" + _NO_DIGIT_AFTER,
@@ -100,9 +109,10 @@ def _card(value: Column, key: str) -> Column:
 
 
 def _phone(value: Column, key: str) -> Column:
+    """The country code stays; the digits after it are permuted among numbers of their length."""
     digits = _digits(value)
-    country = F.substr(digits, F.lit(1), F.length(digits) - 10)
-    new = F.concat(country, _permuted_digits(F.substr(digits, F.length(digits) - 9, F.lit(10)), "phone", key))
+    code = (F.when(~value.startswith("+"), 0).when(digits.rlike("^[17]"), 1).when(digits.rlike(_TWO_DIGIT_CODES), 2).otherwise(3))
+    new = F.concat(F.substr(digits, F.lit(1), code), _permuted_digits(F.substr(digits, code + 1, F.length(digits) - code), "phone", key))
     return _bound(new, lambda n: _with_digits(value, n))
 
 
@@ -167,6 +177,8 @@ def pseudonymize(docs: DataFrame, key: str, text_col: str = "text", count_col: s
     same name; None: no such column).  A null text stays null with a count of 0, and
     texts without personal data stay as they are.  Numbers that fail the checks of
     their format (Luhn sum, byte range, calendar) are taken for ordinary numbers.
+    Phone numbers are known by '+' and a country code, or by groups of 3, 3 and 4
+    digits; other national forms stay.
     """
     text = F.col(text_col)
     values, new = F.col("personal values"), F.col("personal pseudonyms")

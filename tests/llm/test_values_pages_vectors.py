@@ -46,6 +46,24 @@ def test_pseudonyms_keep_formats_and_links(spark):
     assert pseudonymize(docs, "other key").where("doc_id = 0").first()["text"] != rows[0]["text"]
 
 
+def test_international_phone_numbers(spark):
+    # Invented phone numbers.
+    values = ["+12125551234", "+44 20 7946 0958", "+49 30 901820", "+33 1 42 68 53 00", "+33 1.42.68.53.00", "+44 (0)20 7946 0958", "+358 9 1234567",
+              "+1 (017) 555-7713"]
+    after = " 190.137.223.204"
+    ordinary = "1+12345678 +1234567 +1234567890123456 a+b"
+    docs = spark.createDataFrame([*enumerate(v + end for v in values for end in (".", after)), (90, ordinary), (91, "+1 212 555 1234")], DOCS)
+    rows = {r["doc_id"]: r for r in pseudonymize(docs, "key").collect()}
+    for i, value in enumerate(values):
+        code = re.match(r"\+(1|44|49|33|358)", value)[0]
+        new = rows[2 * i]["text"][:-1]
+        assert new != value and new.startswith(code) and re.sub(r"\d", "0", new) == re.sub(r"\d", "0", value)
+        assert rows[2 * i + 1]["text"].startswith(new + " ") and after not in rows[2 * i + 1]["text"]
+        assert (rows[2 * i]["n_pseudonyms"], rows[2 * i + 1]["n_pseudonyms"]) == (1, 2)
+    assert rows[90]["text"] == ordinary
+    assert re.sub(r"\D", "", rows[91]["text"]) == re.sub(r"\D", "", rows[0]["text"])
+
+
 def test_main_text_of_pages(spark):
     page = """<html><head><title>T</title><style>p{}</style></head><body><header>Site</header><nav><ul><li><a href=/>Home</a></ul></nav>
       <script>var t="</p>";</script><div class="cookie-notice">We use cookies, as all do.</div>
