@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import html
+import os
 import re
 from collections import defaultdict
 from dataclasses import dataclass, field
@@ -33,6 +34,10 @@ _AROUND_NAMES = {"ad", "ads", "advert", "advertisement", "advertising", "banner"
                  "comments", "consent", "cookie", "cookies", "disqus", "footer", "masthead", "menu", "modal", "nav", "navbar",
                  "navigation", "newsletter", "notice", "popup", "promo", "related", "replies", "search", "share", "sharing",
                  "sidebar", "social", "sponsor", "sponsored", "subscribe", "toolbar", "widget", "contentinfo", "complementary"}
+# Elements that are part of a text, not what holds an article.
+_PARTS = {"ul", "ol", "menu", "li", "dl", "dt", "dd", "blockquote", "table", "thead", "tbody", "tfoot", "tr", "th", "caption",
+          "figure", "figcaption", "pre", "p", "details", "summary", "header", "hgroup", "address", "h1", "h2", "h3", "h4", "h5", "h6"}
+_HEADING = re.compile("h[1-6]")
 
 
 @dataclass
@@ -125,9 +130,9 @@ def main_text(page: str | None) -> str:
     All text with the same tag path is weighed together: its length for each block,
     times its punctuation for each block, less the text inside links.  A path's
     ratio is smoothed with the paths beside it in page order.  The paths above the
-    threshold name the content, and the smallest element that holds most of their
-    text is the article; what surrounds an article by its element or name is no part
-    of it.
+    threshold name the content.  The article is the `article` or `main` element that
+    holds most of their text, or else the smallest element that holds all of it and
+    its headings; what surrounds an article by its element or name is no part of it.
     """
     blocks = [b for b in blocks_of(page or "") if not b.around]
     if not blocks:
@@ -148,19 +153,28 @@ def main_text(page: str | None) -> str:
     weight = {p: size[p] - linked[p] for p, s in zip(paths, smooth) if s >= threshold and size[p] > linked[p]}
     if not weight:
         return ""
-    total, article = sum(weight.values()), ()
-    while True:
-        inside: dict[tuple, float] = defaultdict(float)
-        for path, own in weight.items():
-            if path[:len(article)] == article and len(path) > len(article) + 1:
-                inside[path[:len(article) + 1]] += own
-        best = max(inside, key=inside.get, default=None)
-        if best is None or inside[best] < 0.8 * total:
-            break
-        article = best
+    article = _article(weight, blocks)
     return "\n".join(b.text for b in blocks if b.path[:len(article)] == article and (b.path in weight or 2 * linked[b.path] < size[b.path]))
 
 
+def _article(weight: dict[tuple, float], blocks: list[Block]) -> tuple[str, ...]:
+    """The path of the element that holds the article, from the text of the content's paths."""
+    held: dict[tuple, float] = defaultdict(float)
+    for path, own in weight.items():
+        outermost = next((i for i, name in enumerate(path) if name in ("article", "main")), None)
+        if outermost is not None:
+            held[path[:outermost + 1]] += own
+    best = max(held, key=held.get, default=None)
+    if best is not None and held[best] >= 0.8 * sum(weight.values()):
+        return best
+    last = max(i for i, b in enumerate(blocks) if b.path in weight)
+    headings = [b.path for b in blocks[:last] if b.path and _HEADING.fullmatch(b.path[-1]) and 2 * b.linked < len(b.text)]
+    article = os.path.commonprefix([path[:-1] for path in [*weight, *headings]])
+    while article and article[-1] in _PARTS:
+        article = article[:-1]
+    return article
+
+
 def extract_main_text(pages: DataFrame, html_col: str = "html", text_col: str = "text") -> DataFrame:
     """`pages` with the main text of each whole page in `text_col` instead of its HTML."""
     kept = pages.select(*(c for c in pages.columns if c not in (html_col, text_col)), F.col(html_col).alias("page source"))

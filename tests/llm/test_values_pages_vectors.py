@@ -6,7 +6,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from flowlab.llm.components import connected_components
-from flowlab.llm.main_text import extract_main_text
+from flowlab.llm.main_text import extract_main_text, main_text
 from flowlab.llm.pivot_index import near_duplicate_vectors
 from flowlab.llm.pseudonyms import permuted, pseudonymize
 from flowlab.llm.shingle_join import near_duplicates
@@ -79,6 +79,14 @@ def test_main_text_of_pages(spark):
     assert len(texts[6]) == 6 * 50_000 - 1
 
 
+def test_main_text_keeps_title_and_lead():
+    long = "A long sentence, with commas, and a stop. " * 20
+    for body in (f"<div><p>{long}</p><p>{long}</p></div>", f"<ul><li>{long}<li>{long}</ul>", f"<blockquote><p>{long}</p></blockquote>"):
+        for holder in ("article", "main", "div"):
+            text = main_text(f"<body><nav>Menu</nav><{holder}><h1>Title</h1><p>Lead.</p>{body}</{holder}><footer>End</footer></body>")
+            assert text.startswith("Title\nLead.\nA long") and text.endswith("stop.")
+
+
 def test_vector_links_against_all_pairs(spark):
     rng = np.random.default_rng(6)
     centres = rng.normal(size=(150, 24))
