@@ -28,12 +28,19 @@ _INLINE = {"a", "abbr", "acronym", "b", "bdi", "bdo", "big", "br", "cite", "code
 # An opening tag of these ends an open element named beside it.
 _CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}}
 _KEEPS = {"li": {"ul", "ol", "menu"}, "dt": {"dl"}, "dd": {"dl"}, "tr": {"table"}, "td": {"table", "tr"}, "th": {"table", "tr"}}
-# Elements and names that mark what surrounds an article.
-_AROUND = {"nav", "footer", "aside", "form", "menu", "dialog", "button", "select", "head"}
-_AROUND_NAMES = {"ad", "ads", "advert", "advertisement", "advertising", "banner", "breadcrumb", "breadcrumbs", "comment",
-                 "comments", "consent", "cookie", "cookies", "disqus", "footer", "masthead", "menu", "modal", "nav", "navbar",
-                 "navigation", "newsletter", "notice", "popup", "promo", "related", "replies", "search", "share", "sharing",
-                 "sidebar", "social", "sponsor", "sponsored", "subscribe", "toolbar", "widget", "contentinfo", "complementary"}
+# Elements that surround an article.
+_AROUND = {"nav", "footer", "aside", "menu", "dialog", "button", "select", "head"}
+# Names of what surrounds an article.  The first ones can be longer than it.
+_FOREIGN_NAMES = {"ad", "ads", "advert", "advertisement", "advertising", "comment", "comments", "consent", "cookie", "cookies",
+                  "disqus", "newsletter", "popup", "promo", "replies", "sponsor", "sponsored", "subscribe"}
+_AROUND_NAMES = _FOREIGN_NAMES | {
+    "banner", "breadcrumb", "breadcrumbs", "footer", "masthead", "menu", "modal", "nav", "navbar", "navigation", "notice", "related",
+    "search", "share", "sharing", "sidebar", "social", "toolbar", "widget", "contentinfo", "complementary"}
+# Words that stand beside those in a name such as 'site-footer'; with other words, as in 'no-sidebar', a name says nothing.
+_BESIDE_NAMES = {"area", "article", "articles", "bar", "block", "body", "bottom", "box", "button", "buttons", "container", "content",
+                 "form", "global", "google", "header", "icons", "inner", "item", "items", "left", "links", "list", "main", "media",
+                 "page", "post", "posts", "primary", "right", "secondary", "section", "signup", "site", "slot", "text", "thread",
+                 "top", "unit", "widgets", "wp", "wrap", "wrapper"}
 # Elements that are part of a text, not what holds an article.
 _PARTS = {"ul", "ol", "menu", "li", "dl", "dt", "dd", "blockquote", "table", "thead", "tbody", "tfoot", "tr", "th", "caption",
           "figure", "figcaption", "pre", "p", "details", "summary", "header", "hgroup", "address", "h1", "h2", "h3", "h4", "h5", "h6"}
@@ -45,7 +52,8 @@ class Block:
     """A run of text between block elements; `path` names the elements around it, from the root."""
 
     path: tuple[str, ...]
-    around: bool
+    marks: tuple[int, ...]
+    around: bool = False
     pieces: list[str] = field(default_factory=list)
     linked: int = 0
 
@@ -56,7 +64,8 @@ class Block:
 
 def blocks_of(page: str) -> list[Block]:
     """The blocks of a page in page order; tolerates missing and misplaced end tags and a page that breaks off."""
-    stack: list[tuple[str, bool]] = []
+    stack: list[tuple[str, int]] = []
+    kinds = [""]  # of the elements that may surround the article, by their mark
     blocks: list[Block] = []
     open_block, at, links = False, 0, 0
 
@@ -69,7 +78,7 @@ def blocks_of(page: str) -> list[Block]:
             if not piece.strip():
                 return
             path = tuple(name for name, _ in stack if name not in _INLINE)
-            blocks.append(Block(path, any(around for _, around in stack)))
+            blocks.append(Block(path, tuple(mark for _, mark in stack if mark)))
             open_block = True
         blocks[-1].pieces.append(piece)
         blocks[-1].linked += len(piece) * (links > 0)
@@ -95,14 +104,37 @@ def blocks_of(page: str) -> list[Block]:
                     del stack[place:]
             elif name not in _EMPTY and not tag[3].endswith("/"):
                 _close_before(stack, name)
-                stack.append((name, _is_around(name, tag[3], stack)))
+                if name == "main":
+                    for _, mark in stack:
+                        kinds[mark] = kinds[mark] if kinds[mark] == "element" else ""
+                kind = _kind(name, tag[3], stack)
+                stack.append((name, len(kinds) if kind else 0))
+                kinds += [kind] * bool(kind)
             links = sum(n == "a" for n, _ in stack)
         tag = _TAG.search(page, at)
     text(len(page))
-    return [b for b in blocks if b.text]
+    blocks = [b for b in blocks if b.text]
+    _mark_surroundings(blocks, kinds)
+    return blocks
 
 
-def _close_before(stack: list[tuple[str, bool]], name: str) -> None:
+def _mark_surroundings(blocks: list[Block], kinds: list[str]) -> None:
+    """Set `around`; an element that holds most of the page's own text outside links is no surroundings, whatever its name."""
+    total, inside = 0, defaultdict(int)
+    for b in blocks:
+        if not any(kinds[m] in ("element", "foreign") for m in b.marks):
+            own = max(0, len(b.text) - b.linked)
+            total += own
+            for m in b.marks:
+                inside[m] += own
+    for m, own in inside.items():
+        if 2 * own > total:
+            kinds[m] = ""
+    for b in blocks:
+        b.around = any(kinds[m] for m in b.marks)
+
+
+def _close_before(stack: list[tuple[str, int]], name: str) -> None:
     """Close what the opening tag `name` ends: a paragraph, or the previous item of the same list or row."""
     if name in _INLINE:
         return
@@ -115,13 +147,20 @@ def _close_before(stack: list[tuple[str, bool]], name: str) -> None:
             break
 
 
-def _is_around(name: str, attributes: str, stack: list[tuple[str, bool]]) -> bool:
+def _kind(name: str, attributes: str, stack: list[tuple[str, int]]) -> str:
+    """How an element surrounds an article: by its "element", by a "foreign" or other "name", or not at all."""
     if name in _AROUND or name == "header" and not any(n in ("article", "main") for n, _ in stack):
-        return True
+        return "element"
     if name in ("html", "body", "article", "main") and not any(n == "article" for n, _ in stack):
-        return False
-    names = " ".join("".join(m) for m in _NAMES.findall(attributes)).lower()
-    return bool(names) and not _AROUND_NAMES.isdisjoint(re.split(r"[\s_-]+", names))
+        return ""
+    kind = "name" if name == "form" else ""
+    for own in " ".join("".join(m) for m in _NAMES.findall(attributes)).lower().split():
+        words = {w for w in re.split("[_-]+", own) if w and not w[0].isdigit()}
+        if words & _AROUND_NAMES and words <= _AROUND_NAMES | _BESIDE_NAMES:
+            if words & _FOREIGN_NAMES:
+                return "foreign"
+            kind = "name"
+    return kind
 
 
 def main_text(page: str | None) -> str:

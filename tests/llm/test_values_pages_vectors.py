@@ -87,6 +87,14 @@ def test_main_text_keeps_title_and_lead():
             assert text.startswith("Title\nLead.\nA long") and text.endswith("stop.")
 
 
+def test_main_text_inside_wrappers_named_like_surroundings():
+    text = "A long sentence, with commas, and a stop. " * 5
+    around = f'<div class="widget">Short.</div><div class="comments-area"><p>{text * 3}</p></div><div class="site-footer">End.</div>'
+    for wrapper in ('div class="no-sidebar"', 'div id="page" class="has-sidebar"', 'div class="elementor-widget"', 'div class="right-sidebar"', "form"):
+        page = f"<body><{wrapper}><h1>Title</h1><p>{text}</p>{around}</{wrapper.split()[0]}></body>"
+        assert main_text(page) == "Title\n" + text.strip()
+
+
 def test_vector_links_against_all_pairs(spark):
     rng = np.random.default_rng(6)
     centres = rng.normal(size=(150, 24))
