@@ -27,8 +27,8 @@ from pyspark.sql import functions as F
 from ..session import ship_package
 from .tables import arrow_schema, read_table, stored
 
-# Different (source, term) pairs that a task counts before it passes them on (some 50 MB).
-COUNTED_AT_ONCE = 200_000
+# Different (source, term) pairs that a task counts before it passes them on (some 100 MB).
+COUNTED_AT_ONCE = 400_000
 # Shares are whole numbers of this part.
 PARTS = 1_000_000_000
 
