@@ -147,13 +147,42 @@ def three_way_split(
     return second.unionByName(tested)
 
 
+def with_holdouts(df: DataFrame, seeds=range(20), test_size: float = 0.2, out: str = "members") -> DataFrame:
+    """Add the column `out`: bit i is set if the row trains under the i-th seed, else it is tested.
+
+    Each seed gives the split of :func:`holdout_split`.  The rows are neither copied nor
+    moved: one row per seed, the last one that is tested, says where a split lies.
+    """
+    seeds = [int(s) for s in seeds]
+    if len(seeds) > 63:
+        raise ValueError(f"{len(seeds)} seeds don't fit into one column of bits")
+    n = df.count()
+    quota, p = n_test_rows(n, test_size), _prefix_len(n)
+    if n == 0 or quota == 0:
+        return df.withColumn(out, F.lit((1 << len(seeds)) - 1).cast("bigint"))
+    keys = df.select("row_id", F.posexplode(F.array(*[split_key(s, F.col("row_id")) for s in seeds])).alias("seed", "key"))
+    keys = keys.withColumn("bucket", F.substring("key", 1, p))
+    upto = F.sum("n").over(Window.partitionBy("seed").orderBy("bucket"))
+    crossed = keys.groupBy("seed", "bucket").agg(F.count("*").alias("n")).withColumn("upto", upto).where(
+        (F.col("upto") >= quota) & (F.col("upto") - F.col("n") < quota)).select("seed", "bucket", (quota - F.col("upto") + F.col("n")).alias("need"))
+    # One row per seed, and only the keys of one bucket per seed are ranked.
+    rank = F.row_number().over(Window.partitionBy("seed").orderBy("key", "row_id"))
+    last = keys.join(F.broadcast(crossed), ["seed", "bucket"]).withColumn("rank", rank).where("rank = need").collect()
+    bits = F.lit(0).cast("bigint")
+    for r in last:
+        key = split_key(seeds[r["seed"]], F.col("row_id"))
+        trained = (key > r["key"]) | ((key == r["key"]) & (F.col("row_id") > r["row_id"]))
+        bits = bits + F.when(trained, F.lit(1 << r["seed"])).otherwise(F.lit(0)).cast("bigint")
+    return df.withColumn(out, bits)
+
+
 def repeated_holdout(df: DataFrame, seeds=range(20), test_size: float = 0.2) -> DataFrame:
     """One independent holdout per seed; rows carry ``seed`` and ``split``."""
     seeds = [int(s) for s in seeds]
-    n = df.count()
-    exploded = df.withColumn("seed", F.explode(F.array(*[F.lit(s).cast("int") for s in seeds])))
-    quotas = {(s,): n_test_rows(n, test_size) for s in seeds}
-    return mark_lowest(exploded, ["seed"], quotas, "seed", n_hint=n)
+    splits = [F.struct(F.lit(s).cast("int").alias("seed"), F.when(F.getbit("_members", F.lit(i)) == 1, "train").otherwise("test").alias("split"))
+              for i, s in enumerate(seeds)]
+    marked = with_holdouts(df, seeds, test_size, "_members")
+    return marked.withColumn("_split", F.explode(F.array(*splits))).select(*df.columns, "_split.seed", "_split.split")
 
 
 def sample_rows(df: DataFrame, n: int = 60, seed: int = 0) -> DataFrame:

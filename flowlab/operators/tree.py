@@ -17,23 +17,18 @@ Rules (shared by both growth paths below):
   label), so depth limits and pruning only decide where a row's path stops.
 
 Growth follows the PLANET design: nodes with many rows are split level by
-level with DataFrame aggregations (class counts per node, feature and value,
-running sums in value order, then a ``max_by`` per node), and their rows are
-routed to the children with a join against the level's split table.  As soon
-as a node has at most ``local_rows`` rows, its whole subtree is grown inside
-one ``applyInPandas`` task by a NumPy learner that applies the same rules.
-Several trees (one per ``run``) grow together.  The finished model is a node
-table of model size, numbered in preorder.
+level from class counts per node, feature and value (running sums in value
+order, then a ``max_by`` per node).  The rows of a small node fit in one task,
+where a NumPy learner grows its whole subtree by the same rules.
+:mod:`~flowlab.operators.tree_table` puts the two together.
 """
 
 from __future__ import annotations
 
-import heapq
 import math
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -193,7 +188,6 @@ class TreeModel:
     left: np.ndarray  # -1 for leaves
     right: np.ndarray
     counts: np.ndarray  # nodes x classes
-    extra: dict = field(default_factory=dict)
 
     @property
     def n_nodes(self) -> int:
@@ -234,68 +228,8 @@ class TreeModel:
         return self.features[int(self.feature[0])], float(self.threshold[0])
 
 
-def _assemble(features, classes, n_classes, top: dict, locals_: dict, root_key) -> TreeModel:
-    """Stitch level-grown nodes and locally grown subtrees into one preorder-numbered tree.
-
-    top: node_key -> dict(depth, counts, feature, threshold, left_key, right_key) or a
-    marker that the subtree is in locals_[node_key] (list of local nodes).
-    """
-    parent, depth, feat, thr, left, right, counts = [], [], [], [], [], [], []
-
-    def add(p, d, f, t, c):
-        parent.append(p); depth.append(d); feat.append(f); thr.append(t); counts.append(c)
-        left.append(-1); right.append(-1)
-        return len(parent) - 1
-
-    # Explicit stack of (key, parent_id, side); right pushed before left.
-    stack = [(root_key, -1, None)]
-    while stack:
-        key, p, side = stack.pop()
-        if key in locals_:
-            base = len(parent)
-            sub = locals_[key]
-            for nd in sub:
-                pid = p if nd["parent"] < 0 else base + nd["parent"]
-                i = add(pid, nd["depth"], nd["feature"], nd["threshold"] if nd["feature"] >= 0 else np.nan,
-                        nd["counts"])
-                if nd["parent"] < 0 and p >= 0:
-                    (left if side == "L" else right)[p] = i
-            for nd in sub:
-                i = base + nd["local_id"]
-                if nd["left"] >= 0:
-                    left[i] = base + nd["left"]
-                    right[i] = base + nd["right"]
-            continue
-        nd = top[key]
-        i = add(p, nd["depth"], nd["feature"], nd["threshold"] if nd["feature"] >= 0 else np.nan, nd["counts"])
-        if p >= 0:
-            (left if side == "L" else right)[p] = i
-        if nd["feature"] >= 0:
-            stack.append((nd["right_key"], i, "R"))
-            stack.append((nd["left_key"], i, "L"))
-    return TreeModel(
-        features=list(features), classes=list(classes),
-        parent=np.array(parent, dtype=np.int64), depth=np.array(depth, dtype=np.int64),
-        feature=np.array(feat, dtype=np.int64), threshold=np.array(thr, dtype=np.float64),
-        left=np.array(left, dtype=np.int64), right=np.array(right, dtype=np.int64),
-        counts=np.array(counts, dtype=np.int64).reshape(-1, n_classes),
-    )
-
-
 # --------------------------------------------------------------------------
-# Fitting on Spark.
-
-
-def _prepare(df: DataFrame, features: list[str], label: str, classes: list, run: str | None) -> DataFrame:
-    """(run, y, f0..fm-1) with y the class index in sorted class order."""
-    class_arr = F.array(*[F.lit(c) for c in classes])
-    y = (F.array_position(class_arr, F.col(label)) - 1).cast("int")
-    cols = [
-        (F.col(run).cast("int") if run else F.lit(0)).alias("run"),
-        y.alias("y"),
-        *[F.col(c).cast("double").alias(f"f{i}") for i, c in enumerate(features)],
-    ]
-    return df.select(*cols)
+# Split search on Spark.
 
 
 def binned_cuts(df: DataFrame, features: list[str], max_bins: int = 32) -> list[np.ndarray]:
@@ -312,125 +246,7 @@ def binned_cuts(df: DataFrame, features: list[str], max_bins: int = 32) -> list[
     return [np.unique(np.array([vals[(c, r)] for r in ranks], dtype=np.float64)) for c in features]
 
 
-def fit_trees(
-    df: DataFrame,
-    features: list[str],
-    label: str,
-    classes: list | None = None,
-    run: str | None = None,
-    max_depth: int | None = None,
-    cuts: list[np.ndarray] | None = None,
-    local_rows: int = LOCAL_ROWS,
-    window_rows: int = WINDOW_ROWS,
-) -> dict:
-    """Fit one tree per value of `run` (or a single tree); returns {run: TreeModel}.
-
-    `cuts` restricts thresholds to given per-feature cut values (see
-    :func:`binned_cuts`); by default thresholds are exact midpoints.
-    """
-    ship_package(df.sparkSession)
-    spark = df.sparkSession
-    if classes is None:
-        classes = sorted(r[0] for r in df.select(label).distinct().collect() if r[0] is not None)
-    C = len(classes)
-    m = len(features)
-    rows = _prepare(df, features, label, classes, run)
-    bad = rows.agg(*[F.count_if(F.col(f"f{i}").isNull() | F.isnan(f"f{i}")).alias(f"b{i}") for i in range(m)],
-                   F.count_if(F.col("y").isNull()).alias("by")).collect()[0]
-    bad_cols = [features[i] for i in range(m) if bad[f"b{i}"]]
-    if bad_cols or bad["by"]:
-        raise ValueError(f"tree input has null or NaN values in {bad_cols or [label]}")
-
-    root_counts = {}
-    for r in rows.groupBy("run", "y").count().collect():
-        root_counts.setdefault(r["run"], np.zeros(C, dtype=np.int64))[r["y"]] = r["count"]
-    runs = sorted(root_counts)
-    rows = rows.withColumn("node", F.lit(0).cast("bigint"))
-
-    top = {rk: {} for rk in runs}  # run -> node_key -> node dict
-    open_nodes = {(rk, 0): (0, root_counts[rk]) for rk in runs}  # (run, key) -> (depth, counts)
-    local_jobs = {}  # (run, key) -> depth
-    next_key = {rk: 1 for rk in runs}
-    cuts_lit = cuts
-
-    def leaf(rk, key, depth, counts):
-        top[rk][key] = {"depth": depth, "counts": counts, "feature": -1, "threshold": None}
-
-    level_rows = rows
-    while open_nodes:
-        big = {}
-        for (rk, key), (depth, counts) in open_nodes.items():
-            n = int(counts.sum())
-            if np.count_nonzero(counts) <= 1 or (max_depth is not None and depth >= max_depth):
-                leaf(rk, key, depth, counts)
-            elif n <= local_rows:
-                local_jobs[(rk, key)] = depth
-            else:
-                big[(rk, key)] = (depth, counts)
-        if not big:
-            break
-        splits = _distributed_splits(spark, level_rows, big, m, C, cuts_lit, window_rows)
-        new_open = {}
-        route = []
-        for (rk, key), (depth, counts) in big.items():
-            best = splits.get((rk, key))
-            if best is None:
-                leaf(rk, key, depth, counts)
-                continue
-            f, thr, left_counts = best
-            lk, rkey = next_key[rk], next_key[rk] + 1
-            next_key[rk] += 2
-            top[rk][key] = {"depth": depth, "counts": counts, "feature": f, "threshold": thr,
-                            "left_key": lk, "right_key": rkey}
-            new_open[(rk, lk)] = (depth + 1, left_counts)
-            new_open[(rk, rkey)] = (depth + 1, counts - left_counts)
-            route.append((rk, key, f, thr, lk, rkey))
-        open_nodes = new_open
-        if not route:
-            break
-        level_rows = _route(spark, level_rows, route, m).checkpoint()
-
-    # Finish small subtrees, one task per node.
-    locals_ = {rk: {} for rk in runs}
-    if local_jobs:
-        job_df = spark.createDataFrame(
-            [(rk, key, d) for (rk, key), d in local_jobs.items()], "run int, node bigint, depth0 int"
-        )
-        todo = level_rows.join(_node_side(job_df, len(local_jobs)), ["run", "node"])
-        md = max_depth
-        cut_arrays = cuts_lit
-
-        def finish(pdf: pd.DataFrame) -> pd.DataFrame:
-            X = pdf[[f"f{i}" for i in range(m)]].to_numpy(np.float64)
-            yv = pdf["y"].to_numpy(np.int64)
-            nodes = grow_local(X, yv, C, md, cut_arrays, int(pdf["depth0"].iloc[0]))
-            return pd.DataFrame({
-                "run": int(pdf["run"].iloc[0]), "node": int(pdf["node"].iloc[0]),
-                "local_id": [nd["local_id"] for nd in nodes], "parent": [nd["parent"] for nd in nodes],
-                "depth": [nd["depth"] for nd in nodes], "feature": [nd["feature"] for nd in nodes],
-                "threshold": [np.nan if nd["threshold"] is None else nd["threshold"] for nd in nodes],
-                "left": [nd["left"] for nd in nodes], "right": [nd["right"] for nd in nodes],
-                "counts": [nd["counts"].tolist() for nd in nodes],
-            })
-
-        schema = (
-            "run int, node bigint, local_id int, parent int, depth int, feature int, threshold double, "
-            "left int, right int, counts array<bigint>"
-        )
-        grown = todo.groupBy("run", "node").applyInPandas(finish, schema)
-        for r in grown.collect():
-            locals_[r["run"]].setdefault(r["node"], []).append({
-                "local_id": r["local_id"], "parent": r["parent"], "depth": r["depth"], "feature": r["feature"],
-                "threshold": r["threshold"], "left": r["left"], "right": r["right"],
-                "counts": np.array(r["counts"], dtype=np.int64),
-            })
-        for rk in locals_:
-            for key in locals_[rk]:
-                locals_[rk][key].sort(key=lambda nd: nd["local_id"])
-    return {rk: _assemble(features, classes, C, top[rk], locals_[rk], 0) for rk in runs}
-
-
-def _node_side(df: DataFrame, n_rows: int) -> DataFrame:
+def node_side(df: DataFrame, n_rows: int) -> DataFrame:
     """A per-node table of `n_rows` rows, marked for broadcast when that is small."""
     return F.broadcast(df) if n_rows <= BROADCAST_NODES else df
 
@@ -481,34 +297,57 @@ def _running_counts(hist: DataFrame, C: int, n_buckets: int | None) -> DataFrame
     )
 
 
-def _distributed_splits(spark, rows: DataFrame, big: dict, m: int, C: int, cuts,
-                        window_rows: int = WINDOW_ROWS) -> dict:
-    """Best split of each large open node, from class-count histograms on Spark."""
+def _values(rows: DataFrame, keys: list[str], m: int, cuts: list[np.ndarray] | None) -> DataFrame:
+    """(keys..., feat, x): the value of every feature in every row.
+
+    With cut values, a value becomes the smallest cut that isn't below it (null beyond the last cut).
+    """
+    pairs = F.array(*[F.struct(F.lit(i).alias("feat"), F.col(f"f{i}").alias("x")) for i in range(m)])
+    long = rows.select(*keys, F.explode(pairs).alias("_kv")).select(*keys, "_kv.feat", "_kv.x")
+    if cuts is None:
+        return long
+    own = F.array(*[F.array(*[F.lit(float(v)) for v in c]).cast("array<double>") for c in cuts])
+    above = F.filter(F.element_at(own, F.col("feat") + 1), lambda c: c >= F.col("x"))
+    return long.withColumn("x", F.array_min(above))
+
+
+def histogram(rows: DataFrame, m: int, n_classes: int, cuts: list[np.ndarray] | None = None) -> DataFrame:
+    """Class counts ``c<class>`` of every (run, node, feat, x) from rows (run, node, y, f0...)."""
+    return _values(rows, ["run", "node", "y"], m, cuts).groupBy("run", "node", "feat", "x").agg(
+        *[F.count_if(F.col("y") == c).alias(f"c{c}") for c in range(n_classes)])
+
+
+def first_histogram(rows: DataFrame, runs: int, m: int, n_classes: int, cuts: list[np.ndarray] | None = None) -> DataFrame:
+    """`histogram` of the roots of several trees.
+
+    All trees have the same rows there, so their rows are counted together, one sum for
+    each bit of ``members``, and only the counts are dealt out to the trees.
+    """
+    counted = _values(rows, ["members", "y"], m, cuts).groupBy("feat", "x", "y").agg(
+        F.array(*[F.count_if(F.getbit("members", F.lit(r)) == 1) for r in range(runs)]).alias("n"))
+    dealt = counted.select("feat", "x", "y", F.posexplode("n").alias("run", "n")).where("n > 0")
+    return dealt.groupBy("run", F.lit(0).cast("bigint").alias("node"), "feat", "x").agg(
+        *[F.coalesce(F.sum(F.when(F.col("y") == c, F.col("n"))), F.lit(0)).alias(f"c{c}") for c in range(n_classes)])
+
+
+def best_splits(hist: DataFrame, large: dict, C: int, cuts: list[np.ndarray] | None, window_rows: int = WINDOW_ROWS) -> dict:
+    """The best split of each node in `large`, {(run, node): (depth, class counts)}, from its class counts by value.
+
+    Returns {(run, node): (feature, threshold, class counts on the left)}; a node without two
+    distinct values of any feature is missing.
+    """
+    spark = hist.sparkSession
     node_df = spark.createDataFrame(
-        [(rk, key, *[int(v) for v in counts]) for (rk, key), (_, counts) in big.items()],
+        [(rk, key, *[int(v) for v in counts]) for (rk, key), (_, counts) in large.items()],
         T.StructType([T.StructField("run", T.IntegerType()), T.StructField("node", T.LongType())]
                      + [T.StructField(f"t{c}", T.LongType()) for c in range(C)]),
     )
-    sub = rows.join(_node_side(node_df.select("run", "node"), len(big)), ["run", "node"])
-    long = sub.select(
-        "run", "node", "y",
-        F.explode(F.array(*[F.struct(F.lit(i).alias("feat"), F.col(f"f{i}").alias("x")) for i in range(m)])).alias("_kv"),
-    ).select("run", "node", "y", "_kv.feat", "_kv.x")
-    if cuts is not None:
-        # Represent each value by the smallest cut >= it (null beyond the last cut).
-        cut_arr = F.array(*[F.array(*[F.lit(float(v)) for v in cuts[i]]) if len(cuts[i]) else
-                            F.array().cast("array<double>") for i in range(m)])
-        cands = F.filter(F.element_at(cut_arr, F.col("feat") + 1), lambda c: c >= F.col("x"))
-        long = long.withColumn("x", F.array_min(cands))
-    hist = long.groupBy("run", "node", "feat", "x").agg(
-        *[F.count_if(F.col("y") == c).alias(f"c{c}") for c in range(C)]
-    )
     # With cut values a node has at most one histogram row per cut, so only
     # exact thresholds on large nodes need the ranged running sums.
-    largest = max(int(counts.sum()) for _, counts in big.values())
+    largest = max(int(counts.sum()) for _, counts in large.values())
     ranged = cuts is None and largest > window_rows
     cum = _running_counts(hist, C, SPLIT_BUCKETS if ranged else None)
-    cum = cum.join(_node_side(node_df, len(big)), ["run", "node"])
+    cum = cum.join(node_side(node_df, len(large)), ["run", "node"])
     nl = sum((F.col(f"l{c}") for c in range(C)), F.lit(0))
     nt = sum((F.col(f"t{c}") for c in range(C)), F.lit(0))
     sl = None
@@ -540,19 +379,6 @@ def _distributed_splits(spark, rows: DataFrame, big: dict, m: int, C: int, cuts,
     return out
 
 
-def _route(spark, rows: DataFrame, route: list, m: int) -> DataFrame:
-    """Move rows of split nodes to their children; rows of other nodes stay put."""
-    split_df = spark.createDataFrame(
-        route, "run int, node bigint, _feat int, _thr double, _lk bigint, _rk bigint"
-    )
-    j = rows.join(_node_side(split_df, len(route)), ["run", "node"], "left")
-    xval = F.element_at(F.array(*[F.col(f"f{i}") for i in range(m)]), F.col("_feat") + 1)
-    new_node = F.when(F.col("_feat").isNull(), F.col("node")).when(xval <= F.col("_thr"), F.col("_lk")).otherwise(
-        F.col("_rk")
-    )
-    return j.withColumn("node", new_node).drop("_feat", "_thr", "_lk", "_rk")
-
-
 # --------------------------------------------------------------------------
 # Prediction.
 
@@ -607,122 +433,3 @@ def with_class_labels(df: DataFrame, classes: list, index_col: str = "_pred", ou
     """Replace a class index column by the class label."""
     arr = F.array(*[F.lit(c) for c in classes])
     return df.withColumn(out, F.element_at(arr, F.col(index_col) + 1)).drop(index_col)
-
-
-# --------------------------------------------------------------------------
-# Depth limits and cost-complexity pruning on a fitted tree (model-sized work).
-
-
-def ancestor_at_depth(model: TreeModel, node: int, depth: int | None) -> int:
-    while depth is not None and model.depth[node] > depth:
-        node = int(model.parent[node])
-    return node
-
-
-def pruning_sequence(model: TreeModel) -> list[tuple[float, int]]:
-    """Weakest-link pruning steps as (g, node collapsed), in order.
-
-    R(t) = n_t / n * gini(t); g(t) = (R(t) - R(leaves of t)) / (leaves of t - 1).
-    Each step collapses the internal node with the smallest g (ties to the
-    lower node id); ancestors are updated incrementally and a heap with stale
-    entries finds the next node.
-    """
-    n_total = float(model.n[0])
-    R = model.n / n_total * model.gini
-    nn = model.n_nodes
-    leaves = np.where(model.is_leaf, 1, 0).astype(np.int64)
-    r_leaves = np.where(model.is_leaf, R, 0.0)
-    # Bottom-up totals: children have larger preorder ids than their parent.
-    for i in range(nn - 1, 0, -1):
-        p = model.parent[i]
-        leaves[p] += leaves[i]
-        r_leaves[p] += r_leaves[i]
-    # Recompute exactly as a sum over leaves for each internal node.
-    internal = ~model.is_leaf
-    collapsed = np.zeros(nn, dtype=bool)
-    version = np.zeros(nn, dtype=np.int64)
-
-    def g_of(t):
-        return (R[t] - r_leaves[t]) / (leaves[t] - 1)
-
-    heap = [(g_of(t), t, 0) for t in range(nn) if internal[t]]
-    heapq.heapify(heap)
-    steps = []
-    alive = internal.copy()
-    while heap:
-        g, t, ver = heapq.heappop(heap)
-        if not alive[t] or ver != version[t]:
-            continue
-        steps.append((float(g), int(t)))
-        # Collapse t: its subtree disappears.
-        alive[t] = False
-        stack = [int(model.left[t]), int(model.right[t])]
-        while stack:
-            u = stack.pop()
-            if u < 0 or collapsed[u]:
-                continue
-            collapsed[u] = True
-            alive[u] = False
-            if model.left[u] >= 0:
-                stack += [int(model.left[u]), int(model.right[u])]
-        d_leaves = leaves[t] - 1
-        d_r = r_leaves[t] - R[t]
-        leaves[t] = 1
-        r_leaves[t] = R[t]
-        p = int(model.parent[t])
-        while p >= 0:
-            leaves[p] -= d_leaves
-            r_leaves[p] -= d_r
-            version[p] += 1
-            if alive[p]:
-                heapq.heappush(heap, (g_of(p), p, int(version[p])))
-            p = int(model.parent[p])
-    return steps
-
-
-def pruned_mask(model: TreeModel, steps: list[tuple[float, int]], alpha: float) -> np.ndarray:
-    """Boolean mask of nodes collapsed into leaves at `alpha` (steps while g <= alpha); alpha 0 prunes nothing."""
-    cut = np.zeros(model.n_nodes, dtype=bool)
-    if alpha <= 0:
-        return cut
-    for g, t in steps:
-        if g > alpha:
-            break
-        cut[t] = True
-    return cut
-
-
-def pruned_tree(model: TreeModel, cut: np.ndarray) -> np.ndarray:
-    """Ids of the nodes kept when the nodes in `cut` become leaves."""
-    keep = []
-    stack = [0]
-    while stack:
-        u = stack.pop()
-        keep.append(u)
-        if model.feature[u] >= 0 and not cut[u]:
-            stack += [int(model.right[u]), int(model.left[u])]
-    return np.array(sorted(keep), dtype=np.int64)
-
-
-def stop_nodes(model: TreeModel, cut: np.ndarray) -> np.ndarray:
-    """For every node, the node where a row passing through it stops.
-
-    A row stops at the first node on its path that is a leaf or in `cut`.
-    Preorder ids put parents before children, so one forward pass suffices.
-    """
-    stop = np.arange(model.n_nodes)
-    for u in range(1, model.n_nodes):
-        p = int(model.parent[u])
-        s = stop[p]
-        if s != p:
-            stop[u] = s
-        elif cut[p]:
-            stop[u] = p
-    return stop
-
-
-def depth_cut(model: TreeModel, max_depth: int | None) -> np.ndarray:
-    """Nodes that a depth limit turns into leaves."""
-    if max_depth is None:
-        return np.zeros(model.n_nodes, dtype=bool)
-    return (model.depth >= max_depth) & (model.feature >= 0)

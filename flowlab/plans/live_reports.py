@@ -18,7 +18,8 @@ from ..operators.knn import knn_join
 from ..operators.metrics import binary_counts, with_overall, with_rates
 from ..operators.metrics import accuracy as accuracy_table
 from ..operators.scale import apply_minmax, fit_minmax
-from ..operators.tree import TreeModel, fit_trees, predict_leaves, with_class_labels
+from ..operators.tree import TreeModel, predict_leaves, with_class_labels
+from ..operators.tree_table import fit_trees
 from ..schema import FIELDS, LIVE_FEATURES
 from ..session import path_exists, shared_dir
 from ..sources.tables import load_table

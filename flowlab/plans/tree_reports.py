@@ -10,61 +10,38 @@ and the per-leaf counts of the scored rows are enough to score every limit.
 
 from __future__ import annotations
 
-import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from ..operators.metrics import accuracy as accuracy_table
 from ..operators.metrics import confusion_matrix, summarize_runs, with_overall
 from ..operators.profile import take_rows
-from ..operators.split import holdout_split, repeated_holdout
-from ..operators.tree import (
-    TreeModel, binned_cuts, depth_cut, fit_trees, predict_leaves, pruned_mask, pruned_tree, pruning_sequence,
-    stop_nodes, with_class_labels,
-)
+from ..operators.split import holdout_split, with_holdouts
+from ..operators.tree import binned_cuts, with_class_labels
+from ..operators.tree_table import TreeTable, grow_trees, trains
 from ..schema import ALL_FEATURES, NO_ADDRESS_FEATURES
+from ..sources.results import save_result
 from .flows import clean_flows
 
-NODE_SCHEMA = (
-    "node_id bigint, parent_id bigint, depth int, feature string, threshold double, left_id bigint, "
-    "right_id bigint, n bigint, n_malware bigint, gini double, prediction int"
-)
+NODE_COLUMNS = ["node_id", "parent_id", "depth", "feature", "threshold", "left_id", "right_id", "n", "n_malware", "gini", "prediction"]
 
 
-def node_rows(model: TreeModel, kept: np.ndarray | None = None, cut: np.ndarray | None = None) -> list[dict]:
-    """Node table rows; nodes in `cut` are shown as leaves."""
-    kept = np.arange(model.n_nodes) if kept is None else kept
-    cut = np.zeros(model.n_nodes, dtype=bool) if cut is None else cut
-    gini, pred, n = model.gini, model.prediction, model.n
-    rows = []
-    for i in kept:
-        i = int(i)
-        split = model.feature[i] >= 0 and not cut[i]
-        rows.append({
-            "node_id": i,
-            "parent_id": None if model.parent[i] < 0 else int(model.parent[i]),
-            "depth": int(model.depth[i]),
-            "feature": model.features[int(model.feature[i])] if split else None,
-            "threshold": float(model.threshold[i]) if split else None,
-            "left_id": int(model.left[i]) if split else None,
-            "right_id": int(model.right[i]) if split else None,
-            "n": int(n[i]),
-            "counts": model.counts[i],
-            "gini": float(gini[i]),
-            "prediction": model.classes[int(pred[i])],
-        })
-    return rows
-
-
-def binary_node_table(spark: SparkSession, model: TreeModel, kept=None, cut=None) -> DataFrame:
-    pos = model.classes.index(1) if 1 in model.classes else None
-    out = []
-    for r in node_rows(model, kept, cut):
-        n_mal = int(r["counts"][pos]) if pos is not None else 0
-        out.append((r["node_id"], r["parent_id"], r["depth"], r["feature"], r["threshold"], r["left_id"],
-                    r["right_id"], r["n"], n_mal, r["gini"], int(r["prediction"])))
-    return spark.createDataFrame(out, NODE_SCHEMA)
+def described_nodes(trees: TreeTable, nodes: DataFrame | None = None) -> DataFrame:
+    """Nodes with the name of their feature, their size, Gini impurity and majority class."""
+    nodes = trees.nodes() if nodes is None else nodes
+    n = F.aggregate("counts", F.lit(0).cast("bigint"), lambda total, c: total + c)
+    squares = F.aggregate("counts", F.lit(0.0), lambda total, c: total + (c / F.col("n")) * (c / F.col("n")))
+    return nodes.withColumn("n", n).withColumns({
+        "feature": F.get(F.array(*[F.lit(f) for f in trees.features]), F.when(F.col("feature") >= 0, F.col("feature"))),
+        "gini": 1.0 - squares,
+        "prediction": F.element_at(F.array(*[F.lit(c) for c in trees.classes]), F.array_position("counts", F.array_max("counts")).cast("int")),
+    })
+
+
+def malware_nodes(trees: TreeTable, nodes: DataFrame | None = None) -> DataFrame:
+    """The node table of a malware tree; splits are null for leaves."""
+    malware = F.element_at("counts", trees.classes.index(1) + 1) if 1 in trees.classes else F.lit(0).cast("bigint")
+    return described_nodes(trees, nodes).withColumn("n_malware", malware).select(*NODE_COLUMNS)
 
 
 class TreeSetup:
@@ -81,7 +58,7 @@ class TreeSetup:
             self.features, self.label = list(ALL_FEATURES), "App"
         self.seed = seed
         self._split = None
-        self._model = None
+        self._trees = None
 
     @property
     def split(self) -> DataFrame:
@@ -99,96 +76,99 @@ class TreeSetup:
     def test(self) -> DataFrame:
         return self.split.where(F.col("split") == "test")
 
-    def model(self, **kw) -> TreeModel:
-        if kw:
-            return fit_trees(self.train, self.features, self.label, **kw)[0]
-        if self._model is None:
-            self._model = fit_trees(self.train, self.features, self.label)[0]
-        return self._model
+    @property
+    def trees(self) -> TreeTable:
+        """The unpruned tree of the training rows."""
+        if self._trees is None:
+            self._trees = grow_trees(self.train, self.features, self.label)
+        return self._trees
+
+    def predict(self, df: DataFrame) -> DataFrame:
+        keep = ["row_id", self.label] + (["App"] if self.label != "App" else [])
+        return with_class_labels(self.trees.predict(df, keep), self.trees.classes).drop("_run")
 
-    def predict(self, model: TreeModel, df: DataFrame) -> DataFrame:
-        out = predict_leaves({0: model}, df, keep=["row_id", self.label] + (["App"] if self.label != "App" else []))
-        return with_class_labels(out, model.classes).drop("_run")
+    def leaves_of_test(self) -> DataFrame:
+        """The leaf and class index of every test row."""
+        index = F.coalesce(F.array_position(F.array(*[F.lit(c) for c in self.trees.classes]), F.col(self.label)), F.lit(0)) - 1
+        return self.trees.predict(self.test, [self.label]).select("leaf_id", index.alias("y"))
 
 
 # -- Malware tree -------------------------------------------------------------
 
 
-def fit_tree_report(spark: SparkSession, root: str) -> DataFrame:
-    s = TreeSetup(spark, root)
-    return binary_node_table(spark, s.model())
+def fit_tree_report(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Grow the unpruned malware tree and write its node table."""
+    return save_result(malware_nodes(TreeSetup(spark, root).trees), "malware_tree", out_dir)
 
 
 def fit_tree_binned_report(spark: SparkSession, root: str, max_bins: int = 32) -> DataFrame:
     s = TreeSetup(spark, root)
-    cuts = binned_cuts(s.train, s.features, max_bins)
-    return binary_node_table(spark, fit_trees(s.train, s.features, s.label, cuts=cuts)[0])
+    return malware_nodes(grow_trees(s.train, s.features, s.label, cuts=binned_cuts(s.train, s.features, max_bins)))
 
 
 def fit_tree_max_depth_report(spark: SparkSession, root: str, max_depth: int = 2) -> DataFrame:
-    flows = clean_flows(spark, root)
-    model = fit_trees(flows, list(NO_ADDRESS_FEATURES), "Malware", max_depth=max_depth)[0]
-    return binary_node_table(spark, model)
+    return malware_nodes(grow_trees(clean_flows(spark, root), list(NO_ADDRESS_FEATURES), "Malware", max_depth=max_depth))
 
 
 def tree_predict_report(spark: SparkSession, root: str) -> DataFrame:
     s = TreeSetup(spark, root)
-    return s.predict(s.model(), s.test).select("row_id", "leaf_id", F.col("prediction").cast("int"))
+    return s.predict(s.test).select("row_id", "leaf_id", F.col("prediction").cast("int"))
 
 
 def root_feature_report(spark: SparkSession, root: str) -> DataFrame:
+    """The root split; the tree below it isn't grown."""
     s = TreeSetup(spark, root)
-    f, t = s.model().root_split()
-    return spark.createDataFrame([(f, t)], "root_feature string, threshold double")
+    splits = grow_trees(s.train, s.features, s.label, max_depth=1).root_splits()
+    return spark.createDataFrame(splits, "root_feature string, threshold double")
 
 
-def tree_malware_report(spark: SparkSession, root: str) -> DataFrame:
+def tree_malware_report(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """One row: sizes of the split, shape of the unpruned tree, its root split and test accuracy."""
     s = TreeSetup(spark, root)
-    model = s.model()
-    pred = s.predict(model, s.test)
-    acc = accuracy_table(pred, s.label, "prediction").collect()[0]
-    n_train = s.train.count()
-    f, _ = model.root_split()
-    return spark.createDataFrame(
-        [(n_train, acc["n"], model.n_nodes, model.n_leaves, model.max_depth, f, acc["accuracy"])],
+    t = s.trees
+    acc = accuracy_table(s.predict(s.test), s.label, "prediction").first()
+    report = spark.createDataFrame(
+        [(t.n_rows[0], acc["n"], t.n_nodes[0], t.n_leaves[0], t.max_depth[0], t.root_splits()[0][0], acc["accuracy"])],
         "n_train bigint, n_test bigint, n_nodes bigint, n_leaves bigint, depth int, root_feature string, "
         "accuracy double",
     )
+    return save_result(report, "tree_malware_report", out_dir)
 
 
 def accuracy_by_app_report(spark: SparkSession, root: str) -> DataFrame:
     """Malware-tree test accuracy per App, plus one row (App null) for all test rows."""
     s = TreeSetup(spark, root)
-    pred = s.predict(s.model(), s.test)
+    pred = s.predict(s.test)
     return with_overall(pred, lambda d, by: accuracy_table(d, s.label, "prediction", by), "App").select(
         "App", "n", "n_correct", "accuracy"
     )
 
 
-def _repeated_models(s: TreeSetup, seeds, **kw):
-    reps = repeated_holdout(s.flows.select("row_id", s.label, *s.features), seeds, 0.2)
-    reps = reps.checkpoint()
-    train = reps.where(F.col("split") == "train")
-    models = fit_trees(train, s.features, s.label, run="seed", **kw)
-    return reps, models
+def _repeated_trees(s: TreeSetup, seeds, **options) -> tuple[DataFrame, TreeTable]:
+    """The flows with a bit for each seed that says whether they train, and the trees of all seeds."""
+    rows = with_holdouts(s.flows.select("row_id", s.label, *s.features), seeds, 0.2).checkpoint()
+    return rows, grow_trees(rows, s.features, s.label, members="members", runs=len(seeds), **options)
 
 
 def root_stability_report(spark: SparkSession, root: str, seeds=range(20), kind: str = "malware") -> DataFrame:
-    s = TreeSetup(spark, root, kind)
-    _, models = _repeated_models(s, seeds, max_depth=1)
-    rows = [(int(seed), *models[seed].root_split()) for seed in sorted(models)]
+    _, trees = _repeated_trees(TreeSetup(spark, root, kind), seeds, max_depth=1)
+    rows = [(int(seed), *split) for seed, split in zip(seeds, trees.root_splits())]
     return spark.createDataFrame(rows, "seed int, root_feature string, threshold double")
 
 
+def held_out_predictions(rows: DataFrame, trees: TreeTable, keep: list[str], members: str = "members") -> DataFrame:
+    """Each row predicted by every tree that it didn't train: columns `keep`, ``_run`` and ``prediction``."""
+    others = F.filter(F.sequence(F.lit(0), F.lit(trees.runs - 1)), lambda run: ~trains(members, run))
+    tested = rows.withColumn("_tree", F.explode(others))
+    return with_class_labels(trees.predict(tested, keep, run="_tree"), trees.classes)
+
+
 def _repeated_accuracy(s: TreeSetup, seeds):
-    reps, models = _repeated_models(s, seeds)
-    test = reps.where(F.col("split") == "test")
-    any_model = next(iter(models.values()))
-    pred = predict_leaves(models, test, run="seed", keep=["seed", "row_id", s.label])
-    pred = with_class_labels(pred, any_model.classes)
-    acc = accuracy_table(pred, s.label, "prediction", ["seed"]).select(F.col("seed").cast("int"), "accuracy")
-    return acc, models
+    rows, trees = _repeated_trees(s, seeds)
+    pred = held_out_predictions(rows, trees, ["row_id", s.label])
+    acc = accuracy_table(pred, s.label, "prediction", ["_run"])
+    seed = F.element_at(F.array(*[F.lit(int(seed)) for seed in seeds]), F.col("_run") + 1)
+    return acc.select(seed.cast("int").alias("seed"), "accuracy"), trees
 
 
 def repeated_holdout_accuracy_report(spark: SparkSession, root: str, seeds=range(20)) -> DataFrame:
@@ -203,9 +183,8 @@ def summarize_runs_report(spark: SparkSession, root: str, seeds=range(20)) -> Da
 
 def probe_instances_report(spark: SparkSession, root: str, row_ids=(40, 86, 297, 135, 73)) -> DataFrame:
     s = TreeSetup(spark, root)
-    model = s.model()
     probes = take_rows(s.split, row_ids)
-    pred = s.predict(model, probes.select("row_id", s.label, "App", *s.features).dropDuplicates(["row_id"]))
+    pred = s.predict(probes.select("row_id", s.label, "App", *s.features).dropDuplicates(["row_id"]))
     joined = probes.select("request_pos", "row_id", "split").join(pred, "row_id")
     return joined.select(
         "request_pos", "row_id", F.col(s.label).cast("int").alias("Malware"),
@@ -214,40 +193,17 @@ def probe_instances_report(spark: SparkSession, root: str, row_ids=(40, 86, 297,
     ).orderBy("request_pos")
 
 
-def _leaf_label_counts(s: TreeSetup, model: TreeModel, df: DataFrame) -> dict:
-    """{(leaf_id, class index): rows} for the rows of `df`."""
-    routed = predict_leaves({0: model}, df, keep=[s.label])
-    idx = F.array_position(F.array(*[F.lit(c) for c in model.classes]), F.col(s.label)) - 1
-    counts = routed.groupBy("leaf_id", idx.alias("y")).count().collect()
-    return {(r["leaf_id"], r["y"]): r["count"] for r in counts}
-
-
-def _accuracy_under(model: TreeModel, stop: np.ndarray, counts: dict) -> float:
-    pred = model.prediction
-    total = sum(counts.values())
-    correct = sum(n for (leaf, y), n in counts.items() if y >= 0 and pred[stop[leaf]] == y)
-    return correct / total if total else 0.0
-
-
 def depth_sweep_report(spark: SparkSession, root: str, depths=(*range(1, 13), None), kind: str = "malware") -> DataFrame:
     """Test accuracy and leaves for each depth limit, from one unlimited tree."""
     s = TreeSetup(spark, root, kind)
-    model = s.model()
-    counts = _leaf_label_counts(s, model, s.test)
-    rows = []
-    for d in depths:
-        cut = depth_cut(model, d)
-        kept = pruned_tree(model, cut)
-        n_leaves = int(sum(1 for i in kept if model.feature[i] < 0 or cut[i]))
-        rows.append((d, n_leaves, _accuracy_under(model, stop_nodes(model, cut), counts)))
+    found = s.trees.sweep(depths=depths, tested=s.leaves_of_test())
+    rows = [(d, f["n_leaves"], f["test_accuracy"]) for d, f in zip(depths, found)]
     return spark.createDataFrame(rows, "max_depth int, n_leaves bigint, accuracy double")
 
 
 def prune_tree_report(spark: SparkSession, root: str, ccp_alpha: float = 0.01) -> DataFrame:
-    s = TreeSetup(spark, root)
-    model = s.model()
-    cut = pruned_mask(model, pruning_sequence(model), ccp_alpha)
-    return binary_node_table(spark, model, pruned_tree(model, cut), cut)
+    trees = TreeSetup(spark, root).trees
+    return malware_nodes(trees, trees.pruned_nodes(ccp_alpha))
 
 
 def ccp_alphas() -> list[float]:
@@ -256,21 +212,11 @@ def ccp_alphas() -> list[float]:
 
 
 def ccp_sweep_report(spark: SparkSession, root: str, alphas=None, kind: str = "malware") -> DataFrame:
-    """Train and test accuracy of the pruned tree for each alpha, from one fit and one pruning sequence."""
+    """Train and test accuracy of the pruned tree for each alpha, from one fit."""
     alphas = ccp_alphas() if alphas is None else list(alphas)
     s = TreeSetup(spark, root, kind)
-    model = s.model()
-    steps = pruning_sequence(model)
-    train_counts = _leaf_label_counts(s, model, s.train)
-    test_counts = _leaf_label_counts(s, model, s.test)
-    rows = []
-    for a in alphas:
-        cut = pruned_mask(model, steps, a)
-        kept = pruned_tree(model, cut)
-        n_leaves = int(sum(1 for i in kept if model.feature[i] < 0 or cut[i]))
-        stop = stop_nodes(model, cut)
-        rows.append((float(a), n_leaves, _accuracy_under(model, stop, train_counts),
-                     _accuracy_under(model, stop, test_counts)))
+    found = s.trees.sweep(alphas=alphas, tested=s.leaves_of_test())
+    rows = [(float(a), f["n_leaves"], f["train_accuracy"], f["test_accuracy"]) for a, f in zip(alphas, found)]
     return spark.createDataFrame(rows, "alpha double, n_leaves bigint, train_accuracy double, test_accuracy double")
 
 
@@ -287,24 +233,22 @@ def table_shape_report(spark: SparkSession, root: str) -> DataFrame:
 # -- Application tree ---------------------------------------------------------
 
 
-def tree_app_report(spark: SparkSession, root: str) -> DataFrame:
+def tree_app_report(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """One row: sizes of the split, number of applications, shape of the unpruned tree, its root feature and test accuracy."""
     s = TreeSetup(spark, root, kind="app")
-    model = s.model()
-    pred = s.predict(model, s.test)
-    acc = accuracy_table(pred, "App", "prediction").collect()[0]
-    n_train = s.train.count()
-    f, _ = model.root_split()
-    return spark.createDataFrame(
-        [(n_train, acc["n"], len(model.classes), model.n_nodes, model.n_leaves, model.max_depth, f,
-          acc["accuracy"])],
+    t = s.trees
+    acc = accuracy_table(s.predict(s.test), "App", "prediction").first()
+    report = spark.createDataFrame(
+        [(t.n_rows[0], acc["n"], len(t.classes), t.n_nodes[0], t.n_leaves[0], t.max_depth[0], t.root_splits()[0][0], acc["accuracy"])],
         "n_train bigint, n_test bigint, n_classes bigint, n_nodes bigint, n_leaves bigint, depth int, "
         "root_feature string, accuracy double",
     )
+    return save_result(report, "tree_app_report", out_dir)
 
 
 def app_confusion_report(spark: SparkSession, root: str) -> DataFrame:
     s = TreeSetup(spark, root, kind="app")
-    pred = s.predict(s.model(), s.test)
+    pred = s.predict(s.test)
     classes = sorted({r[0] for r in pred.select("App").distinct().collect()}
                      | {r[0] for r in pred.select("prediction").distinct().collect()})
     return confusion_matrix(pred, "App", "prediction", classes)
@@ -312,21 +256,11 @@ def app_confusion_report(spark: SparkSession, root: str) -> DataFrame:
 
 def tree_nodes_report(spark: SparkSession, root: str, max_depth: int = 3) -> DataFrame:
     """Nodes of the depth-limited application tree on all TCP flows, with class counts per App."""
-    flows = clean_flows(spark, root, protocol="TCP")
-    model = fit_trees(flows, list(ALL_FEATURES), "App", max_depth=max_depth)[0]
-    out = []
-    for r in node_rows(model):
-        cc = {model.classes[c]: int(v) for c, v in enumerate(r["counts"]) if v > 0}
-        out.append((r["node_id"], r["parent_id"], r["depth"], r["feature"], r["threshold"], r["n"], r["gini"], cc,
-                    r["prediction"]))
-    schema = T.StructType([
-        T.StructField("node_id", T.LongType()), T.StructField("parent_id", T.LongType()),
-        T.StructField("depth", T.IntegerType()), T.StructField("feature", T.StringType()),
-        T.StructField("threshold", T.DoubleType()), T.StructField("n", T.LongType()),
-        T.StructField("gini", T.DoubleType()), T.StructField("class_counts", T.MapType(T.StringType(), T.LongType())),
-        T.StructField("prediction", T.StringType()),
-    ])
-    return spark.createDataFrame(out, schema)
+    trees = grow_trees(clean_flows(spark, root, protocol="TCP"), list(ALL_FEATURES), "App", max_depth=max_depth)
+    counts = F.map_from_entries(F.filter(
+        F.arrays_zip(F.array(*[F.lit(c) for c in trees.classes]).alias("app"), F.col("counts").alias("n")), lambda e: e["n"] > 0))
+    return described_nodes(trees).select(
+        "node_id", "parent_id", "depth", "feature", "threshold", "n", "gini", counts.alias("class_counts"), "prediction")
 
 
 def app_root_stability_report(spark: SparkSession, root: str) -> DataFrame:
@@ -359,37 +293,30 @@ def tree_study_suite(spark: SparkSession, root: str, kind: str = "malware", seed
     """
     s = TreeSetup(spark, root, kind=kind)
     rows = []
-    acc, models = _repeated_accuracy(s, seeds)
+    acc, trees = _repeated_accuracy(s, seeds)
     for r in acc.collect():
         rows.append(("repeated_holdout", f"seed={r['seed']}", "accuracy", r["accuracy"], None))
-    for seed in sorted(models):
-        f, t = models[seed].root_split()
+    for seed, (f, t) in zip(seeds, trees.root_splits()):
         rows.append(("root_stability", f"seed={seed}", "threshold", t, f))
     summary = summarize_runs(acc, "accuracy").collect()[0]
     for metric in ("runs", "mean", "std", "max", "min"):
         rows.append(("repeated_holdout_summary", "", metric, float(summary[metric]), None))
-    model = s.model()
-    rows.append(("tree", "", "n_nodes", float(model.n_nodes), None))
-    rows.append(("tree", "", "n_leaves", float(model.n_leaves), None))
-    rows.append(("tree", "", "depth", float(model.max_depth), None))
+    rows.append(("tree", "", "n_nodes", float(s.trees.n_nodes[0]), None))
+    rows.append(("tree", "", "n_leaves", float(s.trees.n_leaves[0]), None))
+    rows.append(("tree", "", "depth", float(s.trees.max_depth[0]), None))
     probes = take_rows(s.split, row_ids)
-    pred = s.predict(model, probes.select("row_id", *( [s.label] if s.label != "App" else []), "App", *s.features).dropDuplicates(["row_id"]))
+    pred = s.predict(probes.select("row_id", *( [s.label] if s.label != "App" else []), "App", *s.features).dropDuplicates(["row_id"]))
     for r in probes.select("request_pos", "row_id", "split").join(pred, "row_id").orderBy("request_pos").collect():
         param = f"pos={r['request_pos']},row_id={r['row_id']}"
         rows.append(("probe", param, "in_train", float(r["split"] == "train"), None))
         rows.append(("probe", param, "correct", float(r["prediction"] == r[s.label]), str(r["prediction"])))
-    test_counts = _leaf_label_counts(s, model, s.test)
-    train_counts = _leaf_label_counts(s, model, s.train)
-    for d in (*range(1, 13), None):
-        cut = depth_cut(model, d)
-        rows.append(("depth_sweep", f"max_depth={d}", "test_accuracy",
-                     _accuracy_under(model, stop_nodes(model, cut), test_counts), None))
-    steps = pruning_sequence(model)
-    for a in ccp_alphas():
-        cut = pruned_mask(model, steps, a)
-        stop = stop_nodes(model, cut)
-        rows.append(("ccp_sweep", f"alpha={a:.3f}", "train_accuracy", _accuracy_under(model, stop, train_counts), None))
-        rows.append(("ccp_sweep", f"alpha={a:.3f}", "test_accuracy", _accuracy_under(model, stop, test_counts), None))
+    depths, alphas = (*range(1, 13), None), ccp_alphas()
+    found = s.trees.sweep(depths, alphas, s.leaves_of_test())
+    for d, f in zip(depths, found):
+        rows.append(("depth_sweep", f"max_depth={d}", "test_accuracy", f["test_accuracy"], None))
+    for a, f in zip(alphas, found[len(depths):]):
+        rows.append(("ccp_sweep", f"alpha={a:.3f}", "train_accuracy", f["train_accuracy"], None))
+        rows.append(("ccp_sweep", f"alpha={a:.3f}", "test_accuracy", f["test_accuracy"], None))
     return spark.createDataFrame(rows, STUDY_SCHEMA)
 
 

@@ -7,7 +7,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from flowlab.operators.ingest import flow_ingest
-from flowlab.operators.tree import fit_trees
+from flowlab.operators.tree_table import fit_trees
 from flowlab.plans.live_reports import clean_live_flows, score_live
 from flowlab.schema import LIVE_FEATURES
 from flowlab.streaming.app_windows_stream import read_app_windows, start_app_windows_stream

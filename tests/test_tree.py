@@ -2,9 +2,9 @@ import numpy as np
 import pytest
 
 from flowlab.operators import tree as tree_module
-from flowlab.operators.tree import (
-    depth_cut, fit_trees, predict_leaves, pruned_mask, pruned_tree, pruning_sequence, stop_nodes,
-)
+from flowlab.operators import tree_table
+from flowlab.operators.tree import predict_leaves
+from flowlab.operators.tree_table import fit_trees, grow_trees
 
 
 def ref_cart(X, y, C, max_depth=None):
@@ -63,24 +63,110 @@ def _same(model, ref):
             assert model.threshold[i] == nd["threshold"]
 
 
-def test_fixture_tree_and_pruning(spark):
+@pytest.mark.parametrize("local_rows", [100, 2])
+def test_fixture_tree_and_pruning(spark, local_rows):
     X = np.arange(1, 8, dtype=float)[:, None]
     y = np.array([0, 0, 1, 0, 0, 1, 1])
     df, cols = _frame(spark, X, y)
-    m = fit_trees(df, cols, "y")[0]
+    trees = grow_trees(df, cols, "y", local_rows=local_rows)
+    m = trees.models()[0]
     internal = [float(m.threshold[i]) for i in range(m.n_nodes) if m.feature[i] >= 0]
     assert internal == [5.5, 2.5, 3.5]
-    steps = pruning_sequence(m)
-    for alpha, leaves, acc in ((4 / 35 - 1e-9, 4, 7), (4 / 35 + 1e-9, 2, 6), (64 / 245 - 1e-9, 2, 6),
-                               (64 / 245 + 1e-9, 1, 4)):
-        cut = pruned_mask(m, steps, alpha)
-        kept = pruned_tree(m, cut)
-        assert sum(1 for i in kept if m.feature[i] < 0 or cut[i]) == leaves
-        stop = stop_nodes(m, cut)
-        routed = predict_leaves({0: m}, df, keep=["row_id", "y"]).toPandas()
-        pred = m.prediction[stop[routed.leaf_id.to_numpy()]]
-        assert int((pred == routed.y.to_numpy()).sum()) == acc
-    assert pruned_mask(m, steps, 0.0).sum() == 0
+    tested = trees.predict(df, ["y"]).select("leaf_id", "y")
+    cases = {4 / 35 - 1e-9: (4, 7), 4 / 35 + 1e-9: (2, 6), 64 / 245 - 1e-9: (2, 6), 64 / 245 + 1e-9: (1, 4), 0.0: (4, 7)}
+    for alpha, found in zip(cases, trees.sweep(alphas=list(cases), tested=tested)):
+        leaves, right = cases[alpha]
+        assert found == {"n_leaves": leaves, "train_accuracy": right / 7, "test_accuracy": right / 7}
+        kept = trees.pruned_nodes(alpha)
+        assert kept.where("feature < 0 and threshold is null and left_id is null").count() == leaves
+        assert kept.count() == 2 * leaves - 1
+
+
+def _weakest_links(nodes, alpha):
+    """Ids of the nodes left when the split with the smallest g is collapsed again and again while g <= alpha."""
+    n = sum(nodes[0]["counts"])
+    children = {i: [j for j, nd in enumerate(nodes) if nd["parent"] == i] for i in range(len(nodes))}
+
+    def risk(i):
+        size = sum(nodes[i]["counts"])
+        return size / n * (1 - sum((c / size) ** 2 for c in nodes[i]["counts"]))
+
+    def leaves(i):
+        return [leaf for child in children[i] for leaf in leaves(child)] if children[i] else [i]
+
+    def below(i):
+        return [i, *(j for child in children[i] for j in below(child))]
+
+    while alpha > 0:
+        inner = [i for i in below(0) if children[i]]
+        if not inner:
+            break
+        g, weakest = min(((risk(i) - sum(map(risk, leaves(i)))) / (len(leaves(i)) - 1), i) for i in inner)
+        if g > alpha:
+            break
+        children[weakest] = []
+    return sorted(below(0))
+
+
+@pytest.mark.parametrize("local_rows, shipped", [(10**9, 10**9), (40, 0), (15, 0)])
+def test_large_trees_stay_in_tables_and_equal_reference_cart(spark, monkeypatch, local_rows, shipped):
+    # Small limits send rows, depth limits and pruning through the node table, several pieces a tree.
+    rnd = np.random.default_rng(11)
+    X = np.column_stack([rnd.integers(0, 8, 300), rnd.normal(size=300).round(1), rnd.integers(0, 3, 300)]).astype(float)
+    y = ((X[:, 0] > 3) ^ (X[:, 1] > 0.2) | (rnd.random(300) < 0.15)).astype(int)
+    train, test = np.arange(200), np.arange(200, 300)
+    df, cols = _frame(spark, X, y)
+    reference = ref_cart(X[train], y[train], 2)
+    trees = grow_trees(df.where("row_id < 200"), cols, "y", local_rows=local_rows)
+    _same(trees.models()[0], reference)
+    nodes = {r.node_id: r for r in trees.nodes().collect()}
+    assert sorted(nodes) == list(range(len(reference)))
+    assert all(nodes[i].parent_id == (None if nd["parent"] < 0 else nd["parent"]) for i, nd in enumerate(reference))
+    assert (trees.n_nodes[0], trees.n_rows, trees.max_depth[0]) == (len(reference), [200], max(nd["depth"] for nd in reference))
+
+    monkeypatch.setattr(tree_table, "SHIPPED_NODES", shipped)
+    monkeypatch.setattr(tree_table, "ROUTED_ROWS", 7)
+    monkeypatch.setattr(tree_table, "LIMIT_CELLS", 60)
+    routed = {r.row_id: (r.leaf_id, r._pred) for r in trees.predict(df, ["row_id"]).collect()}
+
+    def leaf(i, kept=None):
+        at = 0
+        while reference[at]["feature"] >= 0 and (kept is None or at + 1 in kept):
+            right = next(j for j in range(at + 2, len(reference)) if reference[j]["parent"] == at)
+            at = at + 1 if X[i, reference[at]["feature"]] <= reference[at]["threshold"] else right
+        return at
+
+    assert routed == {i: (leaf(i), int(np.argmax(reference[leaf(i)]["counts"]))) for i in range(300)}
+
+    tested = trees.predict(df.where("row_id >= 200"), ["y"]).select("leaf_id", "y")
+    depths, alphas = [0, 1, 3, None], [0.0, 0.002, 0.0071, 0.02, 0.3]
+    found = trees.sweep(depths, alphas, tested)
+    keeps = [[i for i, nd in enumerate(reference) if d is None or nd["depth"] <= d] for d in depths]
+    keeps += [_weakest_links(reference, alpha) for alpha in alphas]
+    for kept, result in zip(keeps, found):
+        kept = set(kept)
+
+        def right(rows):
+            return sum(int(np.argmax(reference[leaf(i, kept)]["counts"]) == y[i]) for i in rows) / len(rows)
+
+        assert result["n_leaves"] == len(kept) - sum(1 for i in kept if i + 1 in kept and reference[i + 1]["parent"] == i)
+        assert (result["train_accuracy"], result["test_accuracy"]) == (right(train), right(test))
+    for alpha, kept in zip(alphas, keeps[len(depths):]):
+        assert sorted(r.node_id for r in trees.pruned_nodes(alpha).collect()) == kept
+
+
+@pytest.mark.parametrize("local_rows", [10**9, 30])
+def test_trees_of_one_copy_of_the_rows_equal_single_fits(spark, local_rows):
+    rnd = np.random.default_rng(12)
+    X = rnd.integers(0, 12, size=(160, 2)).astype(float)
+    y = ((X.sum(axis=1) > 11) ^ (rnd.random(160) < 0.1)).astype(int)
+    members = rnd.integers(0, 8, 160)
+    df, cols = _frame(spark, X, y)
+    marked = df.join(spark.createDataFrame([(i, int(b)) for i, b in enumerate(members)], "row_id bigint, bits bigint"), "row_id")
+    models = grow_trees(marked, cols, "y", members="bits", runs=3, local_rows=local_rows).models()
+    for run in range(3):
+        own = (members >> run) & 1 == 1
+        _same(models[run], ref_cart(X[own], y[own], 2))
 
 
 def test_xor_zero_gain_root_and_depth_limit(spark):
@@ -143,19 +229,18 @@ def test_multiclass_and_runs_together(spark):
     assert models[0].classes == ["a", "b", "c"]
 
 
-def test_depth_cut_equals_depth_limited_fit(spark):
+def test_depth_limits_equal_depth_limited_fits(spark):
     rnd = np.random.default_rng(4)
     X = rnd.normal(size=(200, 3)).round(2)
     y = (X.sum(axis=1) + rnd.normal(scale=0.7, size=200) > 0).astype(int)
     df, cols = _frame(spark, X, y)
-    full = fit_trees(df, cols, "y")[0]
-    routed = predict_leaves({0: full}, df, keep=["row_id", "y"]).toPandas()
-    for d in (1, 2, 4):
+    full = grow_trees(df, cols, "y")
+    depths = (1, 2, 4)
+    for d, found in zip(depths, full.sweep(depths=depths)):
         limited = fit_trees(df, cols, "y", max_depth=d)[0]
-        stop = stop_nodes(full, depth_cut(full, d))
-        via_cut = full.prediction[stop[routed.leaf_id.to_numpy()]]
-        direct = predict_leaves({0: limited}, df, keep=["row_id"]).toPandas().sort_values("row_id")
-        assert list(via_cut) == list(limited.prediction[direct.leaf_id.to_numpy()])
+        direct = predict_leaves({0: limited}, df, keep=["row_id", "y"]).toPandas()
+        assert found["n_leaves"] == limited.n_leaves
+        assert found["train_accuracy"] == (direct["_pred"] == direct["y"]).mean()
 
 
 def test_binned_cuts_thresholds(spark):
