@@ -20,15 +20,17 @@ a row trains.
 
 from __future__ import annotations
 
+import json
+import uuid
 from collections.abc import Sequence
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ..session import shared_dir, ship_package, work_dir
+from ..session import read_text, shared_dir, ship_package, work_dir, write_text
 from .tree import (
     LOCAL_ROWS, WINDOW_ROWS, TreeModel, best_splits, first_histogram, grow_local, histogram, node_side, predict_leaves,
 )
@@ -492,6 +494,24 @@ class _PieceSweep:
         return pd.DataFrame(out, columns=["n_tested", "place", "leaves", "trained", "tested"])
 
 
+def save_trees(trees: TreeTable, path: str) -> None:
+    """Store fitted trees as a new version at `path`; :func:`load_trees` returns the last one stored as a whole."""
+    spark = trees.pieces.sparkSession
+    pieces = f"{path}/pieces-{uuid.uuid4().hex[:12]}"
+    trees.pieces.write.parquet(pieces)
+    splits = [[*key, *[v.tolist() if isinstance(v, np.ndarray) else v for v in split.values()]] for key, split in trees.splits.items()]
+    write_text(spark, f"{path}/trees.json", json.dumps({
+        "features": trees.features, "classes": trees.classes, "n_rows": trees.n_rows, "splits": splits, "pieces": pieces}))
+
+
+def load_trees(spark: SparkSession, path: str) -> TreeTable:
+    stored = json.loads(read_text(spark, f"{path}/trees.json"))
+    names = ("depth", "counts", "feature", "threshold", "left", "right")
+    splits = {(run, key): dict(zip(names, values)) | {"counts": np.array(values[1])} for run, key, *values in stored["splits"]}
+    pieces = spark.read.schema(PIECES).parquet(stored["pieces"])
+    return TreeTable(stored["features"], stored["classes"], pieces, splits, stored["n_rows"])
+
+
 def fit_trees(df: DataFrame, features: list[str], label: str, run: str | None = None, **options) -> dict[int, TreeModel]:
     """Trees that fit in memory, as {run: model}.
 

@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+import math
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..operators.classifiers import Classifier, DecisionTree, NearestNeighbours
 from ..operators.knn import knn_join, knn_predict, knn_predict_proba, k_sweep
 from ..operators.metrics import binary_counts, with_rates
 from ..operators.scale import apply_minmax, fit_minmax, ranges_frame
-from ..operators.split import stratified_split, three_way_split
+from ..operators.split import holdout_split, stratified_split, three_way_split
 from ..schema import ALL_FEATURES
 from .flows import clean_flows
 
@@ -109,35 +113,47 @@ def neighbors_by_scaling(spark: SparkSession, root: str, n_train: int = 60, n_qu
     return out
 
 
-def decision_grid(spark: SparkSession, root: str, step: float = 0.01, pad: float = 0.5, k: int = 1,
-                  n_train: int = 60, cols=("AddressANum", "PortA"), max_cells: int = 50_000_000) -> DataFrame:
-    """k-NN label of every cell of a regular grid over two min-max scaled features of the sample."""
-    import math
-
-    cols = list(cols)
-    _, sample = _sampled_train(spark, root, n_train)
-    ranges = fit_minmax(sample, cols)
-    scaled = apply_minmax(sample.select("row_id", "Malware", *cols), ranges)
-    lim = scaled.agg(*[f(c).alias(f"{f.__name__}_{c}") for c in cols for f in (F.min, F.max)]).collect()[0]
-    x_min, x_max = lim[f"min_{cols[0]}"] - pad, lim[f"max_{cols[0]}"] + pad
-    y_min, y_max = lim[f"min_{cols[1]}"] - pad, lim[f"max_{cols[1]}"] + pad
-    nx, ny = int(math.ceil((x_max - x_min) / step)), int(math.ceil((y_max - y_min) / step))
+def grid_cells(rows: DataFrame, cols: list[str], step: float = 0.01, pad: float = 0.5, max_cells: int = 50_000_000) -> DataFrame:
+    """(id, i, j and the two features) for a regular grid over the range of two features, `pad` wider on each side."""
+    ends = rows.agg(*[f(c) for c in cols for f in (F.min, F.max)]).first()
+    x_min, x_max, y_min, y_max = (end + side * pad for end, side in zip(ends, (-1, 1, -1, 1)))
+    nx, ny = math.ceil((x_max - x_min) / step), math.ceil((y_max - y_min) / step)
     if nx * ny > max_cells:
         raise ValueError(f"grid of {nx} x {ny} cells exceeds max_cells={max_cells}")
-    cells = spark.range(nx * ny).select(
-        F.col("id"), (F.col("id") / ny).cast("int").alias("i"), (F.col("id") % ny).cast("int").alias("j"),
-    )
-    cells = cells.withColumns({
+    cells = rows.sparkSession.range(nx * ny).select(
+        "id", (F.col("id") / ny).cast("int").alias("i"), (F.col("id") % ny).cast("int").alias("j"))
+    return cells.withColumns({
         cols[0]: F.lit(x_min) + F.col("i") * F.lit(step),
         cols[1]: F.lit(y_min) + F.col("j") * F.lit(step),
     })
-    nb = knn_join(cells, scaled, cols, k, query_id="id", label="Malware")
-    from ..operators.knn import vote
 
-    pred = vote(nb).select(F.col("row_id").alias("id"), "prediction")
-    return cells.join(pred, "id").select(
-        "i", "j", F.col(cols[0]).alias("x"), F.col(cols[1]).alias("y"), F.col("prediction").cast("int")
-    )
+
+def decision_maps(train: DataFrame, cols: list[str], label: str, classifiers: dict[str, Classifier], **grid) -> DataFrame:
+    """What each classifier predicts in every cell of one grid over two features, learnt from these alone."""
+    cells = grid_cells(train, cols, **grid)
+    maps = []
+    for name, classifier in classifiers.items():
+        predicted = classifier.fit(train.select("row_id", label, *cols), cols, label)(cells, "id")
+        maps.append(cells.join(predicted, "id").select(
+            F.lit(name).alias("classifier"), "i", "j", F.col(cols[0]).alias("x"), F.col(cols[1]).alias("y"),
+            F.col("prediction").cast("int").alias("prediction")))
+    return reduce(DataFrame.unionByName, maps)
+
+
+def decision_grid(spark: SparkSession, root: str, k: int = 1, n_train: int = 60, cols=("AddressANum", "PortA"), **grid) -> DataFrame:
+    """k-NN label of every cell of a regular grid over two min-max scaled features of the sample."""
+    cols = list(cols)
+    _, sample = _sampled_train(spark, root, n_train)
+    scaled = apply_minmax(sample.select("row_id", "Malware", *cols), fit_minmax(sample, cols))
+    return decision_maps(scaled, cols, "Malware", {"knn": NearestNeighbours(k)}, **grid).drop("classifier")
+
+
+def classifier_decision_maps(spark: SparkSession, root: str, cols=("PortA", "PortB"), classifiers: dict[str, Classifier] | None = None) -> DataFrame:
+    """Where different classifiers see malware in the plane of two flow features."""
+    cols = list(cols)
+    train = holdout_split(clean_flows(spark, root).select("row_id", "Malware", *cols)).where("split = 'train'")
+    scaled = apply_minmax(train, fit_minmax(train, cols)).checkpoint()
+    return decision_maps(scaled, cols, "Malware", classifiers or {"knn": NearestNeighbours(5), "tree": DecisionTree()})
 
 
 def stratified_split_report(spark: SparkSession, root: str) -> DataFrame:

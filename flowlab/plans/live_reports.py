@@ -205,13 +205,14 @@ def knn_classify_live_flows(spark: SparkSession, root: str, k: int = 5) -> DataF
     ranges = fit_minmax(flows, feats)
     train = apply_minmax(flows, ranges)
     live = apply_minmax(clean_live_flows(load_table(spark, root, "live_flows")).select("flow_id", *feats), ranges)
-    nb = knn_join(live, train, feats, k, query_id="flow_id", label="Malware")
-    agg = nb.groupBy("query_id").agg(F.count_if(F.col("label") == 1).alias("_ones"), F.count("*").alias("_n"))
-    return agg.select(
-        F.col("query_id").alias("flow_id"),
-        F.when(F.col("_ones") * 2 > F.col("_n"), 1).otherwise(0).cast("int").alias("prediction"),
-        (F.col("_ones") / F.col("_n")).alias("p_malware"),
-    )
+    return malware_votes(knn_join(live, train, feats, k, query_id="flow_id", label="Malware"))
+
+
+def malware_votes(neighbours: DataFrame) -> DataFrame:
+    """(flow_id, prediction, p_malware): the share of malware among each flow's neighbours; a tie is benign."""
+    share = F.count_if(F.col("label") == 1) / F.count("*")
+    return neighbours.groupBy(F.col("query_id").alias("flow_id")).agg(share.alias("p_malware")).select(
+        "flow_id", (F.col("p_malware") > 0.5).cast("int").alias("prediction"), "p_malware")
 
 
 def watchlist_hits(spark: SparkSession, root: str) -> DataFrame:
