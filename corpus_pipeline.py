@@ -23,8 +23,21 @@ from flowlab.llm.tokens import with_token_counts
 LEAST_QUALITY = 0.7
 
 
+# Rows that Spark hands to a Python worker at a time.  Documents are large rows, and every
+# worker of an executor holds a batch of them beside the executor's own memory.
+TEXTS_IN_BATCH = 500
+
+
+def _small_batches(spark: SparkSession) -> None:
+    """Lower the session's batch size if it is above TEXTS_IN_BATCH; results don't depend on it."""
+    name = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if not 0 < int(spark.conf.get(name)) <= TEXTS_IN_BATCH:
+        spark.conf.set(name, str(TEXTS_IN_BATCH))
+
+
 def keep_good(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Leave out the documents that the quality classifier rejects."""
+    _small_batches(spark)
     labels = read_table(spark, root, "labels").where(learning_part("doc_id"))
     scored = score_quality(docs, fit_quality(docs, labels), score_col="quality score")
     return scored.where(F.col("quality score") >= LEAST_QUALITY).select(*docs.columns)
@@ -36,6 +49,7 @@ def keep_one_of_each(spark: SparkSession, docs: DataFrame, root: str) -> DataFra
     Rows with the same id and text count as one document.  Documents without an id
     are compared for equal texts only.
     """
+    _small_batches(spark)
     groups = near_duplicates(docs.where("doc_id is not null"))
     kept = stored(groups.groupBy("doc_id").agg(F.count("*").alias("rows"), F.max(F.col("doc_id") == F.col("component_id")).alias("first"))
                   .where("first").select("doc_id", "rows"), "kept-ids")
@@ -46,17 +60,20 @@ def keep_one_of_each(spark: SparkSession, docs: DataFrame, root: str) -> DataFra
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Cut passages of benchmark items out; a document that consists mostly of them goes."""
+    _small_batches(spark)
     found = benchmark_passages(docs, read_table(spark, root, "benchmark"))
     return _recounted(remove_passages(found), docs.columns)
 
 
 def without_personal_data(spark: SparkSession, docs: DataFrame, root: str, key: str = "change this key") -> DataFrame:
     """Replace personal data with pseudonyms that stay the same across documents."""
+    _small_batches(spark)
     return _recounted(pseudonymize(docs, key, count_col=None), docs.columns)
 
 
 def packed(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Put documents of similar length into batches."""
+    _small_batches(spark)
     return pack_documents(with_token_counts(docs))
 
 
