@@ -2,18 +2,20 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from ..session import ship_package
 from .tables import read_table, stored
 from .tokens import with_token_counts
 
 BUCKETS = 16
 TOKENS_PER_BATCH = 65_536
-# Rows that are numbered together within a bucket.
-BLOCK = 50_000
 
 
 def rounded_length(tokens: F.Column) -> F.Column:
@@ -62,25 +64,37 @@ def pack_documents(docs: DataFrame, length_col: str = "n_tokens", id_col: str =
     bucket may hold fewer.  Documents of null or no length count as one token; none
     is left out, and repeated rows get slots of their own.
     """
-    docs = stored(docs.withColumn("own length", rounded_length(F.coalesce(length_col, F.lit(0)))), "packing-input")
-    histogram = docs.groupBy("own length").count().orderBy("own length").toPandas()
+    kept = docs.drop("padded_length", "batch_id", "batch_slot").withColumn("own length", rounded_length(F.coalesce(length_col, F.lit(0))))
+    schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in kept.schema)
+    ship_package(docs.sparkSession)
+    # Texts stay where they are: each partition numbers its own documents of a length.
+    rows = stored(kept.mapInArrow(_number_by_length, f"{schema}, `own number` bigint").withColumn("own part", F.spark_partition_id()), "packing-input")
+
+    # One row for each length and partition.
+    sizes = rows.groupBy("own length", "own part").count()
+    histogram = sizes.groupBy("own length").agg(F.sum("count").alias("count")).orderBy("own length").toPandas()
     ends = best_boundaries(histogram["own length"].to_numpy(), histogram["count"].to_numpy(), buckets)
     padded = F.coalesce(*(F.when(F.col("own length") <= end, F.lit(end).cast("bigint")) for end in ends), F.lit(0).cast("bigint"))
+    upto = F.sum("count").over(Window.partitionBy("padded_length").orderBy("own part", "own length"))
+    starts = sizes.withColumn("padded_length", padded).select("own length", "own part", "padded_length", (upto - F.col("count")).alias("own start"))
 
-    blocks = int(docs.count() // BLOCK) + 1
-    rows = (docs.drop("padded_length", "batch_id", "batch_slot").withColumn("padded_length", padded)
-            .withColumn("block", F.pmod(F.xxhash64(id_col), F.lit(blocks)).cast("int")))
-    # The sizes of blocks, at most BUCKETS for each BLOCK rows, tell where the numbers of each block start.
-    sizes = rows.groupBy("padded_length", "block").count()
-    offsets = sizes.select("padded_length", "block", (F.sum("count").over(
-        Window.partitionBy("padded_length").orderBy("block")) - F.col("count")).alias("offset"))
-    place = (F.row_number().over(Window.partitionBy("padded_length", "block").orderBy(id_col))
-             + F.col("offset") - 1)
     fits = F.greatest(F.lit(1), F.floor(F.lit(tokens_per_batch) / F.col("padded_length")))
-    return (rows.join(offsets, ["padded_length", "block"]).withColumn("place", place)
-            .withColumn("batch_id", F.concat_ws("-", "padded_length", F.floor(F.col("place") / fits)))
-            .withColumn("batch_slot", (F.col("place") % fits).cast("int"))
-            .drop("own length", "block", "offset", "place"))
+    place = F.col("own start") + F.col("own number")
+    return (rows.join(starts, ["own length", "own part"])
+            .withColumn("batch_id", F.concat_ws("-", "padded_length", F.floor(place / fits)))
+            .withColumn("batch_slot", (place % fits).cast("int"))
+            .drop("own length", "own part", "own number", "own start"))
+
+
+def _number_by_length(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Adds how many earlier rows of the partition have the same ``own length``."""
+    seen: dict[int, int] = {}
+    for batch in batches:
+        numbers = []
+        for length in batch.column("own length").to_pylist():
+            numbers.append(seen.get(length, 0))
+            seen[length] = numbers[-1] + 1
+        yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(numbers, pa.int64())], names=[*batch.schema.names, "own number"])
 
 
 def packed_documents(spark: SparkSession, root: str) -> DataFrame:

@@ -133,6 +133,10 @@ def test_every_document_is_packed_within_the_budget(spark):
     assert ((batches["size"] * batches.length <= 4_000) | (batches["size"] == 1)).all()
     assert (batches["last"] + 1 == batches["size"]).all()
     assert pack_documents(docs.limit(0)).count() == 0
+    clashing = docs.withColumns({"block": F.lit("own"), "offset": F.lit(1), "place": F.lit(2), "batch_id": F.lit("old")})
+    packed = pack_documents(clashing.repartition(5), tokens_per_batch=4_000).toPandas()
+    assert set(packed.block) == {"own"} and set(packed.offset) == {1} and "old" not in set(packed.batch_id)
+    assert not packed.duplicated(["batch_id", "batch_slot"]).any()
 
 
 def test_rollup_equals_a_recount_after_changes(spark, tmp_path):
