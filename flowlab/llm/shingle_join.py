@@ -12,7 +12,7 @@ from pyspark.sql.window import Window
 from ..session import ship_package
 from .components import connected_components
 from .prefix_tree import linked_labels
-from .tables import map_chunks, read_table, stored
+from .tables import lookup, map_chunks, read_table, stored
 
 # n-grams that are known to be frequent come last in the global order.  So many of
 # them fit a task's memory (8 bytes each); the others are ordered by their hash.
@@ -25,8 +25,6 @@ BLOCK_NGRAMS = 4_000_000
 
 # Two similar sets share at least one in so many of their n-grams among the first ones that are exchanged.
 SHARED_SHARE = 20
-# Documents that are looked up by a broadcast table at most; beyond that, the texts are shuffled.
-BROADCAST_ROWS = 500_000
 
 _LAST = np.uint64(1 << 63)
 
@@ -89,8 +87,8 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     shared = _shared_ngrams(docs, size, percent, frequent, classes.count())
     members = stored(shared.groupBy("set_key").count().join(sets, "set_key").where(F.col("count") >= _needed(percent))
                      .select("id", "set_key", "n"), "ngram-members")
-    bodies = stored(map_chunks(docs.join(_lookup(members), "id"), _SetBodies(size), "set_key long, n long, grams binary"), "ngram-bodies")
-    shared = shared.join(members.select("set_key"), "set_key", "left_semi")
+    bodies = stored(map_chunks(docs.join(lookup(members), "id"), _SetBodies(size), "set_key long, n long, grams binary"), "ngram-bodies")
+    shared = shared.join(lookup(members.select("set_key")), "set_key", "left_semi")
     leaders = (shared.groupBy("gram").agg(F.min("set_key").alias("leader"), F.max("set_key").alias("other"))
                .where("leader <> other").select("gram", "leader"))
     shared = stored(shared.join(leaders, "gram"), "ngram-shared")
@@ -232,9 +230,9 @@ def _remaining(shared: DataFrame, groups: DataFrame, bodies: DataFrame, percent:
     pieces of its largest group meet only the pieces of the others, and those meet
     each other.
     """
-    held = (shared.select("gram", "set_key").join(groups.withColumnRenamed("id", "set_key"), "set_key", "left")
-            .join(bodies.select("set_key", "n"), "set_key")
-            .select("gram", "set_key", "n", F.coalesce("component", "set_key").alias("label")))
+    labels = stored(bodies.select("set_key", "n").join(groups.withColumnRenamed("id", "set_key"), "set_key", "left")
+                    .select("set_key", "n", F.coalesce("component", "set_key").alias("label")), "set-labels")
+    held = shared.select("gram", "set_key").join(lookup(labels), "set_key")
     rarest = Window.partitionBy("set_key").orderBy("sets", "gram")
     least = F.count("*").over(Window.partitionBy("set_key")) - _needed(percent) + 1
     held = (_in_several_groups(held).withColumns({"place": F.row_number().over(rarest), "kept": least})
@@ -260,11 +258,6 @@ def _remaining(shared: DataFrame, groups: DataFrame, bodies: DataFrame, percent:
             .select("block", F.explode(cells).alias("cell"), "set_key", "label"))
 
 
-def _lookup(table: DataFrame) -> DataFrame:
-    """A stored table of ids for a join with texts or sets, which then stay where they are if it is small."""
-    return F.broadcast(table) if table.count() <= BROADCAST_ROWS else table
-
-
 def _in_several_groups(held: DataFrame) -> DataFrame:
     """The rows whose n-gram occurs in different groups, with the smallest of them and the number of sets."""
     mixed = (held.groupBy("gram").agg(F.min("label").alias("block"), F.max("label").alias("other"), F.count("*").alias("sets"))
@@ -284,7 +277,7 @@ def _linked(bodies: DataFrame, cells: DataFrame, percent: int) -> DataFrame:
         new = after != before
         return pa.table({"set_key": np.concatenate([keys[new], before[new]]), "label": np.concatenate([after[new]] * 2)})
 
-    rows = bodies.select("set_key", "grams").join(_lookup(stored(cells, "ngram-cells")), "set_key")
+    rows = bodies.select("set_key", "grams").join(lookup(stored(cells, "ngram-cells")), "set_key")
     return stored(rows.groupBy("block", "cell").applyInArrow(link, "set_key long, label long").distinct(), "ngram-links")
 
 

@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 
 from ..session import ship_package, work_dir
 
+# Rows that a table of ids may have to be broadcast; beyond that, the texts are shuffled.
+BROADCAST_ROWS = 500_000
 # Texts handled together inside a task.  It bounds the memory of the arrays that
 # are built for them, whatever the size of the Arrow batches is.
 TEXTS_AT_ONCE = 1000
@@ -30,6 +32,11 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def lookup(table: DataFrame) -> DataFrame:
+    """A stored table of ids for a join with texts or sets, which then stay where they are if it is small."""
+    return F.broadcast(table) if table.count() <= BROADCAST_ROWS else table
+
+
 def map_chunks(df: DataFrame, function: Callable[[dict[str, list]], dict[str, list]], schema: str) -> DataFrame:
     """Apply `function` to the columns (as lists) of at most TEXTS_AT_ONCE rows at a time."""
     ship_package(df.sparkSession)
