@@ -16,13 +16,11 @@ from flowlab.llm.packing import pack_documents
 from flowlab.llm.pseudonyms import pseudonymize
 from flowlab.llm.quality import fit_quality, score_quality
 from flowlab.llm.shingle_join import near_duplicates
-from flowlab.llm.tables import learning_part, read_table, stored
+from flowlab.llm.tables import learning_part, lookup, read_table, stored
 from flowlab.llm.tokens import with_token_counts
 
 # Documents with a lower probability of being good are left out.
 LEAST_QUALITY = 0.7
-
-
 # Rows that Spark hands to a Python worker at a time.  Documents are large rows, and every
 # worker of an executor holds a batch of them beside the executor's own memory.
 TEXTS_IN_BATCH = 500
@@ -51,10 +49,12 @@ def keep_one_of_each(spark: SparkSession, docs: DataFrame, root: str) -> DataFra
     """
     _small_batches(spark)
     groups = near_duplicates(docs.where("doc_id is not null"))
-    kept = stored(groups.groupBy("doc_id").agg(F.count("*").alias("rows"), F.max(F.col("doc_id") == F.col("component_id")).alias("first"))
-                  .where("first").select("doc_id", "rows"), "kept-ids")
-    once = docs.join(kept.where("rows = 1"), "doc_id", "left_semi").select(*docs.columns)
-    again = docs.join(kept.where("rows > 1"), "doc_id", "left_semi").select(*docs.columns)
+    ids = groups.groupBy("doc_id").agg(F.count("*").alias("rows"), F.max(F.col("doc_id") == F.col("component_id")).alias("first"))
+    # Few documents are copies, so the ids of these are looked up, not of those that stay.
+    special = stored(ids.where("rows > 1 or not first"), "copied-ids")
+    repeated = lookup(special.where("first").select("doc_id"))
+    once = docs.where("doc_id is not null").join(lookup(special.select("doc_id")), "doc_id", "left_anti").select(*docs.columns)
+    again = docs.join(repeated, "doc_id", "left_semi").select(*docs.columns)
     return once.unionByName(again.unionByName(docs.where("doc_id is null")).dropDuplicates(["doc_id", "text"]))
 
 
