@@ -14,6 +14,7 @@ from ..operators.metrics import binary_counts, with_rates
 from ..operators.scale import apply_minmax, fit_minmax, ranges_frame
 from ..operators.split import holdout_split, stratified_split, three_way_split
 from ..schema import ALL_FEATURES
+from ..sources.results import save_result
 from .flows import clean_flows
 
 
@@ -32,17 +33,18 @@ class KnnSetup:
         self.test = self.scaled.where(F.col("split") == "test")
 
 
-def knn_malware_report(spark: SparkSession, root: str, k: int = 5) -> DataFrame:
-    """One row: n_train, n_test, confusion counts and accuracy, recall, precision of k-NN."""
+def knn_malware_report(spark: SparkSession, root: str, k: int = 5, out_dir: str | None = None) -> DataFrame:
+    """One row: n_train, n_test, confusion counts and accuracy, recall, precision of k-NN; also written as a table."""
     s = KnnSetup(spark, root)
     pred = knn_predict(s.test, s.train, s.features, s.label, k)
     scored = pred.join(s.test.select("row_id", s.label), "row_id")
     counts = with_rates(binary_counts(scored, s.label, "prediction"))
     n_train = s.train.count()
-    return counts.select(
+    report = counts.select(
         F.lit(n_train).cast("bigint").alias("n_train"), F.col("n").alias("n_test"), "tp", "fp", "fn", "tn",
         "accuracy", "recall", "precision",
     )
+    return save_result(report, "knn_malware_report", out_dir)
 
 
 def knn_join_report(spark: SparkSession, root: str, k: int = 5) -> DataFrame:

@@ -21,7 +21,8 @@ from ..operators.scale import apply_minmax, fit_minmax
 from ..operators.tree import TreeModel, predict_leaves, with_class_labels
 from ..operators.tree_table import fit_trees
 from ..schema import FIELDS, LIVE_FEATURES
-from ..session import path_exists, shared_dir
+from ..session import shared_dir
+from ..sources.results import load_result, save_result
 from ..sources.tables import load_table
 from .flows import clean_flows
 
@@ -85,24 +86,17 @@ FROM ranked WHERE pos = 1
 
 
 def verdict_merge_job(spark: SparkSession, root: str, labels_dir: str | None = None) -> DataFrame:
-    """Upsert verdicts into the labels table at `labels_dir` (keyed by flow_id) and return it.
+    """Upsert verdicts into the table ``live_labels`` (keyed by flow_id) and return it.
 
-    The table stores the verdicts it was built from; new verdicts are merged
-    by verdict_id, so running again on the same verdicts leaves it unchanged.
+    All verdicts seen so far are kept beside it and merged by verdict_id, so running
+    again on the same verdicts changes nothing, and a late verdict finds the earlier ones.
     """
     verdicts = load_table(spark, root, "flow_verdicts")
-    if labels_dir is not None:
-        log = f"{labels_dir}/verdicts"
-        if path_exists(spark, log):
-            verdicts = spark.read.parquet(log).unionByName(verdicts)
-        merged_log = verdicts.dropDuplicates(["verdict_id"])
-        staged = f"{labels_dir}/staged"
-        merged_log.write.mode("overwrite").parquet(staged)
-        spark.read.parquet(staged).write.mode("overwrite").parquet(log)
-        labels = merge_verdicts(spark.read.parquet(log))
-        labels.write.mode("overwrite").parquet(f"{labels_dir}/labels")
-        return spark.read.parquet(f"{labels_dir}/labels")
-    return merge_verdicts(verdicts)
+    known = load_result(spark, "seen_verdicts", labels_dir)
+    if known is not None:
+        verdicts = known.unionByName(verdicts)
+    seen = save_result(verdicts.dropDuplicates(["verdict_id"]), "seen_verdicts", labels_dir)
+    return save_result(merge_verdicts(seen), "live_labels", labels_dir)
 
 
 def malware_model(flows: DataFrame, **kw) -> TreeModel:
@@ -179,12 +173,14 @@ def suspect_clients(spark: SparkSession, root: str) -> DataFrame:
     return per.where(F.col("n_flagged") > 0)
 
 
-def tree_classify_live_apps(spark: SparkSession, root: str) -> DataFrame:
+def tree_classify_live_apps(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """The application behind each live flow, also written as a table keyed by flow_id."""
     flows = clean_flows(spark, root)
     model = app_model(flows)
     live = clean_live_flows(load_table(spark, root, "live_flows"))
     routed = predict_leaves({0: model}, live, keep=["flow_id"])
-    return with_class_labels(routed, model.classes, out="predicted_app").select("flow_id", "predicted_app")
+    found = with_class_labels(routed, model.classes, out="predicted_app").select("flow_id", "predicted_app")
+    return save_result(found, "live_apps", out_dir)
 
 
 def live_app_accuracy(spark: SparkSession, root: str) -> DataFrame:
@@ -198,14 +194,18 @@ def live_app_accuracy(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def knn_classify_live_flows(spark: SparkSession, root: str, k: int = 5) -> DataFrame:
-    """Malware by 5-NN over all clean capture flows, 11 live features, min-max scaled on the candidates."""
+def knn_classify_live_flows(spark: SparkSession, root: str, k: int = 5, out_dir: str | None = None) -> DataFrame:
+    """Malware by 5-NN over all clean capture flows, 11 live features, min-max scaled on the candidates.
+
+    The predictions are also written as a table keyed by flow_id.
+    """
     feats = list(LIVE_FEATURES)
     flows = clean_flows(spark, root).select("row_id", "Malware", *feats)
     ranges = fit_minmax(flows, feats)
     train = apply_minmax(flows, ranges)
     live = apply_minmax(clean_live_flows(load_table(spark, root, "live_flows")).select("flow_id", *feats), ranges)
-    return malware_votes(knn_join(live, train, feats, k, query_id="flow_id", label="Malware"))
+    votes = malware_votes(knn_join(live, train, feats, k, query_id="flow_id", label="Malware"))
+    return save_result(votes, "live_malware", out_dir)
 
 
 def malware_votes(neighbours: DataFrame) -> DataFrame:

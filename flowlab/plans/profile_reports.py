@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..operators import profile
+from ..operators.columns import binarize_label, drop_columns, normalize_column_names, select_features
 from ..operators.split import sample_rows, stratified_split
-from ..schema import ALL_FEATURES
+from ..schema import ADDRESS_FIELDS, ALL_FEATURES, EXPORT_HEADERS, NO_ADDRESS_FEATURES
 from .flows import clean_flows
 
 PROFILED = [*ALL_FEATURES, "Malware"]
@@ -123,3 +124,21 @@ def port_service_profile(spark: SparkSession, root: str) -> DataFrame:
         F.count("*").alias("n_flows"), F.sum("Bytes").alias("total_bytes"),
         F.sum(F.col("Malware").cast("bigint")).alias("n_malware"), F.avg(F.col("Malware").cast("double")).alias("malware_share"),
     )
+
+
+def model_table(exported: DataFrame, label: str = "Malware", features: list[str] | None = None) -> DataFrame:
+    """The table a model learns from, made from a table with export headers.
+
+    Headers get their ASCII names, the label becomes 0 or 1, and of the other columns
+    only the wanted features stay, in the order of the table.
+    """
+    named = binarize_label(normalize_column_names(exported, ascii_names=True), label)
+    kept = select_features(named, ["row_id", label, *(features or NO_ADDRESS_FEATURES)])
+    return drop_columns(kept, [c for c in ADDRESS_FIELDS if c in kept.columns])
+
+
+def prepared_model_table(spark: SparkSession, root: str) -> DataFrame:
+    """The clean flows as they come with export headers, prepared for the malware tree."""
+    headers = {ascii_name: header for header, ascii_name in EXPORT_HEADERS}
+    flows = clean_flows(spark, root)
+    return model_table(flows.select(*[F.col(c).alias(headers.get(c, c)) for c in flows.columns]))
