@@ -21,7 +21,7 @@ from ..operators.scale import apply_minmax, fit_minmax
 from ..operators.tree import TreeModel, predict_leaves, with_class_labels
 from ..operators.tree_table import fit_trees
 from ..schema import FIELDS, LIVE_FEATURES
-from ..session import shared_dir
+from ..session import shared_dir, work_dir
 from ..sources.results import load_result, save_result
 from ..sources.tables import load_table
 from .flows import clean_flows
@@ -90,7 +90,9 @@ def verdict_merge_job(spark: SparkSession, root: str, labels_dir: str | None = N
 
     All verdicts seen so far are kept beside it and merged by verdict_id, so running
     again on the same verdicts changes nothing, and a late verdict finds the earlier ones.
+    Without `labels_dir`, the table begins anew in a folder of its own.
     """
+    labels_dir = labels_dir or work_dir(spark, "labels")
     verdicts = load_table(spark, root, "flow_verdicts")
     known = load_result(spark, "seen_verdicts", labels_dir)
     if known is not None:
