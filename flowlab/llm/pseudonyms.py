@@ -42,9 +42,10 @@ PATTERNS = {
 _STARTS = r"(?=[0-9+(A-Fa-f])"
 ANY_VALUE = PATTERNS["email"] + "|" + _STARTS + "(?:" + "|".join(p for kind, p in PATTERNS.items() if kind != "email") + ")"
 
-# 400 years from here have 146,097 = 189 * 773 days.
+# 400 years from here have 146,097 = 189 * 773 days; 88,497 = 9 * 9833 of them are after the 12th of a month.
 _FIRST_DAY = "1800-01-01"
-_DATE_FORMS = ("yyyy-MM-dd", "dd/MM/yyyy", "MM/dd/yyyy", "dd.MM.yyyy")
+_MONTH_FIRST = "MM/dd/yyyy"
+_DATE_FORMS = ("yyyy-MM-dd", "dd/MM/yyyy", _MONTH_FIRST, "dd.MM.yyyy")
 
 
 def _hash(key: str, *parts: Column) -> Column:
@@ -138,16 +139,38 @@ def _ip(value: Column, key: str) -> Column:
 
 
 def _date(value: Column, key: str) -> Column:
+    """The same day gets the same pseudonym in every form, but for month-first dates.
+
+    'MM/dd/yyyy' is only taken for month-first if it can't be read day-first, so if its
+    day is after the 12th.  Such dates are permuted among themselves: a pseudonym can
+    then be read in one way only, and different dates never meet in one.
+    """
+    first = F.lit(_FIRST_DAY).cast("date")
+
     def in_form(form: str) -> Column:
-        day = F.when(F.length(value) == len(form), F.datediff(F.try_to_date(value, form), F.lit(_FIRST_DAY).cast("date")))
-        pair = permuted(F.floor(day / 773), day % 773, 189, 773, "date", key)
-        moved = _bound(pair, lambda p: F.date_format(
-            F.date_add(F.lit(_FIRST_DAY).cast("date"), (p["l"] * 773 + p["r"]).cast("int")), form))
-        return F.when(day.between(0, 146_096), moved)
+        date = F.when(F.length(value) == len(form), F.try_to_date(value, form))
+        day = F.datediff(date, first)
+        if form == _MONTH_FIRST:
+            rank = day - 12 * ((F.year(date) - F.year(first)) * 12 + F.month(date))
+            pair = permuted(F.floor(rank / 9833), rank % 9833, 9, 9833, "month-first date", key)
+            moved = _bound(pair, lambda p: _late_day(p["l"] * 9833 + p["r"], first))
+        else:
+            pair = permuted(F.floor(day / 773), day % 773, 189, 773, "date", key)
+            moved = _bound(pair, lambda p: F.date_add(first, (p["l"] * 773 + p["r"]).cast("int")))
+        return F.when(day.between(0, 146_096), F.date_format(moved, form))
 
     return F.coalesce(*map(in_form, _DATE_FORMS))
 
 
+def _late_day(rank: Column, first: Column) -> Column:
+    """The date with this rank, from 0, among all dates after the 12th of a month."""
+    before = lambda month: F.datediff(F.add_months(first, month), first) - 12 * month
+    guess = F.floor(rank * 4800 / 88_497).cast("int")
+    month = F.array_max(F.filter(F.transform(F.array(*map(F.lit, (-1, 0, 1))), lambda near: guess + near),
+                                 lambda m: (m >= 0) & (before(m) <= rank)))
+    return F.date_add(first, (rank + 12 * (month + 1)).cast("int"))
+
+
 def _email(value: Column, key: str) -> Column:
     name, host = F.lower(value), F.lower(F.substring_index(value, "@", -1))
     return F.concat(F.lit("u"), F.substring(_hash(key, F.lit("email"), name), 1, 20), F.lit("@h"),
