@@ -71,7 +71,8 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
     Blocks are split at a fixed size, so a group of any size is spread over tasks.
     Null or empty texts have no n-grams and link with nothing, nor do documents
-    without an id, whose component is null; repeated ids are returned as they come.
+    without an id, whose component is null; repeated ids are returned as they come,
+    each with the set of its own text.
     Other columns are ignored.
     """
     spark = docs.sparkSession
@@ -138,8 +139,14 @@ class _SetBodies:
         self.size = size
 
     def __call__(self, rows: dict[str, list]) -> dict[str, list]:
-        return {"set_key": rows["set_key"], "n": rows["n"],
-                "grams": [ngram_hashes(text, self.size).tobytes() for text in rows["text"]]}
+        out: dict[str, list] = {"set_key": [], "n": [], "grams": []}
+        for key, text in zip(rows["set_key"], rows["text"]):
+            grams = ngram_hashes(text, self.size)
+            if _set_key(grams) == key:  # another text can have the same id
+                out["set_key"].append(key)
+                out["n"].append(len(grams))
+                out["grams"].append(grams.tobytes())
+        return out
 
 
 def _shared_ngrams(docs: DataFrame, size: int, percent: int, frequent: np.ndarray, n_docs: int) -> DataFrame:

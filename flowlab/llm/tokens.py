@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 from functools import lru_cache
 
 from pyspark import SparkFiles
@@ -13,8 +14,8 @@ from .tables import map_chunks
 
 # How these vocabularies split a text before they merge bytes.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-# Longer runs without a split are counted in pieces of so many characters, since merging takes longer with each byte.
-LONGEST_RUN = 20_000
+# Runs of white space that are split off beforehand: the look-ahead above can't take a million of them.
+_LONG_SPACE = re.compile("[\\t-\\r \\x85\\xa0\\u1680\\u2000-\\u200a\\u2028\\u2029\\u202f\\u205f\\u3000]{100000,}")
 
 
 def default_vocabulary() -> str:
@@ -23,12 +24,26 @@ def default_vocabulary() -> str:
 
 
 @lru_cache(maxsize=2)
-def _encoding(path: str):
+def _encodings(path: str):
+    """The vocabulary with its own split, and with none for white space."""
     import tiktoken
 
     with open(path, "rb") as lines:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    return tiktoken.Encoding(os.path.basename(path), pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    return [tiktoken.Encoding(os.path.basename(path), pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
+            for pattern in (SPLIT_PATTERN, r"\s+")]
+
+
+def count_tokens(text: str | None, path: str) -> int:
+    """The number of tokens of a whole text with the vocabulary in a rank file."""
+    text = text or ""
+    words, spaces = _encodings(path)
+    total = at = 0
+    for run in _LONG_SPACE.finditer(text):
+        end = run.end() - (run.end() < len(text))  # the last space belongs to the word after it
+        total += len(words.encode_ordinary(text[at:run.start()])) + len(spaces.encode_ordinary(text[run.start():end]))
+        at = end
+    return total + len(words.encode_ordinary(text[at:]))
 
 
 class _Counter:
@@ -36,15 +51,8 @@ class _Counter:
         self.name, self.text_col, self.count_col = name, text_col, count_col
 
     def __call__(self, rows: dict[str, list]) -> dict[str, list]:
-        encode = _encoding(SparkFiles.get(self.name)).encode_ordinary
-        return rows | {self.count_col: [
-            sum(len(encode(piece)) for piece in _pieces(text or "")) for text in rows[self.text_col]]}
-
-
-def _pieces(text: str) -> list[str]:
-    if len(text) <= LONGEST_RUN or max(map(len, text.split()), default=len(text)) <= LONGEST_RUN:
-        return [text]
-    return [text[at:at + LONGEST_RUN] for at in range(0, len(text), LONGEST_RUN)]
+        path = SparkFiles.get(self.name)
+        return rows | {self.count_col: [count_tokens(text, path) for text in rows[self.text_col]]}
 
 
 def with_token_counts(docs: DataFrame, vocabulary: str | None = None, text_col: str = "text",
