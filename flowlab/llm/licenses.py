@@ -102,17 +102,17 @@ def differences(index: int, words: tuple[str, ...]) -> tuple[int, int, tuple[str
         for j, word in enumerate(words):
             row.append(min(above[j] + 2 * (own != word), above[j + 1] + 1, row[j] + 1))
         costs.append(row)
-    end = j = min(range(len(words) + 1), key=costs[-1].__getitem__)
+    end = j = min(range(len(words), -1, -1), key=costs[-1].__getitem__)  # the longest of the nearest
     i, changes = len(known), []
     while i:
         if j and known[i - 1] == words[j - 1]:
             i, j = i - 1, j - 1
-        elif costs[i][j] == costs[i - 1][j] + 1:
-            i -= 1
-            changes.append("-" + known[i])
-        else:
+        elif j and costs[i][j] == costs[i][j - 1] + 1:
             j -= 1
             changes.append("+" + words[j])
+        else:
+            i -= 1
+            changes.append("-" + known[i])
     return j, end, tuple(reversed(changes))
 
 
