@@ -1,8 +1,10 @@
 """Pseudonyms, page texts, vector links and the corpus pipeline, on small made-up rows."""
 
 import re
+import time
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from flowlab.llm.components import connected_components
@@ -95,6 +97,26 @@ def test_main_text_inside_wrappers_named_like_surroundings():
         assert main_text(page) == "Title\n" + text.strip()
 
 
+@pytest.mark.parametrize("page, rest", [
+    ("<article><h1>T</h1><p>{0}</p><p>{0}</p></article><article><h2>Buy</h2><p>Cheap, good, new things.</p></article>", "T|{0}|{0}"),
+    ("<div><h1>T</h1><p>{0}</p><p>{0}</p></div><div><p>Cheap, good, new things.</p></div>", "T|{0}|{0}"),
+    ("<article><h1><a href=x>T</a></h1><p>{0}</p><ul><li><a href=1>Source one</a><li><a href=2>Two</a></ul></article>", "T|{0}|Source one|Two"),
+    ("<main><h1>T</h1><article><p>{0}</p><ul><li><a href=1>One</a></ul></article><article><p>Cheap, good things.</p></article></main>", "T|{0}|One"),
+    ("<article><p>{0} So <math><mi>x</mi><mo>=</mo><mn>2</mn></math> holds.</p></article>", "{0} So x=2 holds."),
+    ("<article><table><tr><td><p>{0}<td>Two<tr><td>Three</table></article>", "{0}|Two|Three"),
+])
+def test_main_text_drops_other_articles_and_nothing_else(page, rest):
+    long = ("A long sentence, with commas, and a stop. " * 8).strip()
+    assert main_text(f"<body><nav>Menu</nav>{page.format(long)}</body>") == rest.format(long).replace("|", "\n")
+
+
+def test_deep_pages_take_time_in_proportion_to_their_length():
+    for part in ("<div>", "<div class=widget>text, more", "<main></main><div>", "<ul><li>"):
+        start = time.process_time()
+        assert main_text(part * 50_000 + "<p>last, word.")
+        assert time.process_time() - start < 20
+
+
 def test_vector_links_against_all_pairs(spark):
     rng = np.random.default_rng(6)
     centres = rng.normal(size=(150, 24))
