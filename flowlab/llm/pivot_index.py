@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from ..session import ship_package
 from .components import connected_components
-from .tables import map_chunks, read_table, stored
+from .tables import lookup, map_chunks, read_table, stored
 
 # A vector is described by its nearest pivots, so many of them.
 NEAREST = 12
@@ -17,8 +17,12 @@ NEAREST = 12
 SHARED = 3
 # More vectors get more pivots, between these numbers, which keeps the inverted lists short.
 FEWEST_PIVOTS, MOST_PIVOTS = 128, 8192
-# Vectors that one task compares with each other; longer inverted lists are split.
+# Vectors of which one task counts the shared pivots; longer inverted lists are split.
 BLOCK = 2_000
+# A list of more blocks than this is split by the next shared pivot, as long as there is one.
+MOST_PIECES = 12
+# Pairs whose cosine is computed at once.
+PAIRS_AT_ONCE = 100_000
 
 
 def choose_pivots(vectors: DataFrame, count: int) -> tuple[np.ndarray, np.ndarray]:
@@ -28,7 +32,8 @@ def choose_pivots(vectors: DataFrame, count: int) -> tuple[np.ndarray, np.ndarra
     directions where the sample has too few.  Random directions order near vectors
     alike however densely the table lies.  The centre is the sample's mean, moved to
     at most half a unit from zero: that spreads vectors that all point one way, and
-    still no unit vector is so near to it that similar ones look different.
+    still no unit vector is so near to it that similar ones look different.  Pivots
+    that are near to many rows of the sample come last.
     """
     sample = vectors.orderBy(F.xxhash64("id"), "id").limit(8 * count).select("vector").toPandas()["vector"]
     units = _units(sample, max(map(len, sample), default=0))
@@ -44,7 +49,14 @@ def choose_pivots(vectors: DataFrame, count: int) -> tuple[np.ndarray, np.ndarra
             if not filled or (chosen[:filled] @ one).max() < 0.7:
                 chosen[filled] = one
                 filled += 1
-    return centre, chosen[:filled]
+    chosen = chosen[:filled]
+    common = np.bincount(_nearest(units - centre, chosen).ravel(), minlength=filled)
+    return centre, chosen[np.argsort(common, kind="stable")]
+
+
+def _nearest(seen: np.ndarray, pivots: np.ndarray) -> np.ndarray:
+    """The numbers of the NEAREST pivots of every row, nearest first."""
+    return np.argsort(-(seen @ pivots.T), axis=1, kind="stable")[:, :NEAREST]
 
 
 def _units(vectors, size: int) -> np.ndarray:
@@ -57,16 +69,15 @@ def _units(vectors, size: int) -> np.ndarray:
 
 
 class _Describe:
-    """The nearest pivots of every vector, nearest first."""
+    """The nearest pivots of every vector, ascending."""
 
     def __init__(self, pivots):
         self.pivots = pivots
 
     def __call__(self, rows: dict[str, list]) -> dict[str, list]:
         centre, pivots = self.pivots.value
-        seen = _units(rows["vector"], len(centre)) - centre
-        nearest = np.argsort(-(seen @ pivots.T), axis=1, kind="stable")[:, :NEAREST]
-        return rows | {"pivots": nearest.tolist()}
+        nearest = _nearest(_units(rows["vector"], len(centre)) - centre, pivots)
+        return rows | {"pivots": np.sort(nearest, axis=1).tolist()}
 
 
 def near_duplicate_vectors(table: DataFrame, id_col: str = "vec_id", vector_col: str = "embedding",
@@ -92,22 +103,17 @@ def near_duplicate_vectors(table: DataFrame, id_col: str = "vec_id", vector_col:
     same = ["label", "vector"]
     groups = stored(rows.where(sound).groupBy(*same).agg(F.min("id").alias("id"), F.count("*").alias("copies")), "vectors")
     n = groups.count()
-    pivots = spark.sparkContext.broadcast(choose_pivots(groups, int(np.clip(n * NEAREST // BLOCK, FEWEST_PIVOTS, MOST_PIVOTS))))
-    described = map_chunks(
-        groups.withColumn("label", F.struct("label", F.size("vector")).cast("string")), _Describe(pivots),
-        "label string, vector array<double>, id long, copies long, pivots array<int>")
-    listed = described.withColumn("pivot", F.explode("pivots"))
-    sizes = (described.select("label", F.explode("pivots").alias("pivot")).groupBy("label", "pivot").count()
-             .where("count > 1").select("label", "pivot", F.ceil(F.col("count") / BLOCK).cast("int").alias("pieces")))
-    own = F.pmod(F.xxhash64("id"), "pieces").cast("int")
-    cells = listed.join(sizes, ["label", "pivot"]).withColumn("piece", own).withColumn(
-        "cell", F.explode(F.transform(F.sequence(F.lit(0), F.col("pieces") - 1), lambda other: F.struct(
-            F.least(other, "piece").alias("a"), F.greatest(other, "piece").alias("b")))))
+    centre, pivots = choose_pivots(groups, int(np.clip(n * NEAREST // BLOCK, FEWEST_PIVOTS, MOST_PIVOTS)))
+    described = stored(map_chunks(
+        groups.withColumn("label", F.struct("label", F.size("vector")).cast("string")),
+        _Describe(spark.sparkContext.broadcast((centre, pivots))),
+        "label string, vector array<double>, id long, copies long, pivots array<int>"), "vector-pivots")
+    cells = _inverted_lists(described, min(NEAREST, len(pivots)))
 
     def verify(block: pa.Table) -> pa.Table:
         return _verified(block, similarity)
 
-    found = stored(cells.groupBy("label", "pivot", "cell").applyInArrow(
+    found = stored(cells.groupBy("label", "key", "cell").applyInArrow(
         verify, "id long, links long, smallest long"), "vector-links")
 
     links = found.groupBy("id").agg(F.sum("links").alias("links"))
@@ -120,34 +126,60 @@ def near_duplicate_vectors(table: DataFrame, id_col: str = "vec_id", vector_col:
             .select(F.col("id").alias(id_col), "n_links", "component_id", (F.col("id") == F.col("component_id")).alias("kept")))
 
 
+def _inverted_lists(described: DataFrame, nearest: int) -> DataFrame:
+    """Every vector in each block (`key`, `cell`) where it may meet others that share enough pivots.
+
+    `key` is the first pivot that such vectors share.  The last pivots of a vector need no
+    list, since too few others follow them; these are the commonest ones.  A long list is
+    split by the second pivot shared, and so on.  What is still long is cut into pieces,
+    and each meets itself and the others.
+    """
+    needed = max(1, min(SHARED, nearest))
+    rows, blocks = described.withColumn("key", F.array().cast("array<int>")), None
+    for depth in range(needed):
+        later = F.filter(F.slice("pivots", 1, nearest - needed + depth + 1),
+                         lambda p: (F.size("key") == 0) | (p > F.try_element_at("key", F.lit(-1))))
+        rows = rows.withColumn("key", F.explode(F.transform(later, lambda p: F.concat("key", F.array(p)))))
+        sizes = stored(rows.groupBy("label", "key").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("pieces"), F.count("*").alias("size"))
+                       .where("size > 1").drop("size"), "vector-lists")
+        split = F.lit(depth + 1 < needed) & (F.col("pieces") > MOST_PIECES)
+        whole = rows.join(lookup(sizes.where(~split)), ["label", "key"])
+        blocks = blocks.unionByName(whole) if blocks else whole
+        if sizes.where(split).isEmpty():
+            break
+        rows = rows.join(lookup(sizes.where(split).drop("pieces")), ["label", "key"])
+    return blocks.withColumn("piece", F.pmod(F.xxhash64("id"), "pieces").cast("int")).withColumn(
+        "cell", F.explode(F.transform(F.sequence(F.lit(0), F.col("pieces") - 1), lambda other: F.struct(
+            F.least(other, "piece").alias("a"), F.greatest(other, "piece").alias("b")))))
+
+
 def _verified(table: pa.Table, similarity: float) -> pa.Table:
-    """Compare the vectors of one piece of an inverted list with those of another, or with each other.
+    """Link the vectors of one piece of an inverted list with those of another, or with each other.
 
-    A pair belongs to the first pivot that both vectors have, so it is counted once.
+    The pivots that two vectors share are counted first, and only pairs with enough of
+    them are compared.  A pair belongs to the list of the first pivots that both vectors
+    have, so it is counted once.
     """
-    pivot, cell = table["pivot"][0].as_py(), table["cell"][0].as_py()
+    key, cell = np.array(table["key"][0].as_py()), table["cell"][0].as_py()
     ids, copies, piece = (table[c].to_numpy() for c in ("id", "copies", "piece"))
-    flat = table["vector"].combine_chunks().flatten().to_numpy()
-    unit = flat.reshape(len(ids), -1)
+    unit = table["vector"].combine_chunks().flatten().to_numpy().reshape(len(ids), -1)
     unit = unit / np.linalg.norm(unit, axis=1, keepdims=True)
-    listed = table["pivots"].combine_chunks().flatten().to_numpy().reshape(len(ids), -1)
-    left = np.flatnonzero(piece == cell["a"])
-    right = np.flatnonzero(piece == cell["b"])
-    a, b = np.nonzero(unit[left] @ unit[right].T >= similarity)
+    pivots = table["pivots"].combine_chunks().flatten().to_numpy().reshape(len(ids), -1)
+    left, right = np.flatnonzero(piece == cell["a"]), np.flatnonzero(piece == cell["b"])
+    a, b = np.nonzero(_shared_pivots(pivots, left, right) >= min(SHARED, pivots.shape[1]))
     a, b = left[a], right[b]
     if cell["a"] == cell["b"]:
         a, b = a[a < b], b[a < b]
+    near = np.zeros(len(a), dtype=bool)
+    for start in range(0, len(a), PAIRS_AT_ONCE):
+        part = slice(start, start + PAIRS_AT_ONCE)
+        near[part] = np.einsum("ij,ij->i", unit[a[part]], unit[b[part]]) >= similarity
+        found = start + np.flatnonzero(near[part])
+        near[found] = _belongs(pivots[a[found]], pivots[b[found]], key)
+    a, b = a[near], b[near]
     links, label = np.zeros(len(ids), dtype=np.int64), ids.copy()
-    for start in range(0, len(a), 100_000):
-        i, j = a[start:start + 100_000], b[start:start + 100_000]
-        both = (listed[i][:, :, None] == listed[j][:, None, :]).any(axis=2)
-        first = np.where(both, listed[i], np.iinfo(np.int32).max).min(axis=1)
-        mine = (both.sum(axis=1) >= min(SHARED, listed.shape[1])) & (first == pivot)
-        i, j = i[mine], j[mine]
-        np.add.at(links, i, copies[j])
-        np.add.at(links, j, copies[i])
-        a[start:start + 100_000][~mine] = -1
-    a, b = a[a >= 0], b[a >= 0]
+    np.add.at(links, a, copies[b])
+    np.add.at(links, b, copies[a])
     while len(a):
         smallest = np.minimum(label[a], label[b])
         before = label.copy()
@@ -159,6 +191,21 @@ def _verified(table: pa.Table, similarity: float) -> pa.Table:
     return pa.table({"id": ids[kept], "links": links[kept], "smallest": label[kept]})
 
 
+def _shared_pivots(pivots: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """How many pivots each row of `left` shares with each row of `right`."""
+    used, place = np.unique(pivots, return_inverse=True)
+    has = np.zeros((len(pivots), len(used)), dtype=np.float32)
+    has[np.arange(len(pivots))[:, None], place.reshape(pivots.shape)] = 1
+    return has[left] @ has[right].T
+
+
+def _belongs(ours: np.ndarray, theirs: np.ndarray, key: np.ndarray) -> np.ndarray:
+    """Whether `key` holds the first pivots that the rows share; all are ascending."""
+    both = (ours[:, :, None] == theirs[:, None, :]).any(axis=2)
+    first = np.sort(np.where(both, ours, np.iinfo(np.int32).max), axis=1)[:, :len(key)]
+    return (first == key).all(axis=1)
+
+
 def near_duplicate_embeddings(spark: SparkSession, root: str) -> DataFrame:
     """Near-duplicates among all embeddings of the same label, at a cosine of 0.98 or more."""
     return near_duplicate_vectors(read_table(spark, root, "embeddings"))

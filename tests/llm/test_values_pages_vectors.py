@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from flowlab.llm import pivot_index
 from flowlab.llm.components import connected_components
 from flowlab.llm.main_text import extract_main_text, main_text
 from flowlab.llm.pivot_index import near_duplicate_vectors
@@ -151,6 +152,20 @@ def test_vector_links_where_all_vectors_point_one_way(spark):
         assert links > 0 and 0.99 * links <= found <= links
 
 
+def test_long_lists_are_split_without_losing_a_link(spark, monkeypatch):
+    rng = np.random.default_rng(8)
+    centres = rng.normal(size=(12, 16))
+    vectors = [centres[i % 12 if i % 3 else 0] + rng.normal(size=16) * 0.06 for i in range(700)]
+    table = spark.createDataFrame([(i, v.tolist(), 0) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>, label int")
+    whole = sorted(near_duplicate_vectors(table).collect())
+    assert sum(r["n_links"] for r in whole) > 10_000
+    monkeypatch.setattr(pivot_index, "BLOCK", 25)
+    monkeypatch.setattr(pivot_index, "MOST_PIVOTS", 128)
+    for pieces in (1, 1000):
+        monkeypatch.setattr(pivot_index, "MOST_PIECES", pieces)
+        assert sorted(near_duplicate_vectors(table).collect()) == whole
+
+
 def test_components_of_a_long_chain_and_a_star(spark):
     links = [(i, i + 1) for i in range(100, 160)] + [(500, i) for i in range(501, 560)] + [(7, 7), (None, 3)]
     found = connected_components(spark.createDataFrame(links, "a long, b long"), "a", "b")
