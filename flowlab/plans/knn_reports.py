@@ -75,7 +75,7 @@ def apply_minmax_report(spark: SparkSession, root: str) -> DataFrame:
 def knn_k_tuning_report(spark: SparkSession, root: str, ks=range(1, 52, 2)) -> DataFrame:
     """Validation recall, precision and accuracy for every odd k from 1 to 51."""
     flows = clean_flows(spark, root, protocol="TCP")
-    split = three_way_split(flows.select("row_id", "Malware", *ALL_FEATURES), "Malware", 0.70, 0.15, 0.15, 42)
+    split = three_way_split(flows.select("row_id", "Malware", *ALL_FEATURES), "Malware", 0.70, 0.15, 0.15, 42).checkpoint()
     ranges = fit_minmax(split.where(F.col("split") == "train"), ALL_FEATURES)
     scaled = apply_minmax(split, ranges)
     train = scaled.where(F.col("split") == "train")
