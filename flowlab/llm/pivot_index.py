@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
+import itertools
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..session import ship_package
 from .components import connected_components
-from .tables import lookup, map_chunks, read_table, stored
+from .tables import TEXTS_AT_ONCE, lookup, map_chunks, read_table, stored
 
 # A vector is described by its nearest pivots, so many of them.
 NEAREST = 12
@@ -35,25 +39,38 @@ def choose_pivots(vectors: DataFrame, count: int) -> tuple[np.ndarray, np.ndarra
     still no unit vector is so near to it that similar ones look different.  Pivots
     that are near to many rows of the sample come last.
     """
-    sample = vectors.orderBy(F.xxhash64("id"), "id").limit(8 * count).select("vector").toPandas()["vector"]
-    units = _units(sample, max(map(len, sample), default=0))
-    centre = units.sum(axis=0) / max(1, len(units))
+    size = 8 * count
+    # Twice the wanted share of all hashes, so that few more rows than the sample leave their tasks.
+    share = min(1.0, 2 * size / max(1, vectors.count()))
+    drawn = vectors.where(F.xxhash64("id") <= int(share * (2**64 - 1)) - 2**63) if share < 1 else vectors
+    sample = drawn.orderBy(F.xxhash64("id"), "id").limit(size).select("vector").toArrow()["vector"]
+    lengths = pc.list_value_length(sample)
+    seen = _units(sample.to_numpy(), pc.max(lengths).as_py() or 0)
+    centre = seen.sum(axis=0) / max(1, len(seen))
     centre *= min(1.0, 0.5 / max(np.linalg.norm(centre), 1e-9))
-    chosen, filled = np.zeros((count, units.shape[1])), 0
-    random = np.random.default_rng(0).normal(size=(8 * count if len(units) else 0, units.shape[1]))
-    for candidates in (units - centre, random):
-        for one in candidates:
-            if filled == count:
-                break
-            one = one / np.linalg.norm(one)
-            if not filled or (chosen[:filled] @ one).max() < 0.7:
-                chosen[filled] = one
-                filled += 1
+    seen -= centre
+    chosen, filled = np.zeros((count, len(centre))), 0
+    for one in itertools.chain(seen, _directions(size if len(seen) else 0, len(centre))):
+        if filled == count:
+            break
+        one = one / np.linalg.norm(one)
+        if not filled or (chosen[:filled] @ one).max() < 0.7:
+            chosen[filled] = one
+            filled += 1
     chosen = chosen[:filled]
-    common = np.bincount(_nearest(units - centre, chosen).ravel(), minlength=filled)
+    common = np.zeros(filled, dtype=np.int64)
+    for start in range(0, len(seen), TEXTS_AT_ONCE):
+        common += np.bincount(_nearest(seen[start:start + TEXTS_AT_ONCE], chosen).ravel(), minlength=filled)
     return centre, chosen[np.argsort(common, kind="stable")]
 
 
+def _directions(count: int, size: int) -> Iterator[np.ndarray]:
+    """`count` random vectors, always the same ones."""
+    random = np.random.default_rng(0)
+    for _ in range(count):
+        yield random.normal(size=size)
+
+
 def _nearest(seen: np.ndarray, pivots: np.ndarray) -> np.ndarray:
     """The numbers of the NEAREST pivots of every row, nearest first."""
     return np.argsort(-(seen @ pivots.T), axis=1, kind="stable")[:, :NEAREST]

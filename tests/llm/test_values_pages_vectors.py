@@ -2,6 +2,7 @@
 
 import re
 import time
+import tracemalloc
 
 import numpy as np
 import pytest
@@ -202,3 +203,17 @@ def test_documents_without_an_id_and_rows_loaded_twice(spark):
     assert len(found) == len(rows) and sum(r["doc_id"] is None and r["component_id"] is None for r in found) == 3
     kept = [tuple(r) for r in corpus_pipeline.keep_one_of_each(spark, docs, "").collect()]
     assert sorted(kept, key=str) == sorted([(1, text), (3, "other words"), (None, "no id"), (None, None), (4, None), (5, "")], key=str)
+
+
+def test_many_pivots_are_chosen_in_little_memory(spark):
+    parts = F.transform(F.sequence(F.lit(1), F.lit(16)), lambda i: F.xxhash64("id", i) / 2.0**63)
+    vectors = spark.range(8000).withColumn("vector", parts)
+    tracemalloc.start()
+    try:
+        _, pivots = pivot_index.choose_pivots(vectors, 1000)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert pivots.shape == (1000, 16)
+    # All vectors against all pivots at once would take 64 MB, and as much again for their order.
+    assert peak < 40e6
