@@ -16,7 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 from ..operators.ingest import DEFAULT_BLOCK_SIZE
 from ..session import shared_dir
 from ..sources.tables import load_table
-from .ingest_stream import FLOW_RECORDS_SCHEMA, LineState, read_stream
+from .ingest_stream import FLOW_RECORDS_SCHEMA, LineState, landing_place, read_stream
 from .live_stream import WindowTable
 
 
@@ -57,7 +57,7 @@ def read_app_windows(spark: SparkSession, out_dir: str) -> DataFrame:
 
 
 def run_app_windows(spark: SparkSession, root: str, out_dir: str, checkpoint_dir: str) -> DataFrame:
-    q = start_app_windows_stream(spark, root, load_table(spark, root, "capture_files"), out_dir, checkpoint_dir,
-                                 glob="flow_records.parquet")
+    source, glob = landing_place(spark, root, "flow_records")
+    q = start_app_windows_stream(spark, source, load_table(spark, root, "capture_files"), out_dir, checkpoint_dir, glob=glob)
     q.awaitTermination()
     return read_app_windows(spark, out_dir)

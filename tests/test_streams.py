@@ -4,10 +4,12 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 from flowlab.operators.ingest import flow_ingest
 from flowlab.operators.tree_table import fit_trees
+from flowlab.plans import stream_jobs
 from flowlab.plans.live_reports import clean_live_flows, score_live
 from flowlab.schema import LIVE_FEATURES
 from flowlab.streaming.app_windows_stream import read_app_windows, start_app_windows_stream
@@ -135,3 +137,15 @@ def test_line_state_survives_a_stop_before_any_write(spark, data_dir, scratch, m
         state.apply(lines.where(~half), 1)
         kept = state.read_lines().where("status = 'kept'").select("capture_path", "line_no")
         assert sorted(kept.collect()) == sorted(flow_ingest(lines).flows.select("capture_path", "line_no").collect())
+
+
+@pytest.mark.parametrize("job", ["app_traffic_windows_stream"])
+def test_streams_read_tables_that_are_folders_of_files(spark, data_dir, scratch, job):
+    for name in ("capture_files", "flow_records", "live_flows"):
+        table = pq.read_table(f"{data_dir}/sf0.001/{name}.parquet")
+        half = len(table) // 2
+        os.makedirs(f"{scratch}/{name}.parquet")
+        for i, part in enumerate((table[:half], table[half:])):
+            pq.write_table(part, f"{scratch}/{name}.parquet/part-{i}.parquet")
+    found = sorted(map(str, getattr(stream_jobs, job)(spark, scratch).collect()))
+    assert found and found == sorted(map(str, getattr(stream_jobs, job)(spark, f"{data_dir}/sf0.001").collect()))
