@@ -17,8 +17,7 @@ Rules (shared by both growth paths below):
   label), so depth limits and pruning only decide where a row's path stops.
 
 Growth follows the PLANET design: nodes with many rows are split level by
-level from class counts per node, feature and value (running sums in value
-order, then a ``max_by`` per node).  The rows of a small node fit in one task,
+level (:mod:`~flowlab.operators.split_search`).  The rows of a small node fit in one task,
 where a NumPy learner grows its whole subtree by the same rules.
 :mod:`~flowlab.operators.tree_table` puts the two together.
 """
@@ -29,48 +28,52 @@ import math
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..session import ship_package
 
 LOCAL_ROWS = 500_000
-# A node with at most this many rows has its running class counts computed by
-# one window per (node, feature); larger nodes first cut each feature's
-# distinct values into SPLIT_BUCKETS ranges, so no window partition grows with
-# the table.
-WINDOW_ROWS = 1 << 22
-SPLIT_BUCKETS = 256
+# The values of larger nodes are searched range by range, in about SPLIT_BUCKETS
+# ranges of each feature; those of smaller ones all at once.
+WINDOW_ROWS = 0
+SPLIT_BUCKETS = 1024
 # Per-node tables of at most this many rows are broadcast; larger ones are
 # joined by shuffle (adaptive execution may still broadcast them).
 BROADCAST_NODES = 200_000
-# Local nodes with at most this many (row, feature, class) cells are scored for
-# all features in one vectorised pass; larger ones feature by feature.
-TOGETHER_CELLS = 1 << 21
+# Local nodes with at most this many values are scored for all features in one
+# vectorised pass; larger ones feature by feature.
+TOGETHER_CELLS = 1 << 18
 
 
 # --------------------------------------------------------------------------
 # Split scoring shared by both paths.
 
 
-def _score(left: np.ndarray, total: np.ndarray) -> np.ndarray:
-    """Score of candidate splits: rows of `left` class counts against node totals.
+def running_scores(ys: np.ndarray, total: np.ndarray, n: np.ndarray | int = 1, before: np.ndarray | None = None) -> np.ndarray:
+    """Score of a split after each row, for every column of class numbers `ys`, whose rows are in value order.
 
-    The squared counts are summed in integers, which is exact, so the scores
-    (and with them the ties) equal the class-by-class sums of the distributed
-    path for every node that fits in one task.
+    `total` holds the class counts of the node, `n` how often each row counts, and `before`
+    the class counts left of the first row.  The sums of squares change by one class a row,
+    so neither time nor memory grows with the number of classes.  They are exact integers.
     """
-    left = left.astype(np.int64)
-    right = total[None, :].astype(np.int64) - left
-    nl = left.sum(axis=1).astype(np.float64)
-    nr = right.sum(axis=1).astype(np.float64)
-    sl = np.einsum("ij,ij->i", left, left).astype(np.float64)
-    sr = np.einsum("ij,ij->i", right, right).astype(np.float64)
-    return sl / nl + sr / nr
-
-
-def _midpoint(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    before = np.zeros_like(total) if before is None else before
+    n = np.broadcast_to(np.asarray(n, dtype=np.int64), ys.shape)
+    order = np.argsort(ys.astype(np.int16 if len(total) < 1 << 15 else np.int64), axis=0, kind="stable")
+    by_class, counted = np.take_along_axis(ys, order, axis=0), np.cumsum(np.take_along_axis(n, order, axis=0), axis=0)
+    own = np.zeros(len(total), dtype=np.int64)
+    np.add.at(own, ys[:, 0], n[:, 0])
+    upto = np.empty(ys.shape, dtype=np.int64)
+    np.put_along_axis(upto, order, counted + (before - np.cumsum(own) + own)[by_class], axis=0)
+    right = total[ys] - upto
+    left_squares = (before * before).sum() + np.cumsum(n * (2 * upto - n), axis=0)
+    right_squares = ((total - before) ** 2).sum() - np.cumsum(n * (2 * right + n), axis=0)
+    left = before.sum() + np.cumsum(n, axis=0)
+    return left_squares / left + right_squares / np.maximum(total.sum() - left, 1)
+
+
+def midpoint(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     m = (a + b) / 2.0
     return np.where(m >= b, a, m)
 
@@ -86,63 +89,38 @@ def grow_local(X: np.ndarray, y: np.ndarray, n_classes: int, max_depth: int | No
 
     m = X.shape[1]
 
-    def best_split_together(idx, total):
-        """All features of a small node at once; candidates in (feature, threshold) order."""
-        n = len(idx)
-        xn = X[idx]
+    def best_of(idx, total, features):
+        """The best split by some features; candidates in (feature, threshold) order."""
+        xn = X[idx, features]
         order = np.argsort(xn, axis=0, kind="stable")
-        xs_s = np.take_along_axis(xn, order, axis=0)
-        ys = y[idx][order]
-        onehot = np.zeros((n, m, n_classes), dtype=np.int32)
-        onehot[np.arange(n)[:, None], np.arange(m)[None, :], ys] = 1
-        cum = np.cumsum(onehot, axis=0)
-        fi, ri = np.nonzero((xs_s[:-1] < xs_s[1:]).T)
+        xs = np.take_along_axis(xn, order, axis=0)
+        fi, ri = np.nonzero((xs[:-1] < xs[1:]).T)
         if len(fi) == 0:
             return None
-        scores = _score(cum[ri, fi], total)
+        scores = running_scores(y[idx][order], total)[ri, fi]
         # The first maximum is the earliest feature, then the lowest threshold.
         j = int(np.argmax(scores))
-        thr = _midpoint(xs_s[ri[j], fi[j]], xs_s[ri[j] + 1, fi[j]])
-        return scores[j], int(fi[j]), float(thr)
+        return scores[j], features.start + int(fi[j]), float(midpoint(xs[ri[j], fi[j]], xs[ri[j] + 1, fi[j]]))
+
+    def best_cut(idx, total, f):
+        cf = cuts[f]
+        hist = np.zeros((len(cf) + 1, n_classes), dtype=np.int64)
+        np.add.at(hist, (np.searchsorted(cf, X[idx, f], side="left"), y[idx]), 1)
+        left = np.cumsum(hist, axis=0)[: len(cf)]
+        nl = left.sum(axis=1)
+        ok = (nl > 0) & (nl < len(idx))
+        if not ok.any():
+            return None
+        left, nl, right = left[ok], nl[ok], total - left[ok]
+        scores = (left * left).sum(axis=1) / nl + (right * right).sum(axis=1) / (len(idx) - nl)
+        j = int(np.argmax(scores))
+        return scores[j], f, float(cf[ok][j])
 
     def best_split(idx, total):
-        if cuts is None and len(idx) * m * n_classes <= TOGETHER_CELLS:
-            return best_split_together(idx, total)
-        yy = y[idx]
-        best = None
-        for f in range(X.shape[1]):
-            xs = X[idx, f]
-            if cuts is None:
-                order = np.argsort(xs, kind="stable")
-                xs_s = xs[order]
-                ys = yy[order]
-                bounds = np.nonzero(xs_s[:-1] < xs_s[1:])[0]
-                if len(bounds) == 0:
-                    continue
-                onehot = np.zeros((len(idx), n_classes), dtype=np.int32)
-                onehot[np.arange(len(idx)), ys] = 1
-                cum = np.cumsum(onehot, axis=0)
-                left = cum[bounds]
-                thr = _midpoint(xs_s[bounds], xs_s[bounds + 1])
-            else:
-                cf = cuts[f]
-                if len(cf) == 0:
-                    continue
-                b = np.searchsorted(cf, xs, side="left")
-                hist = np.zeros((len(cf) + 1, n_classes), dtype=np.int64)
-                np.add.at(hist, (b, yy), 1)
-                cum = np.cumsum(hist, axis=0)[: len(cf)]
-                nl = cum.sum(axis=1)
-                ok = (nl > 0) & (nl < len(idx))
-                if not ok.any():
-                    continue
-                left = cum[ok]
-                thr = cf[ok]
-            scores = _score(left, total)
-            j = int(np.argmax(scores))
-            if best is None or scores[j] > best[0]:
-                best = (scores[j], f, float(thr[j]))
-        return best
+        if cuts is None and len(idx) * m <= TOGETHER_CELLS:
+            return best_of(idx, total, slice(0, m))
+        found = [best_of(idx, total, slice(f, f + 1)) if cuts is None else best_cut(idx, total, f) for f in range(m)]
+        return max((one for one in found if one), key=lambda one: (one[0], -one[1]), default=None)
 
     # Iterative preorder growth.
     stack = [(np.arange(len(y)), -1, depth0, None)]
@@ -229,7 +207,7 @@ class TreeModel:
 
 
 # --------------------------------------------------------------------------
-# Split search on Spark.
+# Tables of cuts and nodes.
 
 
 def binned_cuts(df: DataFrame, features: list[str], max_bins: int = 32) -> list[np.ndarray]:
@@ -251,134 +229,6 @@ def node_side(df: DataFrame, n_rows: int) -> DataFrame:
     return F.broadcast(df) if n_rows <= BROADCAST_NODES else df
 
 
-def _running_counts(hist: DataFrame, C: int, n_buckets: int | None) -> DataFrame:
-    """Class counts up to each value (``l<c>``) and the next value (``_next``) per node and feature.
-
-    `hist` has one row per (run, node, feat, x) with counts ``c<c>``.  Without
-    `n_buckets`, one window per (run, node, feat) runs in value order.  With
-    it, the values of each (run, node, feat) are cut into ranges at
-    approximate quantiles of the distinct values; per-range totals give each
-    range its starting counts and the first value of the next range, and the
-    running sums then run inside each range.  Either way the result is exact.
-    """
-    key = ["run", "node", "feat"]
-    upto = Window.unboundedPreceding
-    if n_buckets is None:
-        w = Window.partitionBy(*key).orderBy(F.col("x").asc_nulls_last())
-        return hist.select(
-            *key, "x",
-            *[F.sum(f"c{c}").over(w.rowsBetween(upto, 0)).alias(f"l{c}") for c in range(C)],
-            F.lead("x").over(w).alias("_next"),
-        )
-    probs = [i / n_buckets for i in range(1, n_buckets)]
-    edges = hist.groupBy(*key).agg(F.percentile_approx("x", probs, 10 * n_buckets).alias("_edges"))
-    bucket = F.when(F.col("x").isNull(), F.lit(n_buckets)).otherwise(
-        F.size(F.filter("_edges", lambda e: e < F.col("x")))
-    )
-    hb = hist.join(edges, key).withColumn("_b", bucket).drop("_edges")
-    blocks = hb.groupBy(*key, "_b").agg(*[F.sum(f"c{c}").alias(f"s{c}") for c in range(C)],
-                                        F.min("x").alias("_first"))
-    wb = Window.partitionBy(*key).orderBy("_b")
-    offsets = blocks.select(
-        *key, "_b",
-        *[F.coalesce(F.sum(f"s{c}").over(wb.rowsBetween(upto, -1)), F.lit(0)).alias(f"o{c}") for c in range(C)],
-        F.lead("_first").over(wb).alias("_after"),
-    )
-    w = Window.partitionBy(*key, "_b").orderBy(F.col("x").asc_nulls_last())
-    inner = hb.select(
-        *key, "_b", "x",
-        *[F.sum(f"c{c}").over(w.rowsBetween(upto, 0)).alias(f"r{c}") for c in range(C)],
-        F.lead("x").over(w).alias("_n"),
-    )
-    return inner.join(offsets, [*key, "_b"]).select(
-        *key, "x",
-        *[(F.col(f"o{c}") + F.col(f"r{c}")).alias(f"l{c}") for c in range(C)],
-        F.coalesce(F.col("_n"), F.col("_after")).alias("_next"),
-    )
-
-
-def _values(rows: DataFrame, keys: list[str], m: int, cuts: list[np.ndarray] | None) -> DataFrame:
-    """(keys..., feat, x): the value of every feature in every row.
-
-    With cut values, a value becomes the smallest cut that isn't below it (null beyond the last cut).
-    """
-    pairs = F.array(*[F.struct(F.lit(i).alias("feat"), F.col(f"f{i}").alias("x")) for i in range(m)])
-    long = rows.select(*keys, F.explode(pairs).alias("_kv")).select(*keys, "_kv.feat", "_kv.x")
-    if cuts is None:
-        return long
-    own = F.array(*[F.array(*[F.lit(float(v)) for v in c]).cast("array<double>") for c in cuts])
-    above = F.filter(F.element_at(own, F.col("feat") + 1), lambda c: c >= F.col("x"))
-    return long.withColumn("x", F.array_min(above))
-
-
-def histogram(rows: DataFrame, m: int, n_classes: int, cuts: list[np.ndarray] | None = None) -> DataFrame:
-    """Class counts ``c<class>`` of every (run, node, feat, x) from rows (run, node, y, f0...)."""
-    return _values(rows, ["run", "node", "y"], m, cuts).groupBy("run", "node", "feat", "x").agg(
-        *[F.count_if(F.col("y") == c).alias(f"c{c}") for c in range(n_classes)])
-
-
-def first_histogram(rows: DataFrame, runs: int, m: int, n_classes: int, cuts: list[np.ndarray] | None = None) -> DataFrame:
-    """`histogram` of the roots of several trees.
-
-    All trees have the same rows there, so their rows are counted together, one sum for
-    each bit of ``members``, and only the counts are dealt out to the trees.
-    """
-    counted = _values(rows, ["members", "y"], m, cuts).groupBy("feat", "x", "y").agg(
-        F.array(*[F.count_if(F.getbit("members", F.lit(r)) == 1) for r in range(runs)]).alias("n"))
-    dealt = counted.select("feat", "x", "y", F.posexplode("n").alias("run", "n")).where("n > 0")
-    return dealt.groupBy("run", F.lit(0).cast("bigint").alias("node"), "feat", "x").agg(
-        *[F.coalesce(F.sum(F.when(F.col("y") == c, F.col("n"))), F.lit(0)).alias(f"c{c}") for c in range(n_classes)])
-
-
-def best_splits(hist: DataFrame, large: dict, C: int, cuts: list[np.ndarray] | None, window_rows: int = WINDOW_ROWS) -> dict:
-    """The best split of each node in `large`, {(run, node): (depth, class counts)}, from its class counts by value.
-
-    Returns {(run, node): (feature, threshold, class counts on the left)}; a node without two
-    distinct values of any feature is missing.
-    """
-    spark = hist.sparkSession
-    node_df = spark.createDataFrame(
-        [(rk, key, *[int(v) for v in counts]) for (rk, key), (_, counts) in large.items()],
-        T.StructType([T.StructField("run", T.IntegerType()), T.StructField("node", T.LongType())]
-                     + [T.StructField(f"t{c}", T.LongType()) for c in range(C)]),
-    )
-    # With cut values a node has at most one histogram row per cut, so only
-    # exact thresholds on large nodes need the ranged running sums.
-    largest = max(int(counts.sum()) for _, counts in large.values())
-    ranged = cuts is None and largest > window_rows
-    cum = _running_counts(hist, C, SPLIT_BUCKETS if ranged else None)
-    cum = cum.join(node_side(node_df, len(large)), ["run", "node"])
-    nl = sum((F.col(f"l{c}") for c in range(C)), F.lit(0))
-    nt = sum((F.col(f"t{c}") for c in range(C)), F.lit(0))
-    sl = None
-    sr = None
-    for c in range(C):
-        lc = F.col(f"l{c}").cast("double")
-        rc = (F.col(f"t{c}") - F.col(f"l{c}")).cast("double")
-        sl = lc * lc if sl is None else sl + lc * lc
-        sr = rc * rc if sr is None else sr + rc * rc
-    score = sl / nl.cast("double") + sr / (nt - nl).cast("double")
-    if cuts is None:
-        mid = (F.col("x") + F.col("_next")) / 2.0
-        thr = F.when(mid >= F.col("_next"), F.col("x")).otherwise(mid)
-        valid = F.col("_next").isNotNull()
-    else:
-        thr = F.col("x")
-        valid = F.col("x").isNotNull() & (nl > 0) & (nl < nt)
-    cand = cum.where(valid).select(
-        "run", "node", "feat", thr.alias("thr"), score.alias("score"),
-        F.array(*[F.col(f"l{c}") for c in range(C)]).alias("left"),
-    )
-    best = cand.groupBy("run", "node").agg(
-        F.max_by(F.struct("feat", "thr", "left"), F.struct("score", -F.col("feat"), -F.col("thr"))).alias("b")
-    )
-    out = {}
-    for r in best.collect():
-        b = r["b"]
-        out[(r["run"], r["node"])] = (int(b["feat"]), float(b["thr"]), np.array(b["left"], dtype=np.int64))
-    return out
-
-
 # --------------------------------------------------------------------------
 # Prediction.
 

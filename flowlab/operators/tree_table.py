@@ -31,9 +31,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..session import read_text, shared_dir, ship_package, work_dir, write_text
-from .tree import (
-    LOCAL_ROWS, WINDOW_ROWS, TreeModel, best_splits, first_histogram, grow_local, histogram, node_side, predict_leaves,
-)
+from . import tree
+from .split_search import best_splits, range_ends
+from .tree import LOCAL_ROWS, WINDOW_ROWS, TreeModel, grow_local, node_side, predict_leaves
 
 # Trees with at most this many nodes together are shipped to every task that predicts;
 # above it, rows are routed by a join with the node table.
@@ -72,8 +72,7 @@ def grow_trees(df: DataFrame, features: list[str], label: str, classes: list | N
     rows = df.select(
         (F.array_position(F.array(*[F.lit(c) for c in classes]), F.col(label)) - 1).cast("int").alias("y"),
         *[F.col(c).cast("double").alias(f"f{i}") for i, c in enumerate(features)],
-        (F.col(members) if members else F.lit(1)).cast("bigint").alias("members"),
-        F.array_repeat(F.lit(0).cast("bigint"), runs).alias("nodes"))
+        (F.col(members) if members else F.lit(1)).cast("bigint").alias("members"))
     _check(rows, features, label)
 
     counted = rows.groupBy("y").agg(*[F.count_if(trains("members", r)).alias(f"n{r}") for r in range(runs)]).collect()
@@ -82,9 +81,15 @@ def grow_trees(df: DataFrame, features: list[str], label: str, classes: list | N
         totals[:, r["y"]] = r[1:]
     open_nodes = {(run, 0): (0, counts) for run, counts in enumerate(totals) if counts.any()}
 
+    if totals.sum(axis=1).max(initial=0) > local_rows:
+        # Every level reads the rows again.
+        path = f"{work_dir(spark, 'trees')}/rows"
+        rows.write.parquet(path)
+        rows = spark.read.schema(rows.schema).parquet(path)
     splits: dict[tuple[int, int], dict] = {}
     leaves, small = [], []
     next_key = [1] * runs
+    ends = cuts
     while open_nodes:
         large = {}
         for (run, key), (depth, counts) in open_nodes.items():
@@ -96,31 +101,30 @@ def grow_trees(df: DataFrame, features: list[str], label: str, classes: list | N
                 large[run, key] = (depth, counts)
         if not large:
             break
-        if splits:
-            counts_by_value = histogram(_by_run(rows, large), m, n_classes, cuts)
-        else:
-            counts_by_value = first_histogram(rows, runs, m, n_classes, cuts)
-        best = best_splits(counts_by_value, large, n_classes, cuts, window_rows)
-        open_nodes, moves = {}, []
-        for (run, key), (depth, counts) in large.items():
-            if (run, key) not in best:
+        if ends is None:
+            ends = range_ends(rows, int(totals.sum()), m, tree.SPLIT_BUCKETS)
+        order = sorted(large)
+        counts = [large[key][1] for key in order]
+        ranged = cuts is not None or max(c.sum() for c in counts) > window_rows
+        best = best_splits(rows, _Placer(splits, runs, order), counts, m, ends if ranged else [np.array([])] * m, cuts is None)
+        open_nodes = {}
+        for i, (run, key) in enumerate(order):
+            depth, counts = large[run, key]
+            if i not in best:
                 leaves.append((run, key, 0, -1, depth, -1, None, -1, -1, counts.tolist()))
                 continue
-            feature, threshold, left_counts = best[run, key]
+            feature, threshold, left_counts = best[i]
             left, right = next_key[run], next_key[run] + 1
             next_key[run] += 2
             splits[run, key] = {"depth": depth, "counts": counts, "feature": feature, "threshold": threshold,
                                 "left": left, "right": right}
             open_nodes[run, left] = (depth + 1, left_counts)
             open_nodes[run, right] = (depth + 1, counts - left_counts)
-            moves.append((run, key, feature, threshold, left, right))
-        if moves:
-            rows = _moved(rows, moves, m).checkpoint()
 
     grown = spark.createDataFrame(leaves, PIECES)
     if small:
         jobs = spark.createDataFrame(small, "run int, node bigint, depth0 int")
-        todo = _by_run(rows).join(node_side(jobs, len(small)), ["run", "node"])
+        todo = _by_run(rows, _Placer(splits, runs)).join(node_side(jobs, len(small)), ["run", "node"])
         grower = _PieceGrower(m, n_classes, max_depth, cuts)
         grown = todo.groupBy("run", "node").applyInPandas(lambda rows: grower(rows), PIECES).unionByName(grown)
     path = f"{work_dir(spark, 'trees')}/pieces"
@@ -135,38 +139,44 @@ def _check(rows: DataFrame, features: list[str], label: str) -> None:
         raise ValueError(f"tree input has null or NaN values in {names}")
 
 
-def _by_run(rows: DataFrame, wanted: dict | None = None) -> DataFrame:
-    """One row for each tree that a row trains, with the node it has reached there; only the `wanted` nodes."""
-    places = F.transform("nodes", lambda node, run: F.struct(run.alias("run"), node.alias("node")))
-    features = [c for c in rows.columns if c not in ("members", "nodes")]
-    out = rows.select(*features, F.explode(F.filter(places, lambda p: trains("members", p["run"]))).alias("place"))
-    out = out.select("place.run", "place.node", *features)
-    if wanted is None:
-        return out
-    nodes = rows.sparkSession.createDataFrame(list(wanted), "run int, node bigint")
-    return out.join(node_side(nodes, len(wanted)), ["run", "node"])
+def _by_run(rows: DataFrame, place: _Placer) -> DataFrame:
+    """One row for each tree that a row trains, with the node it has reached there."""
+    kept = [f for f in rows.schema.fields if f.name != "members"]
+    names = [f.name for f in kept if f.name != "y"]
 
+    def deal(batches):
+        for pdf in batches:
+            reached = place(pdf[names].to_numpy(np.float64), pdf["members"].to_numpy(np.int64))
+            for run, node in enumerate(reached):
+                yield pdf[node >= 0].drop(columns="members").assign(run=run, node=node[node >= 0])
 
-def _moved(rows: DataFrame, moves: list[tuple], m: int) -> DataFrame:
-    """Rows with their nodes moved to the children of the nodes that were split."""
-    by_run = {}
-    for run in {move[0] for move in moves}:
-        own = sorted(move[1:] for move in moves if move[0] == run)
-        by_run[run] = [np.array(column) for column in zip(*own)]
-    names = [f"f{i}" for i in range(m)]
+    return rows.mapInPandas(deal, T.StructType([*kept, T.StructField("run", T.IntegerType()), T.StructField("node", T.LongType())]))
 
-    def move(batches):
-        for pdf in batches:
-            if len(pdf):
-                x, nodes = pdf[names].to_numpy(np.float64), np.stack(pdf["nodes"])
-                for run, (keys, feature, threshold, left, right) in by_run.items():
-                    at = np.minimum(np.searchsorted(keys, nodes[:, run]), len(keys) - 1)
-                    child = np.where(x[np.arange(len(x)), feature[at]] <= threshold[at], left[at], right[at])
-                    nodes[:, run] = np.where(keys[at] == nodes[:, run], child, nodes[:, run])
-                pdf["nodes"] = list(nodes)
-            yield pdf
 
-    return rows.mapInPandas(move, rows.schema)
+class _Placer:
+    """Tells for each tree which node a row has reached, -1 if it doesn't train the tree.
+
+    With `numbered`, a list of nodes, it gives their places in the list, and -1 for other nodes.
+    """
+
+    def __init__(self, splits: dict, runs: int, numbered: list[tuple[int, int]] | None = None):
+        self.finder, self.runs, self.numbered = _PieceFinder(splits), runs, None
+        if numbered is not None:
+            self.numbered = {run: np.array([(key, i) for i, (of, key) in enumerate(numbered) if of == run]).T
+                             for run in {run for run, _ in numbered}}
+
+    def __call__(self, x: np.ndarray, members: np.ndarray):
+        for run in range(self.runs):
+            out = np.full(len(x), -1, dtype=np.int64)
+            if self.numbered is None or run in self.numbered:
+                rows = np.flatnonzero(members >> run & 1)
+                node = self.finder.find(run, x, rows)
+                if self.numbered is not None:
+                    keys, places = self.numbered[run]
+                    at = np.minimum(np.searchsorted(keys, node), len(keys) - 1)
+                    node = np.where(keys[at] == node, places[at], -1)
+                out[rows] = node
+            yield out
 
 
 class _PieceGrower:
@@ -360,15 +370,24 @@ class _PieceFinder:
         for pdf in batches:
             piece, runs = np.zeros(len(pdf), dtype=np.int64), pdf["_run"].to_numpy()
             x = np.stack(pdf["_x"]) if len(pdf) else None
-            for run, (keys, feature, threshold, left, right) in self.splits.items():
+            for run in self.splits:
                 rows = np.flatnonzero(runs == run)
-                while len(rows):
-                    at = np.minimum(np.searchsorted(keys, piece[rows]), len(keys) - 1)
-                    inner = keys[at] == piece[rows]
-                    rows, at = rows[inner], at[inner]
-                    piece[rows] = np.where(x[rows, feature[at]] <= threshold[at], left[at], right[at])
+                piece[rows] = self.find(run, x, rows)
             yield pdf.assign(_piece=piece)
 
+    def find(self, run: int, x: np.ndarray, rows: np.ndarray) -> np.ndarray:
+        """The node below the splits of tree `run` that each of the `rows` of `x` reaches."""
+        piece, moving = np.zeros(len(rows), dtype=np.int64), np.arange(len(rows))
+        if run not in self.splits:
+            return piece
+        keys, feature, threshold, left, right = self.splits[run]
+        while len(moving):
+            at = np.minimum(np.searchsorted(keys, piece[moving]), len(keys) - 1)
+            inner = keys[at] == piece[moving]
+            moving, at = moving[inner], at[inner]
+            piece[moving] = np.where(x[rows[moving], feature[at]] <= threshold[at], left[at], right[at])
+        return piece
+
 
 def _through_piece(rows: pd.DataFrame, nodes: pd.DataFrame) -> pd.DataFrame:
     """The leaf of every row that falls into one piece."""

@@ -1,3 +1,5 @@
+import tracemalloc
+
 import numpy as np
 import pytest
 
@@ -255,3 +257,29 @@ def test_binned_cuts_thresholds(spark):
     assert set(m.threshold[m.feature >= 0]) <= {25.0, 50.0, 75.0}
     m2 = fit_trees(df, cols, "y", cuts=cuts, local_rows=10)[0]
     assert np.array_equal(m.threshold, m2.threshold, equal_nan=True) and m.n_nodes == m2.n_nodes
+
+
+@pytest.mark.parametrize("ranges", [4, 64])
+def test_large_nodes_with_many_classes_match_reference_cart(spark, monkeypatch, ranges):
+    monkeypatch.setattr(tree_module, "SPLIT_BUCKETS", ranges)
+    rng = np.random.default_rng(5)
+    X = np.column_stack([rng.normal(size=600).round(2), rng.integers(0, 9, 600) * 1.0, rng.exponential(size=600)])
+    y = (np.digitize(X[:, 0], [-1, 0, 1]) * 5 + rng.integers(0, 5, 600)).astype(int)
+    df, cols = _frame(spark, X, y)
+    ref = ref_cart(X, y, 20, 3)
+    trees = grow_trees(df, cols, "y", max_depth=3, local_rows=50)
+    assert len(trees.splits) > 3
+    _same(trees.models()[0], ref)
+
+
+def test_scores_take_no_memory_for_each_class():
+    rng = np.random.default_rng(6)
+    X, y = rng.normal(size=(100_000, 1)), rng.integers(0, 50, 100_000)
+    tracemalloc.start()
+    try:
+        tree_module.grow_local(X, y, 50, 1)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    # A count for each row and class takes 40 MB.
+    assert peak < 35e6
