@@ -139,7 +139,7 @@ def test_line_state_survives_a_stop_before_any_write(spark, data_dir, scratch, m
         assert sorted(kept.collect()) == sorted(flow_ingest(lines).flows.select("capture_path", "line_no").collect())
 
 
-@pytest.mark.parametrize("job", ["app_traffic_windows_stream", "flow_ingest_stream", "live_traffic_windows_stream"])
+@pytest.mark.parametrize("job", ["flow_ingest_stream", "live_flow_scoring_stream", "knn_live_stream", "live_traffic_windows_stream", "app_traffic_windows_stream"])
 def test_streams_read_tables_that_are_folders_of_files(spark, data_dir, scratch, job):
     for name in ("capture_files", "flow_records", "live_flows"):
         table = pq.read_table(f"{data_dir}/sf0.001/{name}.parquet")
