@@ -1,4 +1,5 @@
 import os
+from datetime import datetime, timedelta
 
 import numpy as np
 import pandas as pd
@@ -7,15 +8,16 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from flowlab.operators import tree_table
 from flowlab.operators.ingest import flow_ingest
 from flowlab.operators.tree_table import fit_trees
 from flowlab.plans import stream_jobs
-from flowlab.plans.live_reports import clean_live_flows, score_live
+from flowlab.plans.live_reports import clean_live_flows, malware_model, score_live
 from flowlab.schema import LIVE_FEATURES
 from flowlab.streaming.app_windows_stream import read_app_windows, start_app_windows_stream
-from flowlab.streaming.ingest_stream import start_flow_ingest_stream, stream_flow_table
+from flowlab.streaming.ingest_stream import FLOW_RECORDS_SCHEMA, start_flow_ingest_stream, stream_flow_table
 from flowlab.streaming.live_stream import (
-    read_live_windows, read_predictions, save_model, start_live_scoring_stream, start_live_windows_stream,
+    LIVE_SCHEMA, read_live_windows, read_predictions, save_model, start_live_scoring_stream, start_live_windows_stream,
 )
 
 
@@ -140,12 +142,28 @@ def test_line_state_survives_a_stop_before_any_write(spark, data_dir, scratch, m
 
 
 @pytest.mark.parametrize("job", ["flow_ingest_stream", "live_flow_scoring_stream", "knn_live_stream", "live_traffic_windows_stream", "app_traffic_windows_stream"])
-def test_streams_read_tables_that_are_folders_of_files(spark, data_dir, scratch, job):
-    for name in ("capture_files", "flow_records", "live_flows"):
-        table = pq.read_table(f"{data_dir}/sf0.001/{name}.parquet")
-        half = len(table) // 2
-        os.makedirs(f"{scratch}/{name}.parquet")
-        for i, part in enumerate((table[:half], table[half:])):
-            pq.write_table(part, f"{scratch}/{name}.parquet/part-{i}.parquet")
-    found = sorted(map(str, getattr(stream_jobs, job)(spark, scratch).collect()))
-    assert found and found == sorted(map(str, getattr(stream_jobs, job)(spark, f"{data_dir}/sf0.001").collect()))
+def test_streams_read_tables_that_are_folders_of_files(spark, scratch, job):
+    start = datetime(2026, 1, 5, 8)
+    amounts = lambda i: (f"10.0.0.{i % 7 + 1}", 4000 + i, f"198.18.0.{i % 5 + 1}", 443 if i % 2 else 80, 3, 30 * i + 60, 2, 30 * i + 20, 1, 40)
+    tables = {
+        "capture_files": spark.createDataFrame([(p, start) for p in ("Benign/mail_TCP.csv", "Malware/bot_TCP.csv")], "capture_path string, started_at timestamp"),
+        "flow_records": spark.createDataFrame(
+            [("Malware/bot_TCP.csv" if i % 2 else "Benign/mail_TCP.csv", i, *amounts(i), 9.0 * i, 1.5, 10.0, 20.0, start) for i in range(60)], FLOW_RECORDS_SCHEMA),
+        "live_flows": spark.createDataFrame(
+            [(i, "gate", start + timedelta(minutes=5 * i), start, *amounts(i), 1.5, 10.0, 20.0) for i in range(40)], LIVE_SCHEMA)}
+    for name, rows in tables.items():
+        rows.repartition(2, rows.columns[1]).write.parquet(f"{scratch}/folders/{name}.parquet")
+        os.makedirs(f"{scratch}/files", exist_ok=True)
+        pq.write_table(rows.toArrow(), f"{scratch}/files/{name}.parquet")
+    found = sorted(map(str, getattr(stream_jobs, job)(spark, f"{scratch}/folders").collect()))
+    assert found and found == sorted(map(str, getattr(stream_jobs, job)(spark, f"{scratch}/files").collect()))
+
+
+def test_live_flows_are_scored_by_trees_too_large_to_ship(spark, monkeypatch):
+    start = datetime(2026, 1, 5, 8)
+    rows = [(i, "gate", start, i % 2, *[float(i * (j + 1) % 11) for j in range(len(LIVE_FEATURES))]) for i in range(50)]
+    schema = "flow_id bigint, sensor string, observed_at timestamp, Malware int, " + ", ".join(f"{c} double" for c in LIVE_FEATURES)
+    flows = spark.createDataFrame(rows, schema)
+    shipped = sorted(score_live(malware_model(flows), flows).collect())
+    monkeypatch.setattr(tree_table, "SHIPPED_NODES", 0)
+    assert sorted(score_live(malware_model(flows), flows).collect()) == shipped
