@@ -25,8 +25,8 @@ _TAIL_PATTERN = "^(.*:)(" + _OCTET + r"(?:[.]" + _OCTET + r"){3})\z"
 _GROUP_PATTERN = r"^[0-9a-fA-F]{1,4}\z"
 
 
-def _v4_hex(c, width: int):
-    """Zero-padded lower-case hex of dotted IPv4 text already known to be valid.
+def _v4_value(c):
+    """The number that dotted IPv4 text, already known to be valid, stands for.
 
     The octets are cut out with `substring_index` and combined arithmetically,
     which stays inside generated code (no regex split, no lambda).
@@ -40,7 +40,12 @@ def _v4_hex(c, width: int):
     value = F.lit(0).cast("bigint")
     for o in octets:
         value = value * 256 + o.cast("bigint")
-    return F.lpad(F.lower(F.hex(value)), width, "0")
+    return value
+
+
+def _v4_hex(c, width: int):
+    """Zero-padded lower-case hex of dotted IPv4 text already known to be valid."""
+    return F.lpad(F.lower(F.hex(_v4_value(c))), width, "0")
 
 
 def _double_of_hex(h):
@@ -116,7 +121,7 @@ def with_address_encoding(df: DataFrame, col: str, out_prefix: str) -> DataFrame
     df = df.withColumns({
         out_prefix + "Version": F.when(h.isNull(), F.lit(None)).when(F.col(t + "v4"), 4).otherwise(6).cast("int"),
         out_prefix + "Hex": h,
-        out_prefix + "Num": F.when(h.isNotNull(), _double_of_hex(h)),
+        out_prefix + "Num": F.when(F.col(t + "v4"), _v4_value(a).cast("double")).when(h.isNotNull(), _double_of_hex(h)),
     })
     return df.drop(*[c for c in df.columns if c.startswith(t)])
 

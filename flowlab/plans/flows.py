@@ -21,19 +21,19 @@ def run_flow_ingest(spark: SparkSession, root: str, out_dir: str | None = None)
     (``flows``), so that TCP-only jobs read only TCP files, the
     dropped and quarantined lines with their reason (``rejects``) and the
     per-export counts of left-out lines (``report``).  Returns their paths.
-    All three come from the parsed lines, which are written once (``lines``).
+    All three come from the parsed lines, which are written once (``lines``), and from
+    their counts per block (``blocks``).
     """
     out_dir = out_dir or work_dir(spark, "flow-ingest")
 
-    def keep(lines: DataFrame) -> DataFrame:
-        lines.write.mode("overwrite").parquet(f"{out_dir}/lines")
-        return spark.read.schema(lines.schema).parquet(f"{out_dir}/lines")
+    def keep(table: DataFrame, name: str) -> DataFrame:
+        table.write.mode("overwrite").parquet(f"{out_dir}/{name}")
+        return spark.read.schema(table.schema).parquet(f"{out_dir}/{name}")
 
     result: IngestResult = flow_ingest(load_table(spark, root, "flow_records"), keep=keep)
     paths = {name: f"{out_dir}/{name}" for name in ("flows", "rejects", "report")}
-    # Few files per folder: rows of a folder come together, and large folders are split again.
-    flows = result.flows.hint("rebalance", *[F.col(c) for c in PARTITION_COLUMNS])
-    flows.write.mode("overwrite").partitionBy(*PARTITION_COLUMNS).parquet(paths["flows"])
+    # The stored lines lie together by export, so every task writes to few folders.
+    result.flows.write.mode("overwrite").partitionBy(*PARTITION_COLUMNS).parquet(paths["flows"])
     result.rejects.write.mode("overwrite").parquet(paths["rejects"])
     result.report.write.mode("overwrite").parquet(paths["report"])
     return paths

@@ -93,6 +93,18 @@ def test_row_ids_do_not_depend_on_block_size_or_partitioning(spark, odd_records)
     assert sorted(a.collect()) == sorted(b.collect())
 
 
+def test_stored_lines_are_not_shuffled_again(spark, odd_records, scratch):
+    def keep(table, name="lines"):
+        table.write.parquet(f"{scratch}/{name}")
+        return spark.read.parquet(f"{scratch}/{name}")
+
+    res = ingest.flow_ingest(odd_records, block_size=32, keep=keep)
+    for table in (res.flows, res.rejects):
+        assert "hashpartitioning" not in table._jdf.queryExecution().executedPlan().toString()
+    ids = sorted(r["row_id"] for r in res.flows.select("row_id").collect())
+    assert ids == list(range(len(ids))) and ids
+
+
 def _records(spark, rows):
     base = {c: 1 for c in INTEGER_FIELDS}
     base.update({"AddressA": "10.0.0.1", "AddressB": "10.0.0.2", "RelStart": 0.5, "Duration": 1.0,
