@@ -65,14 +65,18 @@ def grow_trees(df: DataFrame, features: list[str], label: str, classes: list | N
     """
     spark = df.sparkSession
     ship_package(spark)
-    shared_dir(spark)
+    m = len(features)
+    # Every level reads the rows again, and so do the checks and counts before the first one.
+    rows = df.select(F.col(label).alias("label"), *[F.col(c).cast("double").alias(f"f{i}") for i, c in enumerate(features)],
+                     (F.col(members) if members else F.lit(1)).cast("bigint").alias("members"))
+    path = f"{work_dir(spark, 'trees')}/rows"
+    rows.write.parquet(path)
+    rows = spark.read.schema(rows.schema).parquet(path)
     if classes is None:
-        classes = sorted(r[0] for r in df.select(label).distinct().collect() if r[0] is not None)
-    n_classes, m = len(classes), len(features)
-    rows = df.select(
-        (F.array_position(F.array(*[F.lit(c) for c in classes]), F.col(label)) - 1).cast("int").alias("y"),
-        *[F.col(c).cast("double").alias(f"f{i}") for i, c in enumerate(features)],
-        (F.col(members) if members else F.lit(1)).cast("bigint").alias("members"))
+        classes = sorted(r[0] for r in rows.select("label").distinct().collect() if r[0] is not None)
+    n_classes = len(classes)
+    y = (F.array_position(F.array(*[F.lit(c) for c in classes]), F.col("label")) - 1).cast("int").alias("y")
+    rows = rows.select(y, *rows.columns[1:])
     _check(rows, features, label)
 
     counted = rows.groupBy("y").agg(*[F.count_if(trains("members", r)).alias(f"n{r}") for r in range(runs)]).collect()
@@ -81,11 +85,6 @@ def grow_trees(df: DataFrame, features: list[str], label: str, classes: list | N
         totals[:, r["y"]] = r[1:]
     open_nodes = {(run, 0): (0, counts) for run, counts in enumerate(totals) if counts.any()}
 
-    if totals.sum(axis=1).max(initial=0) > local_rows:
-        # Every level reads the rows again.
-        path = f"{work_dir(spark, 'trees')}/rows"
-        rows.write.parquet(path)
-        rows = spark.read.schema(rows.schema).parquet(path)
     splits: dict[tuple[int, int], dict] = {}
     leaves, small = [], []
     next_key = [1] * runs

@@ -1,3 +1,5 @@
+import os
+import tempfile
 import tracemalloc
 
 import numpy as np
@@ -283,3 +285,14 @@ def test_scores_take_no_memory_for_each_class():
         tracemalloc.stop()
     # A count for each row and class takes 40 MB.
     assert peak < 35e6
+
+
+def test_rows_are_computed_once_however_often_they_are_read(spark, scratch):
+    def noted(batches):
+        tempfile.mkstemp(dir=scratch)
+        yield from batches
+
+    rows = spark.range(0, 40, 1, 2).selectExpr("cast(id as double) as x", "cast(id % 2 as int) as y")
+    trees = grow_trees(rows.mapInPandas(noted, "x double, y int"), ["x"], "y", local_rows=10)
+    assert trees.n_leaves == {0: 40}
+    assert len(os.listdir(scratch)) == 2
