@@ -14,6 +14,7 @@ from ..operators.metrics import binary_counts, with_rates
 from ..operators.scale import apply_minmax, fit_minmax, ranges_frame
 from ..operators.split import holdout_split, stratified_split, three_way_split
 from ..schema import ALL_FEATURES
+from ..session import work_dir
 from ..sources.results import save_result
 from .flows import clean_flows
 
@@ -26,7 +27,10 @@ class KnnSetup:
         self.label = label
         flows = clean_flows(spark, root, protocol="TCP")
         split = stratified_split(flows.select("row_id", label, *self.features), label, 0.2, 42)
-        self.split = split
+        # Scaling and the search for neighbours read the split many times.
+        path = f"{work_dir(spark, 'knn-split')}/rows"
+        split.write.parquet(path)
+        self.split = split = spark.read.schema(split.schema).parquet(path)
         self.ranges = fit_minmax(split.where(F.col("split") == "train"), self.features)
         self.scaled = apply_minmax(split, self.ranges)
         self.train = self.scaled.where(F.col("split") == "train")

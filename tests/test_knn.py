@@ -2,6 +2,7 @@ import numpy as np
 import pytest
 
 from flowlab.operators.knn import PivotCells, approx_knn_join, k_sweep, knn_join, knn_predict, knn_predict_proba
+from flowlab.plans.knn_reports import KnnSetup
 
 
 def _train(spark):
@@ -97,3 +98,9 @@ def test_approx_join_returns_true_distances(spark):
         assert r["distance"] == pytest.approx(true)
         correct += r["distance"] <= exact[r["query_id"]][-1][1] + 1e-12
     assert correct / len(got) >= 0.95
+
+
+def test_the_split_is_stored_for_the_search(spark, data_dir):
+    setup = KnnSetup(spark, f"{data_dir}/sf0.001")
+    for part in (setup.train, setup.test):
+        assert part.count() and "Window" not in part._jdf.queryExecution().executedPlan().toString()
