@@ -42,9 +42,6 @@ SPLIT_BUCKETS = 1024
 # Per-node tables of at most this many rows are broadcast; larger ones are
 # joined by shuffle (adaptive execution may still broadcast them).
 BROADCAST_NODES = 200_000
-# Local nodes with at most this many values are scored for all features in one
-# vectorised pass; larger ones feature by feature.
-TOGETHER_CELLS = 1 << 18
 
 
 # --------------------------------------------------------------------------
@@ -83,70 +80,105 @@ def midpoint(a: np.ndarray, b: np.ndarray) -> np.ndarray:
 
 
 def grow_local(X: np.ndarray, y: np.ndarray, n_classes: int, max_depth: int | None,
-               cuts: list[np.ndarray] | None = None, depth0: int = 0) -> list[dict]:
-    """Grow a subtree on in-memory rows; returns nodes in preorder with local ids."""
-    nodes: list[dict] = []
-
-    m = X.shape[1]
-
-    def best_of(idx, total, features):
-        """The best split by some features; candidates in (feature, threshold) order."""
-        xn = X[idx, features]
-        order = np.argsort(xn, axis=0, kind="stable")
-        xs = np.take_along_axis(xn, order, axis=0)
-        fi, ri = np.nonzero((xs[:-1] < xs[1:]).T)
-        if len(fi) == 0:
-            return None
-        scores = running_scores(y[idx][order], total)[ri, fi]
-        # The first maximum is the earliest feature, then the lowest threshold.
-        j = int(np.argmax(scores))
-        return scores[j], features.start + int(fi[j]), float(midpoint(xs[ri[j], fi[j]], xs[ri[j] + 1, fi[j]]))
-
-    def best_cut(idx, total, f):
-        cf = cuts[f]
-        hist = np.zeros((len(cf) + 1, n_classes), dtype=np.int64)
-        np.add.at(hist, (np.searchsorted(cf, X[idx, f], side="left"), y[idx]), 1)
-        left = np.cumsum(hist, axis=0)[: len(cf)]
-        nl = left.sum(axis=1)
-        ok = (nl > 0) & (nl < len(idx))
-        if not ok.any():
-            return None
-        left, nl, right = left[ok], nl[ok], total - left[ok]
-        scores = (left * left).sum(axis=1) / nl + (right * right).sum(axis=1) / (len(idx) - nl)
-        j = int(np.argmax(scores))
-        return scores[j], f, float(cf[ok][j])
-
-    def best_split(idx, total):
-        if cuts is None and len(idx) * m <= TOGETHER_CELLS:
-            return best_of(idx, total, slice(0, m))
-        found = [best_of(idx, total, slice(f, f + 1)) if cuts is None else best_cut(idx, total, f) for f in range(m)]
-        return max((one for one in found if one), key=lambda one: (one[0], -one[1]), default=None)
-
-    # Iterative preorder growth.
-    stack = [(np.arange(len(y)), -1, depth0, None)]
-    while stack:
-        idx, parent, depth, side = stack.pop()
-        total = np.bincount(y[idx], minlength=n_classes).astype(np.int64)
-        node = {
-            "local_id": len(nodes), "parent": parent, "depth": depth, "counts": total, "n": int(len(idx)),
-            "feature": -1, "threshold": None, "left": -1, "right": -1,
-        }
-        nodes.append(node)
-        if parent >= 0:
-            nodes[parent]["left" if side == "L" else "right"] = node["local_id"]
-        pure = np.count_nonzero(total) <= 1
-        if pure or (max_depth is not None and depth >= max_depth):
-            continue
-        best = best_split(idx, total)
-        if best is None:
-            continue
-        _, f, thr = best
-        node["feature"], node["threshold"] = f, thr
-        go_left = X[idx, f] <= thr
-        # Push right first so the left subtree is numbered first (preorder).
-        stack.append((idx[~go_left], node["local_id"], depth + 1, "R"))
-        stack.append((idx[go_left], node["local_id"], depth + 1, "L"))
-    return nodes
+               cuts: list[np.ndarray] | None = None, depth0: int = 0) -> dict[str, np.ndarray]:
+    """Grow a subtree on in-memory rows; returns one array for each property of its nodes, which are in preorder.
+
+    All nodes of a level are split together.  For every feature, the rows are sorted once by
+    value and once by class and value; later levels only deal them out to their new nodes.
+    """
+    n, m = X.shape
+    x = np.ascontiguousarray(X.T) if cuts is None else np.stack([np.searchsorted(c, X[:, f]) for f, c in enumerate(cuts)])
+    by_value = [np.argsort(column, kind="stable").astype(np.int32) for column in x]
+    by_class = [rows[np.argsort(y[rows], kind="stable")] for rows in by_value]
+    # For every row: how many of its class lie before it, how many its node has, and where it goes.
+    upto, own_total = np.empty(n, dtype=np.int32), np.empty(n, dtype=np.int32)
+    goes_left, goes_right = np.zeros(n, dtype=bool), np.zeros(n, dtype=bool)
+
+    counts, levels, depth = np.bincount(y, minlength=n_classes).astype(np.int64)[None], [], depth0
+    splittable = _splittable(counts, depth, max_depth)
+    if not splittable.any():
+        by_value = [rows[:0] for rows in by_value]
+    while True:
+        feature, threshold = np.full(len(counts), -1), np.full(len(counts), np.nan)
+        levels.append((counts, feature, threshold))
+        if not len(by_value[0]):
+            break
+        own = counts[splittable]
+        sizes, squares = own.sum(axis=1), (own * own).sum(axis=1)
+        start, node = np.cumsum(sizes) - sizes, np.repeat(np.arange(len(own), dtype=np.int32), sizes)
+        of_class = own.ravel()
+        rank = np.arange(1, len(node) + 1, dtype=np.int32) - np.repeat(np.cumsum(of_class) - of_class, of_class).astype(np.int32)
+        own_total[by_class[0]] = np.repeat(of_class, of_class)
+        score, found, low = np.full(len(own), -np.inf), np.full(len(own), -1), np.zeros(len(own), dtype=x.dtype)
+        value = np.full(len(own), np.nan)
+        for f in range(m):
+            rows = by_value[f]
+            xs = x[f][rows]
+            at = np.flatnonzero((xs[:-1] < xs[1:]) & (node[:-1] == node[1:]))
+            if not len(at):
+                continue
+            upto[by_class[f]] = rank
+            # The sums of squares change by one class a row, so they take no count for each class.
+            left_squares = np.cumsum(2 * upto[rows] - 1, dtype=np.int64)
+            shared = np.cumsum(own_total[rows], dtype=np.int64)
+            of = node[at]
+            left = left_squares[at] - np.append(0, left_squares)[start][of]
+            right = squares[of] - 2 * (shared[at] - np.append(0, shared)[start][of]) + left
+            n_left = at + 1 - start[of]
+            scores = left / n_left + right / (sizes[of] - n_left)
+            # The first maximum of a node is its lowest threshold, and the first feature that reaches it stays.
+            first = np.flatnonzero(np.diff(of, prepend=-1))
+            top = np.maximum.reduceat(scores, first)
+            best = np.flatnonzero(scores == np.repeat(top, np.diff(first, append=len(of))))
+            best = at[best[np.diff(of[best], prepend=-1) > 0]]
+            better = top > score[of[first]]
+            nodes, best = of[first][better], best[better]
+            score[nodes], found[nodes], low[nodes] = top[better], f, xs[best]
+            value[nodes] = midpoint(xs[best], xs[best + 1]) if cuts is None else cuts[f][xs[best]]
+        feature[splittable], threshold[splittable] = found, value
+
+        split, rows = found >= 0, by_value[0]
+        if not split.any():
+            break
+        depth += 1
+        # The left children of all nodes come first, then the right ones.
+        child = (np.cumsum(split) - 1)[node] + np.where(x[found[node], rows] <= low[node], 0, split.sum())
+        moved = split[node]
+        counts = np.bincount(child[moved] * n_classes + y[rows[moved]], minlength=2 * split.sum() * n_classes).reshape(-1, n_classes)
+        splittable = _splittable(counts, depth, max_depth)
+        stays = moved & splittable[child * moved]
+        goes_left[rows], goes_right[rows] = stays & (child < split.sum()), stays & (child >= split.sum())
+        for orders in (by_value, by_class):
+            for f, rows in enumerate(orders):
+                orders[f] = np.concatenate([rows[goes_left[rows]], rows[goes_right[rows]]])
+    return _in_preorder(levels, depth0)
+
+
+def _splittable(counts: np.ndarray, depth: int, max_depth: int | None) -> np.ndarray:
+    """Whether nodes of one level hold several classes above the depth limit."""
+    return (np.count_nonzero(counts, axis=1) > 1) & (max_depth is None or depth < max_depth)
+
+
+def _in_preorder(levels: list[tuple[np.ndarray, ...]], depth0: int) -> dict[str, np.ndarray]:
+    """Number nodes that are given level by level: the left children of a level's splits, then the right ones."""
+    sizes = [np.ones(len(counts), dtype=np.int64) for counts, *_ in levels]
+    for above, below, (_, feature, _) in zip(sizes[-2::-1], sizes[:0:-1], levels[-2::-1]):
+        above[feature >= 0] += below.reshape(2, -1).sum(axis=0)
+    numbers, parents, lefts, rights = [np.zeros(1, dtype=np.int64)], [np.full(1, -1)], [], []
+    for i, (_, feature, _) in enumerate(levels):
+        split, left, right = feature >= 0, np.full(len(feature), -1), np.full(len(feature), -1)
+        if split.any():
+            left[split] = numbers[i][split] + 1
+            right[split] = left[split] + sizes[i + 1][:split.sum()]
+            numbers.append(np.append(left[split], right[split]))
+            parents.append(np.tile(numbers[i][split], 2))
+        lefts.append(left)
+        rights.append(right)
+    order = np.argsort(np.concatenate(numbers))
+    depths = np.repeat(np.arange(len(levels)) + depth0, [len(counts) for counts, *_ in levels])
+    counts, feature, threshold = (np.concatenate(part)[order] for part in zip(*levels))
+    return {"node": np.arange(len(order)), "parent": np.concatenate(parents)[order], "depth": depths[order], "feature": feature,
+            "threshold": threshold, "left": np.concatenate(lefts)[order], "right": np.concatenate(rights)[order], "counts": counts}
 
 
 # --------------------------------------------------------------------------

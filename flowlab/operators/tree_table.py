@@ -187,10 +187,7 @@ class _PieceGrower:
     def __call__(self, pdf: pd.DataFrame) -> pd.DataFrame:
         nodes = grow_local(pdf[self.names].to_numpy(np.float64), pdf["y"].to_numpy(np.int64), self.n_classes, self.max_depth,
                            self.cuts, int(pdf["depth0"].iloc[0]))
-        out = pd.DataFrame({name: [node[key] for node in nodes] for name, key in (
-            ("node", "local_id"), ("parent", "parent"), ("depth", "depth"), ("feature", "feature"), ("threshold", "threshold"),
-            ("left", "left"), ("right", "right"), ("counts", "counts"))})
-        return out.assign(run=pdf["run"].iloc[0], piece=pdf["node"].iloc[0], threshold=out["threshold"].astype(float))
+        return pd.DataFrame(nodes | {"counts": list(nodes["counts"])}).assign(run=pdf["run"].iloc[0], piece=pdf["node"].iloc[0])
 
 
 class TreeTable:

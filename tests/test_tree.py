@@ -287,6 +287,20 @@ def test_scores_take_no_memory_for_each_class():
     assert peak < 35e6
 
 
+def test_a_subtree_sorts_its_rows_once_however_many_nodes_it_has(monkeypatch):
+    rng = np.random.default_rng(7)
+    X, y = np.column_stack([rng.integers(0, 30, 400), rng.normal(size=400).round(1)]).astype(float), rng.integers(0, 3, 400)
+    sorts, argsort = [], np.argsort
+    monkeypatch.setattr(np, "argsort", lambda *args, **options: sorts.append(1) or argsort(*args, **options))
+    nodes = tree_module.grow_local(X, y, 3, None)
+    assert len(sorts) <= 5
+    reference = ref_cart(X, y, 3)
+    assert len(reference) > 200
+    assert nodes["counts"].tolist() == [nd["counts"] for nd in reference]
+    assert nodes["parent"].tolist() == [nd["parent"] for nd in reference]
+    assert [None if np.isnan(t) else t for t in nodes["threshold"]] == [nd["threshold"] for nd in reference]
+
+
 def test_rows_are_computed_once_however_often_they_are_read(spark, scratch):
     def noted(batches):
         tempfile.mkstemp(dir=scratch)
