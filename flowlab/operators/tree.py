@@ -35,8 +35,8 @@ from pyspark.sql import types as T
 from ..session import ship_package
 
 LOCAL_ROWS = 500_000
-# The values of larger nodes are searched range by range, in about SPLIT_BUCKETS
-# ranges of each feature; those of smaller ones all at once.
+# If a tree starts with more rows than these, values are searched range by range, in
+# about SPLIT_BUCKETS ranges of each feature; else all at once.
 WINDOW_ROWS = 0
 SPLIT_BUCKETS = 1024
 # Per-node tables of at most this many rows are broadcast; larger ones are

@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from flowlab.operators import tree as tree_module
-from flowlab.operators import tree_table
+from flowlab.operators import split_search, tree_table
 from flowlab.operators.tree import predict_leaves
 from flowlab.operators.tree_table import fit_trees, grow_trees
 
@@ -301,6 +301,15 @@ def test_a_subtree_sorts_its_rows_once_however_many_nodes_it_has(monkeypatch):
     assert [None if np.isnan(t) else t for t in nodes["threshold"]] == [nd["threshold"] for nd in reference]
 
 
+def test_frequent_values_have_a_range_of_their_own(spark):
+    # Half of the rows hold one value, so no split lies among them.
+    rows = spark.range(1000).selectExpr("if(id % 2 = 0, 7.0D, id / 100) as f0")
+    ends = split_search.range_ends(rows, 1000, 1, 16)[0]
+    number = np.searchsorted(ends, 7.0)
+    assert split_search._single(ends, number)
+    assert np.searchsorted(ends, np.nextafter(7.0, 0)) == number - 1 and np.searchsorted(ends, np.nextafter(7.0, 8)) == number + 1
+
+
 def test_rows_are_computed_once_however_often_they_are_read(spark, scratch):
     def noted(batches):
         tempfile.mkstemp(dir=scratch)
