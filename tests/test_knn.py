@@ -1,7 +1,7 @@
 import numpy as np
 import pytest
 
-from flowlab.operators.knn import PivotCells, approx_knn_join, k_sweep, knn_join, knn_predict, knn_predict_proba
+from flowlab.operators.knn import PivotCells, _nearest, approx_knn_join, k_sweep, knn_join, knn_predict, knn_predict_proba
 from flowlab.plans.knn_reports import KnnSetup, _sampled_train
 
 
@@ -109,3 +109,17 @@ def test_the_split_is_stored_for_the_search(spark, data_dir):
 def test_sampled_rows_are_found_once(spark, data_dir):
     _, sample = _sampled_train(spark, f"{data_dir}/sf0.001", 20)
     assert sample.count() == 20 and "Join" not in sample._jdf.queryExecution().executedPlan().toString()
+
+
+def test_nearest_cells_without_sorting_all_of_them():
+    rnd = np.random.default_rng(2)
+    sizes = rnd.integers(0, 3, size=400)
+    for distances in (rnd.random((50, 400)), rnd.integers(0, 5, size=(50, 400)).astype(float)):  # the second has many ties
+        for k, at_least in ((1, 1), (5, 1), (60, 1), (5, 40), (10_000, 1)):
+            want = np.zeros(distances.shape, dtype=bool)
+            for row, own in zip(want, distances):
+                held = 0
+                for place, cell in enumerate(np.argsort(own, kind="stable")):
+                    row[cell] = (held < k or place < at_least) and sizes[cell] > 0
+                    held += sizes[cell]
+            assert (_nearest(distances, sizes, k, at_least) == want).all()
